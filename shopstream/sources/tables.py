@@ -61,10 +61,28 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+# Tables whose rows carry JSON text that every job parses.
+PARSED_TABLES = {"order_messages", "live_store", "archive_files"}
+
+
+def spread_narrow_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it yields fewer splits than cores.
+
+    A table stored as one large row group is read by one task, which then
+    does all the JSON parsing alone. Large inputs have many more splits than
+    cores and pass through untouched, so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` under ``root`` with its explicit schema."""
     ensure_session(spark)
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+    return spread_narrow_scan(df) if name in PARSED_TABLES else df
 
 
 def order_messages(spark: SparkSession, root: str) -> DataFrame:
