@@ -21,7 +21,7 @@ def topic_file_stream(
     file_glob: str = "*.parquet",
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Stream a folder of topic-dump Parquet files, oldest file first."""
+    """Stream a folder (or glob of folders) of topic-dump Parquet files, oldest file first."""
     ensure_session(spark)
     reader = spark.readStream.schema(ORDER_MESSAGES).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
@@ -59,9 +59,10 @@ def kafka_topic_stream(
 def replay_topic_dump(messages: DataFrame, folder: str, chunks: int) -> list[str]:
     """Write a topic dump as ``chunks`` files in arrival order, one write per chunk.
 
-    Each chunk holds a broker-time slice of every partition, written after
-    the previous one, so a file stream with ``maxFilesPerTrigger=1`` replays
-    the topic in order, one chunk per micro-batch.
+    Each chunk holds a broker-time slice of every partition, written to
+    ``<folder>/chunk-NNNNN/`` after the previous one, so a file stream over
+    ``<folder>/*`` with ``maxFilesPerTrigger=1`` replays the topic in order,
+    one chunk per micro-batch.
     """
     bounds = messages.agg(
         F.min(F.unix_micros("broker_ts")).alias("lo"), F.max(F.unix_micros("broker_ts")).alias("hi")

@@ -22,6 +22,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from shopstream.functions.money import EXACT
@@ -39,6 +40,14 @@ from shopstream.plans.io import read_parquet_or_none
 
 LIVE_COLUMNS = [c for c in DEDUP_COLUMNS if c not in ("topic_partition", "topic_offset")]
 SNAPSHOT_SUMS = ["revenue_dec", "amounts", "failed_payments", "cancelled_orders"]
+SNAPSHOT_SCHEMA = T.StructType([
+    T.StructField("city", T.StringType()),
+    T.StructField("revenue_dec", T.DecimalType(38, 10)),
+    T.StructField("amounts", T.LongType()),
+    T.StructField("failed_payments", T.LongType()),
+    T.StructField("cancelled_orders", T.LongType()),
+    T.StructField("batch_id", T.LongType()),
+])
 
 
 def _earlier(df: DataFrame | None, batch_id: int) -> DataFrame | None:
@@ -78,14 +87,16 @@ def live_batch_writer(out_root: str):
                 f"{root}/rejects/batch_id={batch_id}"
             )
             first = first_per_order(lenient_from_classified(classified), DEDUP_COLUMNS + ["broker_ts"])
-            live = _earlier(read_parquet_or_none(spark, f"{root}/live"), batch_id)
+            rows = first.select(*LIVE_COLUMNS).withColumn("order_date", utc_date(F.col("event_time")))
+            table_schema = T.StructType(rows.schema.fields + [T.StructField("batch_id", T.LongType())])
+            live = _earlier(read_parquet_or_none(spark, f"{root}/live", table_schema), batch_id)
             if live is not None:
-                first = first.join(live.select("order_id"), "order_id", "left_anti")
-            inserted = first.select(*LIVE_COLUMNS).withColumn("order_date", utc_date(F.col("event_time")))
-            inserted.write.mode("overwrite").partitionBy("order_date").parquet(f"{root}/live/batch_id={batch_id}")
+                rows = rows.join(live.select("order_id"), "order_id", "left_anti")
+            target = f"{root}/live/batch_id={batch_id}"
+            rows.write.mode("overwrite").partitionBy("order_date").parquet(target)
 
-            written = spark.read.parquet(f"{root}/live/batch_id={batch_id}")
-            snapshots = _earlier(read_parquet_or_none(spark, f"{root}/kpi_snapshots"), batch_id)
+            written = spark.read.schema(rows.schema).parquet(target)
+            snapshots = _earlier(read_parquet_or_none(spark, f"{root}/kpi_snapshots", SNAPSHOT_SCHEMA), batch_id)
             previous = None
             if snapshots is not None:
                 last = snapshots.agg(F.max("batch_id")).first()[0]
@@ -120,7 +131,7 @@ def read_rejects(spark: SparkSession, out_root: str) -> DataFrame:
 
 def read_running_kpis(spark: SparkSession, out_root: str) -> DataFrame:
     """The latest complete city KPI snapshot."""
-    snaps = spark.read.parquet(f"{out_root.rstrip('/')}/kpi_snapshots")
+    snaps = spark.read.schema(SNAPSHOT_SCHEMA).parquet(f"{out_root.rstrip('/')}/kpi_snapshots")
     last = snaps.agg(F.max("batch_id")).first()[0]
     latest = snaps.filter(F.col("batch_id") == last)
     return latest.select(
