@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopstream.functions import oracle
 from shopstream.functions.money import dollars, exact_avg, exact_sum, exact_sum_decimal
 from shopstream.operators.kpi import cancelled, failed
 
@@ -84,3 +85,35 @@ def headline_kpis(store_orders: DataFrame) -> DataFrame:
         F.when(empty, F.lit("N/A")).otherwise(F.col("total_orders").cast("string")).alias("orders_text"),
         F.when(empty, F.lit("N/A")).otherwise(F.coalesce(dollars(aov), F.lit("N/A"))).alias("aov_text"),
     )
+
+
+# Reference SQL (DuckDB, raw tables as views) stating what the jobs above return.
+DASHBOARD_FIELDS_SQL = f"WITH {oracle.STORE} SELECT city, total_amount, payment_status, order_status FROM store_orders"
+CITY_REVENUE_SQL = f"""WITH {oracle.STORE}
+SELECT city, coalesce({oracle.exact_sum('total_amount')}, 0.0) AS revenue FROM store_orders
+WHERE city IS NOT NULL GROUP BY city"""
+CITY_ORDER_VALUE_SQL = f"""WITH {oracle.STORE}
+SELECT city, {oracle.exact_sum('total_amount')} / count(total_amount) AS avg_order_value FROM store_orders
+WHERE city IS NOT NULL GROUP BY city"""
+CITY_FAILED_PAYMENTS_SQL = f"""WITH {oracle.STORE}
+SELECT city, CAST(count(*) AS BIGINT) AS failed_payments FROM store_orders
+WHERE city IS NOT NULL AND payment_status = 'failed' GROUP BY city"""
+CITY_CANCELLED_ORDERS_SQL = f"""WITH {oracle.STORE}
+SELECT city, CAST(count(*) AS BIGINT) AS cancelled_orders FROM store_orders
+WHERE city IS NOT NULL AND order_status = 'cancelled' GROUP BY city"""
+HEADLINE_SQL = f"""WITH {oracle.STORE},
+g AS (SELECT sum(CAST(total_amount AS DECIMAL(38,10))) AS rev, count(*) AS n, count(total_amount) AS n_amount
+      FROM store_orders)
+SELECT CAST(coalesce(rev, 0) AS DOUBLE) AS total_revenue, CAST(n AS BIGINT) AS total_orders,
+  CAST(rev AS DOUBLE) / n_amount AS avg_order_value,
+  CASE WHEN n = 0 THEN 'N/A' ELSE '$' || format('{{:,.2f}}', round(coalesce(rev, 0), 2)) END AS revenue_text,
+  CASE WHEN n = 0 THEN 'N/A' ELSE CAST(n AS VARCHAR) END AS orders_text,
+  CASE WHEN n = 0 OR n_amount = 0 THEN 'N/A'
+       ELSE '$' || format('{{:,.2f}}', round(rev / n_amount, 2)) END AS aov_text
+FROM g"""
+LIVE_CITY_KPIS_SQL = f"""WITH {oracle.LENIENT}
+SELECT city, coalesce({oracle.exact_sum('total_amount')}, 0.0) AS revenue,
+  {oracle.exact_sum('total_amount')} / count(total_amount) AS avg_order_value,
+  CAST(count(*) FILTER (WHERE payment_status = 'failed') AS BIGINT) AS failed_payments,
+  CAST(count(*) FILTER (WHERE order_status = 'cancelled') AS BIGINT) AS cancelled_orders
+FROM dedup WHERE city IS NOT NULL GROUP BY city"""

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopstream.functions import oracle
 from shopstream.functions.money import exact_avg, exact_sum
 from shopstream.functions.time import event_time, utc_date
 
@@ -93,3 +94,26 @@ SELECT
 FROM orders
 GROUP BY city
 """
+
+
+# Reference SQL (DuckDB, raw tables as views) stating what the jobs above return.
+CITY_KPIS_SQL = f"WITH {oracle.CLEAN} SELECT city, {oracle.kpis()} FROM clean GROUP BY city"
+CITY_DAILY_KPIS_SQL = f"""WITH {oracle.CLEAN},
+d AS (SELECT *, CAST({oracle.event_time('order_timestamp')} AS DATE) AS date FROM clean)
+SELECT city, date, {oracle.kpis()} FROM d WHERE date IS NOT NULL GROUP BY city, date"""
+COUNTRY_KPIS_SQL = f"""WITH {oracle.CLEAN}
+SELECT country, CAST(count(DISTINCT city) AS BIGINT) AS cities, {oracle.kpis()} FROM clean GROUP BY country"""
+PAYMENT_FAILURES_SQL = f"""WITH {oracle.CLEAN},
+g AS (
+  SELECT payment_type, CAST(count(*) AS BIGINT) AS orders,
+    CAST(count(*) FILTER (WHERE payment_status = 'failed') AS BIGINT) AS failed,
+    CAST(count(*) FILTER (WHERE order_status = 'cancelled') AS BIGINT) AS cancelled
+  FROM clean GROUP BY payment_type
+)
+SELECT *, failed / orders AS failed_rate, cancelled / orders AS cancelled_rate FROM g"""
+TIER_KPIS_SQL = f"""WITH {oracle.CLEAN}
+SELECT loyalty_tier, CAST(count(*) AS BIGINT) AS orders, CAST(count(DISTINCT customer_id) AS BIGINT) AS customers,
+  {oracle.exact_sum('total_amount')} AS revenue,
+  {oracle.exact_sum('total_amount')} / count(total_amount) AS avg_order_value,
+  CAST(count(*) FILTER (WHERE payment_status = 'failed') AS BIGINT) AS failed_payments
+FROM clean GROUP BY loyalty_tier"""

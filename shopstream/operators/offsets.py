@@ -49,3 +49,23 @@ def consumer_lag(commits: DataFrame, messages: DataFrame) -> DataFrame:
         "committed_offset",
         (F.col("end_offset") - F.coalesce(F.col("committed_offset"), F.col("start_offset"))).alias("lag"),
     )
+
+
+# Reference SQL (DuckDB, raw tables as views) stating what the jobs above return.
+_POSITIONS = """
+positions AS (
+  SELECT group_id, topic, topic_partition,
+    arg_max(committed_offset, (committed_at, commit_id)) AS committed_offset,
+    timezone('UTC', arg_max(committed_at, (committed_at, commit_id))) AS committed_at,
+    CAST(count(*) AS BIGINT) AS commits
+  FROM offset_commits GROUP BY group_id, topic, topic_partition
+)"""
+RESUME_POSITIONS_SQL = f"WITH {_POSITIONS} SELECT * FROM positions"
+CONSUMER_LAG_SQL = f"""WITH {_POSITIONS},
+ext AS (SELECT topic, topic_partition, min(topic_offset) AS start_offset, max(topic_offset) + 1 AS end_offset
+        FROM order_messages GROUP BY topic, topic_partition),
+groups AS (SELECT DISTINCT group_id, topic FROM offset_commits)
+SELECT g.group_id, e.topic, e.topic_partition, e.end_offset, p.committed_offset,
+  e.end_offset - coalesce(p.committed_offset, e.start_offset) AS lag
+FROM ext e JOIN groups g ON e.topic = g.topic
+LEFT JOIN positions p ON p.group_id = g.group_id AND p.topic = e.topic AND p.topic_partition = e.topic_partition"""

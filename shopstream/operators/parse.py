@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopstream.functions import oracle
 from shopstream.functions.orders import (
     FACT_FIELDS,
     JSON_OPTIONS,
@@ -165,3 +166,22 @@ def parse_store(store: DataFrame) -> DataFrame:
         "doc_id", "inserted_at", *ORDER_FIELDS,
         event_time(F.col("order_timestamp")).alias("event_time"),
     )
+
+
+# Reference SQL (DuckDB, raw tables as views) stating what the jobs above return.
+_FIELDS = ", ".join(ORDER_FIELDS)
+_FACT = ", ".join(FACT_FIELDS)
+
+PARSED_ORDERS_SQL = f"WITH {oracle.PARSED} SELECT {_FIELDS} FROM parsed"
+CLEAN_ORDERS_SQL = f"WITH {oracle.CLEAN} SELECT {_FIELDS} FROM clean"
+FACT_ORDERS_SQL = f"WITH {oracle.CLEAN} SELECT {_FACT} FROM clean"
+LENIENT_ORDERS_SQL = f"WITH {oracle.LENIENT} SELECT * FROM lenient"
+REJECTED_RECORDS_SQL = f"WITH {oracle.LENIENT} SELECT * FROM rejects"
+FIRST_VERSION_ORDERS_SQL = f"""WITH {oracle.LENIENT}
+SELECT {_FIELDS}, event_time, topic_partition, topic_offset, payload FROM dedup"""
+FIRST_CLEAN_ORDERS_SQL = f"""WITH {oracle.CLEAN}
+SELECT {_FACT} FROM (
+  SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY broker_ts, topic_partition, topic_offset) AS rn
+  FROM clean) WHERE rn = 1"""
+STORE_ORDERS_SQL = f"""WITH {oracle.STORE}
+SELECT doc_id, inserted_at, {_FIELDS}, {oracle.event_time('order_timestamp')} AS event_time FROM store_orders"""

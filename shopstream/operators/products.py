@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopstream.functions import oracle
 from shopstream.functions.joins import broadcast_if_small
 from shopstream.functions.money import EXACT
 from shopstream.operators.kpi import with_order_date
@@ -96,3 +97,31 @@ def category_mismatch(clean: DataFrame, catalog: DataFrame) -> DataFrame:
         .filter(F.col("catalog_category").isNull() | (F.col("order_category") != F.col("catalog_category")))
         .select("product_id", "order_category", "catalog_category", "orders")
     )
+
+
+# Reference SQL (DuckDB, raw tables as views) stating what the jobs above return.
+_WITH_CATALOG = f"""{oracle.CLEAN},
+c AS (SELECT clean.*, p.category AS catalog_category, p.list_price
+      FROM clean LEFT JOIN product_catalog p USING (product_id))"""
+CATEGORY_TOTALS_SQL = f"""WITH {_WITH_CATALOG}
+SELECT catalog_category AS category, CAST(count(*) AS BIGINT) AS orders, CAST(sum(quantity) AS BIGINT) AS units,
+  {oracle.exact_sum('total_amount')} AS revenue, {oracle.exact_sum('discount')} AS discount,
+  {oracle.exact_sum('tax')} AS tax
+FROM c GROUP BY catalog_category"""
+PRODUCT_TOTALS_SQL = f"""WITH {_WITH_CATALOG},
+g AS (
+  SELECT product_id, CAST(count(*) AS BIGINT) AS orders, CAST(sum(quantity) AS BIGINT) AS units,
+    {oracle.exact_sum('total_amount')} AS revenue, {oracle.exact_sum('unit_price')} / count(unit_price) AS avg_unit_price,
+    any_value(list_price) AS list_price
+  FROM c GROUP BY product_id
+)
+SELECT *, avg_unit_price / list_price AS price_ratio FROM g"""
+CATEGORY_DAYS_SQL = f"""WITH {_WITH_CATALOG},
+d AS (SELECT *, CAST({oracle.event_time('order_timestamp')} AS DATE) AS date FROM c)
+SELECT catalog_category AS category, date, CAST(count(*) AS BIGINT) AS orders, CAST(sum(quantity) AS BIGINT) AS units,
+  {oracle.exact_sum('total_amount')} AS revenue
+FROM d WHERE date IS NOT NULL GROUP BY catalog_category, date"""
+CATEGORY_MISMATCHES_SQL = f"""WITH {_WITH_CATALOG}
+SELECT product_id, category AS order_category, catalog_category, CAST(count(*) AS BIGINT) AS orders
+FROM c WHERE catalog_category IS NULL OR category <> catalog_category
+GROUP BY product_id, category, catalog_category"""

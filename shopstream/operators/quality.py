@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopstream.functions import oracle
 from shopstream.functions.money import exact_sum
 from shopstream.functions.orders import (
     INT_FIELDS,
@@ -178,3 +179,41 @@ def branch_reconciliation(fact: DataFrame, live: DataFrame) -> DataFrame:
         "city", "fact_orders_n", "live_orders_n", "fact_revenue", "live_revenue",
         (F.col("fact_revenue") - F.col("live_revenue")).alias("revenue_gap"),
     )
+
+
+# Reference SQL (DuckDB, raw tables as views) stating what the jobs above return.
+REDELIVERED_ORDERS_SQL = f"""WITH {oracle.LENIENT},
+r AS (SELECT DISTINCT ON (topic_partition, topic_offset) * FROM lenient)
+SELECT order_id, CAST(count(*) AS BIGINT) AS copies, CAST(count(DISTINCT payload) AS BIGINT) AS distinct_payloads,
+  min(broker_ts) AS first_broker_ts, max(broker_ts) AS last_broker_ts,
+  CAST(count(DISTINCT topic_partition) AS BIGINT) AS partitions
+FROM r GROUP BY order_id HAVING count(*) >= 2"""
+REJECT_REASONS_SQL = f"""WITH {oracle.LENIENT},
+r AS (SELECT DISTINCT ON (topic_partition, topic_offset) * FROM rejects)
+SELECT reason, CAST(count(*) AS BIGINT) AS records, min(broker_ts) AS first_broker_ts, max(broker_ts) AS last_broker_ts
+FROM r GROUP BY reason"""
+FIELD_CENSUS_SQL = f"""WITH {oracle.LENIENT},
+r AS (SELECT DISTINCT ON (topic_partition, topic_offset) payload FROM lenient),
+n AS (SELECT {oracle.normalised_json('payload')} AS doc FROM r),
+k AS (SELECT doc, unnest(json_keys(doc)) AS field FROM n)
+SELECT field, CAST(count(*) AS BIGINT) AS records,
+  CAST(count(*) FILTER (WHERE json_type(doc, '$."' || field || '"') = 'NULL') AS BIGINT) AS null_values,
+  count(*) / (SELECT count(*) FROM r) AS share
+FROM k GROUP BY field"""
+STORE_TOPIC_GAPS_SQL = f"""WITH {oracle.LENIENT}, {oracle.STORE},
+t AS (SELECT order_id, min(broker_ts) AS seen FROM lenient GROUP BY order_id),
+s AS (SELECT order_id, min(inserted_at) AS seen FROM store_orders WHERE order_id IS NOT NULL GROUP BY order_id)
+SELECT coalesce(t.order_id, s.order_id) AS order_id,
+  CASE WHEN s.order_id IS NULL THEN 'topic_only' ELSE 'store_only' END AS side,
+  coalesce(t.seen, s.seen) AS first_seen
+FROM t FULL OUTER JOIN s ON t.order_id = s.order_id
+WHERE t.order_id IS NULL OR s.order_id IS NULL"""
+BRANCH_GAPS_SQL = f"""WITH {oracle.BOTH_BRANCHES},
+f AS (SELECT city, count(*) AS n, coalesce({oracle.exact_sum('total_amount')}, 0.0) AS rev
+      FROM clean WHERE city IS NOT NULL GROUP BY city),
+l AS (SELECT city, count(*) AS n, coalesce({oracle.exact_sum('total_amount')}, 0.0) AS rev
+      FROM dedup WHERE city IS NOT NULL GROUP BY city)
+SELECT coalesce(f.city, l.city) AS city, CAST(coalesce(f.n, 0) AS BIGINT) AS fact_orders_n,
+  CAST(coalesce(l.n, 0) AS BIGINT) AS live_orders_n, coalesce(f.rev, 0.0) AS fact_revenue,
+  coalesce(l.rev, 0.0) AS live_revenue, coalesce(f.rev, 0.0) - coalesce(l.rev, 0.0) AS revenue_gap
+FROM f FULL OUTER JOIN l ON f.city = l.city"""

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopstream.functions import oracle
 from shopstream.functions.joins import broadcast_if_small
 from shopstream.functions.orders import FACT_FIELDS, ORDER_FIELDS
 from shopstream.functions.time import calendar_parts, event_time
@@ -126,3 +127,48 @@ def price_orders(clean: DataFrame) -> DataFrame:
         gap.cast("double").alias("total_gap"),
         (F.abs(gap.cast("double")) <= F.lit(0.005) * (q + 1) + F.lit(1e-9)).alias("within_rounding"),
     )
+
+
+# Reference SQL (DuckDB, raw tables as views) stating what the jobs above return.
+def _dim_sql(a: str, b: str) -> str:
+    return f"WITH {oracle.CLEAN} SELECT DISTINCT {a}, {b} FROM clean"
+
+
+CUSTOMER_DIMENSION_SQL = _dim_sql("customer_id", "loyalty_tier")
+PRODUCT_DIMENSION_SQL = _dim_sql("product_id", "category")
+LOCATION_DIMENSION_SQL = _dim_sql("city", "country")
+PAYMENT_DIMENSION_SQL = _dim_sql("payment_type", "payment_status")
+TIME_DIMENSION_SQL = f"""WITH {oracle.CLEAN},
+t AS (SELECT DISTINCT order_timestamp FROM clean),
+e AS (SELECT order_timestamp, {oracle.event_time('order_timestamp')} AS ts FROM t)
+SELECT order_timestamp, CAST(ts AS DATE) AS date, CAST(hour(ts) AS INTEGER) AS hour,
+  CAST(minute(ts) AS INTEGER) AS minute FROM e"""
+_LATEST = f"""{oracle.CLEAN},
+timed AS (SELECT *, {oracle.event_time('order_timestamp')} AS ts FROM clean),
+latest AS (
+  SELECT customer_id,
+    arg_max(loyalty_tier, (ts IS NOT NULL, coalesce(ts, TIMESTAMP '1970-01-01'), order_id, loyalty_tier)) AS loyalty_tier,
+    max(ts) AS last_order_time, CAST(count(DISTINCT loyalty_tier) AS BIGINT) AS tiers_seen
+  FROM timed GROUP BY customer_id
+)"""
+LATEST_CUSTOMER_TIER_SQL = f"WITH {_LATEST} SELECT * FROM latest"
+WIDE_ORDERS_SQL = f"""WITH {_LATEST}
+SELECT {', '.join('t.' + f for f in FACT_FIELDS)}, l.loyalty_tier, p.category,
+  CAST(t.ts AS DATE) AS date, CAST(hour(t.ts) AS INTEGER) AS hour, CAST(minute(t.ts) AS INTEGER) AS minute
+FROM timed t LEFT JOIN latest l USING (customer_id) LEFT JOIN product_catalog p USING (product_id)"""
+REPRICED_ORDERS_SQL = f"""WITH {oracle.CLEAN},
+p AS (
+  SELECT order_id, greatest(quantity, 1) AS q, greatest(unit_price, 5.0) AS price,
+    greatest(shipping_cost, 3.0) AS ship, discount, tax, total_amount FROM clean
+),
+e AS (
+  SELECT *, round(CAST(CAST(price AS VARCHAR) AS DECIMAL(30,10)) * q - CAST(CAST(discount AS VARCHAR) AS DECIMAL(30,10))
+    + CAST(CAST(tax AS VARCHAR) AS DECIMAL(30,10)) + CAST(CAST(ship AS VARCHAR) AS DECIMAL(30,10)), 2) AS expected
+  FROM p
+)
+SELECT order_id, CAST(q AS INTEGER) AS quantity_used, price AS price_used, ship AS shipping_used,
+  CAST(expected AS DOUBLE) AS expected_total,
+  CAST(CAST(CAST(total_amount AS VARCHAR) AS DECIMAL(30,10)) - expected AS DOUBLE) AS total_gap,
+  abs(CAST(CAST(CAST(total_amount AS VARCHAR) AS DECIMAL(30,10)) - expected AS DOUBLE)) <= 0.005 * (q + 1) + 1e-9
+    AS within_rounding
+FROM e"""

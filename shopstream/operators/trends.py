@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopstream.functions import oracle
 from shopstream.functions.money import exact_avg, exact_sum
 from shopstream.functions.time import event_time
 from shopstream.operators.kpi import with_order_date
@@ -132,3 +133,48 @@ def arrival_lag_profile(lenient: DataFrame) -> DataFrame:
         F.count_if(F.col("lag") > 86400).alias("over_1d"),
         F.max("lag").alias("max_lag_seconds"),
     )
+
+
+# Reference SQL (DuckDB, raw tables as views) stating what the jobs above return.
+_TIMED = f"""{oracle.CLEAN},
+timed AS (SELECT *, {oracle.event_time('order_timestamp')} AS ts FROM clean)"""
+HOURLY_BUCKETS_SQL = f"""WITH {_TIMED},
+b AS (SELECT *, time_bucket(INTERVAL 1 HOUR, ts) AS window_start FROM timed WHERE ts IS NOT NULL)
+SELECT window_start, window_start + INTERVAL 1 HOUR AS window_end, CAST(count(*) AS BIGINT) AS orders,
+  {oracle.exact_sum('total_amount')} AS revenue, {oracle.exact_sum('total_amount')} / count(*) AS avg_order_value
+FROM b GROUP BY window_start"""
+HOUR_OF_DAY_SQL = f"""WITH {_TIMED},
+h AS (
+  SELECT CAST(hour(ts) AS INTEGER) AS hour, CAST(count(*) AS BIGINT) AS orders,
+    {oracle.exact_sum('total_amount')} AS revenue
+  FROM timed WHERE ts IS NOT NULL GROUP BY hour(ts)
+)
+SELECT *, orders / sum(orders) OVER () AS share_of_orders FROM h"""
+CUSTOMER_DAYS_SQL = f"""WITH {_TIMED}
+SELECT customer_id, CAST(ts AS DATE) AS date, CAST(count(*) AS BIGINT) AS orders,
+  {oracle.exact_sum('total_amount')} AS revenue, {oracle.exact_sum('total_amount')} / count(total_amount) AS avg_order_value
+FROM timed WHERE ts IS NOT NULL GROUP BY customer_id, CAST(ts AS DATE)"""
+CUSTOMER_PROFILES_SQL = f"""WITH {_TIMED}
+SELECT customer_id, CAST(count(*) AS BIGINT) AS orders, CAST(count(DISTINCT order_id) AS BIGINT) AS distinct_orders,
+  {oracle.exact_sum('total_amount')} AS revenue, min(ts) AS first_order_time, max(ts) AS last_order_time,
+  CAST(count(DISTINCT loyalty_tier) AS BIGINT) AS tiers_seen
+FROM timed GROUP BY customer_id"""
+TOP_CUSTOMERS_SQL = f"""WITH {oracle.CLEAN},
+g AS (SELECT customer_id, {oracle.exact_sum('total_amount')} AS revenue, CAST(count(*) AS BIGINT) AS orders
+      FROM clean GROUP BY customer_id),
+r AS (SELECT CAST(row_number() OVER (ORDER BY revenue DESC, customer_id) AS INTEGER) AS rank, * FROM g)
+SELECT * FROM r WHERE rank <= 100"""
+ARRIVAL_LAGS_SQL = f"""WITH {oracle.LENIENT},
+r AS (
+  SELECT DISTINCT ON (topic_partition, topic_offset) broker_ts, event_time FROM lenient WHERE event_time IS NOT NULL
+),
+l AS (SELECT CAST(broker_ts AS DATE) AS day,
+        (epoch_us(CAST(broker_ts AS TIMESTAMP)) - epoch_us(event_time)) / 1000000.0 AS lag FROM r)
+SELECT day, CAST(count(*) AS BIGINT) AS records,
+  CAST(count(*) FILTER (WHERE lag < 0) AS BIGINT) AS early,
+  CAST(count(*) FILTER (WHERE lag >= 0 AND lag <= 1) AS BIGINT) AS within_1s,
+  CAST(count(*) FILTER (WHERE lag > 1 AND lag <= 3600) AS BIGINT) AS within_1h,
+  CAST(count(*) FILTER (WHERE lag > 3600 AND lag <= 86400) AS BIGINT) AS within_1d,
+  CAST(count(*) FILTER (WHERE lag > 86400) AS BIGINT) AS over_1d,
+  max(lag) AS max_lag_seconds
+FROM l GROUP BY day"""
