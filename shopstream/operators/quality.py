@@ -217,3 +217,36 @@ SELECT coalesce(f.city, l.city) AS city, CAST(coalesce(f.n, 0) AS BIGINT) AS fac
   CAST(coalesce(l.n, 0) AS BIGINT) AS live_orders_n, coalesce(f.rev, 0.0) AS fact_revenue,
   coalesce(l.rev, 0.0) AS live_revenue, coalesce(f.rev, 0.0) - coalesce(l.rev, 0.0) AS revenue_gap
 FROM f FULL OUTER JOIN l ON f.city = l.city"""
+
+
+def _misfit_sql(f: str) -> str:
+    t = f"json_type(doc, '$.{f}')"
+    if f in MONEY_FIELDS:
+        return f"({t} IS NOT NULL AND {t} <> 'NULL' AND {t} NOT IN ('DOUBLE', 'UBIGINT', 'BIGINT'))"
+    if f in INT_FIELDS:
+        return (f"({t} IS NOT NULL AND {t} <> 'NULL' AND NOT ({t} IN ('UBIGINT', 'BIGINT') AND "
+                f"CAST(json_extract_string(doc, '$.{f}') AS HUGEINT) BETWEEN -2147483648 AND 2147483647))")
+    return f"({t} IS NOT NULL AND {t} <> 'NULL' AND {t} <> 'VARCHAR')"
+
+
+STORE_CHECKS_SQL = f"""WITH {oracle.STORE},
+ids AS (SELECT order_id, count(*) AS n FROM store_orders WHERE order_id IS NOT NULL GROUP BY order_id),
+flags AS (
+  SELECT s.doc IS NULL AS not_json_object,
+    json_type(s.doc, '$.order_id') IS DISTINCT FROM 'VARCHAR' AS missing_order_id,
+    coalesce(ids.n > 1, false) AS duplicate_order_id,
+    s.doc IS NOT NULL AND ({' OR '.join(f"json_type(s.doc, '$.{f}') IS NULL" for f in ORDER_FIELDS)}) AS missing_field,
+    s.doc IS NOT NULL AND ({' OR '.join(_misfit_sql(f).replace('doc', 's.doc') for f in ORDER_FIELDS)}) AS mistyped_field,
+    json_type(s.doc, '$.order_timestamp') = 'VARCHAR'
+      AND {oracle.event_time("json_extract_string(s.doc, '$.order_timestamp')")} IS NULL AS unreadable_time
+  FROM store_docs s LEFT JOIN ids ON json_extract_string(s.doc, '$.order_id') = ids.order_id
+    AND json_type(s.doc, '$.order_id') = 'VARCHAR'
+)
+SELECT * FROM (VALUES
+  ('not_json_object', (SELECT CAST(count(*) FILTER (WHERE not_json_object) AS BIGINT) FROM flags)),
+  ('missing_order_id', (SELECT CAST(count(*) FILTER (WHERE missing_order_id) AS BIGINT) FROM flags)),
+  ('duplicate_order_id', (SELECT CAST(count(*) FILTER (WHERE duplicate_order_id) AS BIGINT) FROM flags)),
+  ('missing_field', (SELECT CAST(count(*) FILTER (WHERE missing_field) AS BIGINT) FROM flags)),
+  ('mistyped_field', (SELECT CAST(count(*) FILTER (WHERE mistyped_field) AS BIGINT) FROM flags)),
+  ('unreadable_time', (SELECT CAST(count(*) FILTER (WHERE unreadable_time) AS BIGINT) FROM flags))
+) AS t("check", documents)"""

@@ -14,6 +14,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from shopstream.functions import oracle
 from shopstream.functions.joins import broadcast_if_small
 from shopstream.functions.time import event_time
 from shopstream.operators.archive import MIB, day_tiers, document_day, store_order_ids, table_size
@@ -116,3 +117,18 @@ def archive_partitioned(
     hot = assigned.filter(F.col("tier") == "hot").select("doc_id", "inserted_at", "doc")
     hot.write.mode("errorifexists").parquet(f"{root}/hot/{archive_id}")
     return assigned.select("doc_id", "order_id", "day", "tier")
+
+
+# Reference SQL (DuckDB, raw tables as views) for the default 300 MiB threshold.
+_DEFAULT_BYTES = 300 * MIB
+SIZE_GATE_SQL = f"""WITH s AS (SELECT count(*) AS n, coalesce(sum(octet_length(encode(doc))), 0) AS b FROM live_store)
+SELECT b / 1048576.0 AS size_mib, n > 0 AND b > {_DEFAULT_BYTES} AS archived,
+  CAST(CASE WHEN n > 0 AND b > {_DEFAULT_BYTES} THEN n ELSE 0 END AS BIGINT) AS record_count FROM s"""
+DOCUMENT_TIERS_SQL = f"""WITH {oracle.STORE},
+d AS (SELECT doc_id, order_id, coalesce(CAST({oracle.event_time('order_timestamp')} AS DATE), CAST(inserted_at AS DATE))
+        AS day, octet_length(encode(raw)) AS b FROM store_orders),
+g AS (SELECT day, sum(b) AS bytes FROM d GROUP BY day),
+r AS (SELECT day, sum(bytes) OVER (ORDER BY day DESC) AS running, row_number() OVER (ORDER BY day DESC) AS k FROM g)
+SELECT d.doc_id, d.order_id, d.day,
+  CASE WHEN r.k = 1 OR r.running <= {_DEFAULT_BYTES} THEN 'hot' ELSE 'cold' END AS tier
+FROM d JOIN r USING (day)"""

@@ -13,6 +13,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopstream.functions import oracle
 from shopstream.functions.joins import broadcast_if_small
 from shopstream.operators.archive import store_order_ids
 from shopstream.operators.offsets import partition_extents, resume_positions
@@ -86,3 +87,20 @@ def stream_resume(
     finally:
         read.unpersist()
     return spark.read.parquet(f"{root}/inserted/run={run}").select(*INSERTED_COLUMNS)
+
+
+# Reference SQL (DuckDB, raw tables as views): a first run for the default group.
+RESUMED_INSERTS_SQL = f"""WITH {oracle.LENIENT},
+pos AS (SELECT topic_partition, arg_max(committed_offset, (committed_at, commit_id)) AS committed_offset
+        FROM offset_commits WHERE group_id = '{DEFAULT_GROUP}' GROUP BY topic_partition),
+ext AS (SELECT topic_partition, min(topic_offset) AS start_offset FROM order_messages GROUP BY topic_partition),
+stored AS (SELECT DISTINCT json_extract_string(doc, '$.order_id') AS order_id FROM live_store
+           WHERE json_type(doc, '$.order_id') = 'VARCHAR'),
+cand AS (
+  SELECT l.* FROM lenient l JOIN ext USING (topic_partition) LEFT JOIN pos USING (topic_partition)
+  WHERE l.topic_offset >= coalesce(pos.committed_offset, ext.start_offset)
+    AND l.order_id NOT IN (SELECT order_id FROM stored)
+)
+SELECT order_id, topic_partition, topic_offset, broker_ts, payload FROM (
+  SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY broker_ts, topic_partition, topic_offset) AS rn FROM cand
+) WHERE rn = 1"""

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from shopstream.functions import oracle
 from shopstream.functions.money import EXACT
 from shopstream.functions.time import utc_date
 from shopstream.operators.kpi import cancelled, failed
@@ -141,3 +142,7 @@ def read_running_kpis(spark: SparkSession, out_root: str) -> DataFrame:
         F.col("failed_payments").cast("long").alias("failed_payments"),
         F.col("cancelled_orders").cast("long").alias("cancelled_orders"),
     )
+
+
+# Reference SQL (DuckDB, raw tables as views): the final live orders table.
+LIVE_ORDERS_SQL = f"WITH {oracle.LENIENT} SELECT {', '.join(LIVE_COLUMNS)} FROM dedup"

@@ -9,6 +9,9 @@ import pytest
 
 from shopstream import queries as q
 from shopstream.operators import archive, dashboard, kpi, offsets, parse, products, quality, star, trends
+from shopstream.plans import archive as archive_jobs
+from shopstream.plans import resume
+from shopstream.streaming import live_orders
 from tests.compare import assert_same_rows, rows_of
 from tests.conftest import data_root
 
@@ -69,6 +72,11 @@ ORACLES = {
     "table_size": (archive.STORE_SIZE_SQL, None),
     "daily_table_size": (archive.STORE_DAYS_SQL, ["day"]),
     "kpi_hot_cold": (archive.HOT_COLD_KPIS_SQL, ["city"]),
+    "store_quality_report": (quality.STORE_CHECKS_SQL, ["check"]),
+    "archive_if_oversize": (archive_jobs.SIZE_GATE_SQL, None),
+    "archive_partitioned": (archive_jobs.DOCUMENT_TIERS_SQL, ["doc_id"]),
+    "stream_resume": (resume.RESUMED_INSERTS_SQL, ["order_id"]),
+    "stream_live_orders": (live_orders.LIVE_ORDERS_SQL, ["order_id"]),
 }
 
 
