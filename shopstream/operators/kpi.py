@@ -7,7 +7,7 @@ partial, so skewed cities or customers are reduced before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstream.functions import oracle
@@ -117,3 +117,22 @@ SELECT loyalty_tier, CAST(count(*) AS BIGINT) AS orders, CAST(count(DISTINCT cus
   {oracle.exact_sum('total_amount')} / count(total_amount) AS avg_order_value,
   CAST(count(*) FILTER (WHERE payment_status = 'failed') AS BIGINT) AS failed_payments
 FROM clean GROUP BY loyalty_tier"""
+
+
+def order_status_matrix(clean: DataFrame) -> DataFrame:
+    """Orders and revenue per (payment_status, order_status) pair, with each pair's share of orders.
+
+    Shows how failed payments and cancellations overlap; statuses are
+    compared exactly, so 'FAILED' is its own row.
+    """
+    pairs = clean.groupBy("payment_status", "order_status").agg(
+        F.count(F.lit(1)).alias("orders"), exact_sum(F.col("total_amount")).alias("revenue")
+    )
+    # One row per status pair: the share's global window runs over a handful of rows.
+    return pairs.withColumn("share_of_orders", F.col("orders") / F.sum("orders").over(Window.partitionBy()))
+
+
+STATUS_PAIRS_SQL = f"""WITH {oracle.CLEAN},
+g AS (SELECT payment_status, order_status, CAST(count(*) AS BIGINT) AS orders,
+        {oracle.exact_sum('total_amount')} AS revenue FROM clean GROUP BY payment_status, order_status)
+SELECT *, orders / sum(orders) OVER () AS share_of_orders FROM g"""

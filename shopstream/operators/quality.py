@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstream.functions import oracle
@@ -250,3 +250,34 @@ SELECT * FROM (VALUES
   ('mistyped_field', (SELECT CAST(count(*) FILTER (WHERE mistyped_field) AS BIGINT) FROM flags)),
   ('unreadable_time', (SELECT CAST(count(*) FILTER (WHERE unreadable_time) AS BIGINT) FROM flags))
 ) AS t("check", documents)"""
+
+
+# ICU collation that ignores case and treats canonically equivalent Unicode
+# forms (composed or decomposed accents) as equal.
+CITY_COLLATION = "UNICODE_CI"
+
+
+def city_name_variants(clean: DataFrame) -> DataFrame:
+    """Raw city spellings that collapse to one city once trimmed, case-folded and normalised.
+
+    One row per spelling of a city that has two or more spellings: the
+    spelling, the group's most common spelling (ties: smaller text), orders
+    with this spelling, orders of the whole group and the number of spellings.
+    Grouping uses a JVM collation, so no Python runs; the window runs over
+    one row per spelling, never over orders.
+    """
+    key = F.collate(F.trim(F.col("city")), CITY_COLLATION)
+    spellings = (
+        clean.filter(F.col("city").isNotNull())
+        .groupBy(key.alias("_key"), F.col("city"))
+        .agg(F.count(F.lit(1)).alias("orders"))
+    )
+    group = Window.partitionBy("_key")
+    ranked = spellings.withColumns({
+        "canonical_city": F.min_by("city", F.struct(-F.col("orders"), F.col("city"))).over(group),
+        "group_orders": F.sum("orders").over(group),
+        "spellings": F.count(F.lit(1)).over(group),
+    })
+    return ranked.filter(F.col("spellings") > 1).select(
+        "city", "canonical_city", "orders", "group_orders", "spellings"
+    )

@@ -119,6 +119,10 @@ def kpi_city(spark: SparkSession, root: str) -> DataFrame:
     return kpi.kpi_city(_clean(spark, root))
 
 
+def order_status_matrix(spark: SparkSession, root: str) -> DataFrame:
+    return kpi.order_status_matrix(_clean(spark, root))
+
+
 def kpi_city_daily(spark: SparkSession, root: str) -> DataFrame:
     return kpi.kpi_city_daily(_clean(spark, root))
 
@@ -229,6 +233,10 @@ def store_quality_report(spark: SparkSession, root: str) -> DataFrame:
     return quality.store_quality_report(tables.live_store(spark, root))
 
 
+def city_name_variants(spark: SparkSession, root: str) -> DataFrame:
+    return quality.city_name_variants(_clean(spark, root))
+
+
 def live_store_gaps(spark: SparkSession, root: str) -> DataFrame:
     return quality.live_store_gaps(parse.parse_lenient(_messages(spark, root)), tables.live_store(spark, root))
 

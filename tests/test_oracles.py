@@ -39,6 +39,7 @@ ORACLES = {
     "kpi_city": (kpi.CITY_KPIS_SQL, ["city"]),
     "kpi_city_batch": (kpi.CITY_KPIS_SQL, ["city"]),
     "kpi_city_daily": (kpi.CITY_DAILY_KPIS_SQL, ["city", "date"]),
+    "order_status_matrix": (kpi.STATUS_PAIRS_SQL, ["payment_status", "order_status"]),
     "kpi_country": (kpi.COUNTRY_KPIS_SQL, ["country"]),
     "failure_analysis": (kpi.PAYMENT_FAILURES_SQL, ["payment_type"]),
     "tier_performance": (kpi.TIER_KPIS_SQL, ["loyalty_tier"]),

@@ -404,3 +404,24 @@ def test_branch_reconciliation(spark, topic):
         expected.append({"city": c, "fact_orders_n": len(fact.get(c, [])), "live_orders_n": len(lv.get(c, [])),
                          "fact_revenue": fr, "live_revenue": lr, "revenue_gap": fr - lr})
     assert_same_rows(rows_of(q.branch_reconciliation(spark, root)), expected, ["city"], abs_=1e-6)
+
+
+def test_city_name_variants(spark, topic):
+    import unicodedata
+
+    root, t = topic
+    spellings = defaultdict(int)
+    for r in t.clean:
+        spellings[r["city"]] += 1
+    groups = defaultdict(list)
+    for city, n in spellings.items():
+        groups[unicodedata.normalize("NFC", city.strip()).casefold()].append((city, n))
+    expected = []
+    for members in groups.values():
+        if len(members) < 2:
+            continue
+        canonical = min(members, key=lambda m: (-m[1], m[0]))[0]
+        total = sum(n for _, n in members)
+        expected += [{"city": c, "canonical_city": canonical, "orders": n, "group_orders": total,
+                      "spellings": len(members)} for c, n in members]
+    assert_same_rows(rows_of(q.city_name_variants(spark, root)), expected, ["city"])
