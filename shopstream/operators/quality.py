@@ -93,8 +93,7 @@ def store_checks(store: DataFrame) -> DataFrame:
         "doc_id",
         value_types.alias("types"),
         order_struct(F.col("doc")).alias("o"),
-        top_level_order_id(F.col("doc")).alias("order_id"),
-    )
+    ).withColumn("order_id", F.col("o.order_id"))
     missing = F.lit(False)
     for f in ORDER_FIELDS:
         missing = missing | ~F.map_contains_key("types", F.lit(f))

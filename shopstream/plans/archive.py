@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shopstream.functions import oracle
-from shopstream.functions.joins import broadcast_if_small
 from shopstream.functions.time import event_time
 from shopstream.operators.archive import MIB, day_tiers, document_day, store_order_ids, table_size
 from shopstream.functions.orders import JSON_OPTIONS
@@ -68,7 +67,9 @@ def archive_if_oversize(
 
 def document_tiers(store: DataFrame, threshold_mib: float = 300.0) -> DataFrame:
     """doc_id, order_id, day and tier ('hot' or 'cold') of every document."""
-    tiers = broadcast_if_small(day_tiers(store, threshold_mib), 100_000)
+    # One row per day: adaptive execution broadcasts it once its real size is known,
+    # without a separate pass over the store to count it.
+    tiers = day_tiers(store, threshold_mib)
     days = store.select(
         "doc_id", "inserted_at", "doc", document_day(F.col("doc"), F.col("inserted_at")).alias("day")
     )

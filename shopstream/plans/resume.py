@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstream.functions import oracle
-from shopstream.functions.joins import broadcast_if_small
 from shopstream.operators.archive import store_order_ids
 from shopstream.operators.offsets import partition_extents, resume_positions
 from shopstream.operators.parse import classify_records, first_per_order, lenient_from_classified
@@ -36,7 +35,7 @@ def records_after_commits(messages: DataFrame, commits: DataFrame, group_id: str
         F.coalesce("committed_offset", "start_offset").alias("resume_offset"),
     )
     records = messages.dropDuplicates(["topic", "topic_partition", "topic_offset"])
-    starts = broadcast_if_small(starts, 100_000)
+    # One row per topic partition: adaptive execution broadcasts it at run time.
     return records.join(starts, ["topic", "topic_partition"], "inner").filter(
         F.col("topic_offset") >= F.col("resume_offset")
     ).drop("resume_offset")

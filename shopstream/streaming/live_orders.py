@@ -20,6 +20,8 @@ so replaying a batch after a failure gives the same tables.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -80,32 +82,40 @@ def live_batch_writer(out_root: str):
     """The foreachBatch function of the live orders stream."""
     root = out_root.rstrip("/")
 
+    def write_rejects(classified: DataFrame, batch_id: int) -> None:
+        rejects_from_classified(classified).write.mode("overwrite").parquet(f"{root}/rejects/batch_id={batch_id}")
+
+    def write_live(classified: DataFrame, batch_id: int) -> None:
+        spark = classified.sparkSession
+        first = first_per_order(lenient_from_classified(classified), DEDUP_COLUMNS + ["broker_ts"])
+        rows = first.select(*LIVE_COLUMNS).withColumn("order_date", utc_date(F.col("event_time")))
+        table_schema = T.StructType(rows.schema.fields + [T.StructField("batch_id", T.LongType())])
+        live = _earlier(read_parquet_or_none(spark, f"{root}/live", table_schema), batch_id)
+        if live is not None:
+            rows = rows.join(live.select("order_id"), "order_id", "left_anti")
+        target = f"{root}/live/batch_id={batch_id}"
+        rows.write.mode("overwrite").partitionBy("order_date").parquet(target)
+
+        written = spark.read.schema(rows.schema).parquet(target)
+        snapshots = _earlier(read_parquet_or_none(spark, f"{root}/kpi_snapshots", SNAPSHOT_SCHEMA), batch_id)
+        previous = None
+        if snapshots is not None:
+            last = snapshots.agg(F.max("batch_id")).first()[0]
+            if last is not None:
+                previous = snapshots.filter(F.col("batch_id") == last)
+        merge_snapshots(previous, kpi_delta(written)).write.mode("overwrite").parquet(
+            f"{root}/kpi_snapshots/batch_id={batch_id}"
+        )
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         classified = classify_records(batch).persist()
         try:
-            rejects_from_classified(classified).write.mode("overwrite").parquet(
-                f"{root}/rejects/batch_id={batch_id}"
-            )
-            first = first_per_order(lenient_from_classified(classified), DEDUP_COLUMNS + ["broker_ts"])
-            rows = first.select(*LIVE_COLUMNS).withColumn("order_date", utc_date(F.col("event_time")))
-            table_schema = T.StructType(rows.schema.fields + [T.StructField("batch_id", T.LongType())])
-            live = _earlier(read_parquet_or_none(spark, f"{root}/live", table_schema), batch_id)
-            if live is not None:
-                rows = rows.join(live.select("order_id"), "order_id", "left_anti")
-            target = f"{root}/live/batch_id={batch_id}"
-            rows.write.mode("overwrite").partitionBy("order_date").parquet(target)
-
-            written = spark.read.schema(rows.schema).parquet(target)
-            snapshots = _earlier(read_parquet_or_none(spark, f"{root}/kpi_snapshots", SNAPSHOT_SCHEMA), batch_id)
-            previous = None
-            if snapshots is not None:
-                last = snapshots.agg(F.max("batch_id")).first()[0]
-                if last is not None:
-                    previous = snapshots.filter(F.col("batch_id") == last)
-            merge_snapshots(previous, kpi_delta(written)).write.mode("overwrite").parquet(
-                f"{root}/kpi_snapshots/batch_id={batch_id}"
-            )
+            classified.count()
+            # rejects and the live table only read the cached batch: run them side by side
+            with ThreadPoolExecutor(max_workers=2) as pool:
+                jobs = [pool.submit(write_rejects, classified, batch_id), pool.submit(write_live, classified, batch_id)]
+                for job in jobs:
+                    job.result()
         finally:
             classified.unpersist()
 

@@ -10,6 +10,8 @@ makes a restart re-read nothing.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,13 +31,26 @@ def write_batch_partition(df: DataFrame, root: str, table: str, batch_id: int) -
     df.write.mode("overwrite").parquet(f"{root}/{table}/batch_id={batch_id}")
 
 
+def write_concurrently(jobs: dict[str, DataFrame], write) -> None:
+    """Run independent writes as concurrent Spark jobs; re-raise the first failure."""
+    with ThreadPoolExecutor(max_workers=max(1, len(jobs))) as pool:
+        futures = [pool.submit(write, df, name) for name, df in jobs.items()]
+        for f in futures:
+            f.result()
+
+
 def star_batch_writer(out_root: str):
-    """The foreachBatch function writing one micro-batch into the star tables."""
+    """The foreachBatch function writing one micro-batch into the star tables.
+
+    The clean batch is parsed once and cached; the seven outputs only read
+    the cache, so they run as concurrent jobs.
+    """
     root = out_root.rstrip("/")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         clean = clean_orders(batch).persist()
         try:
+            clean.count()
             outputs = {
                 "dim_customers": star.dim_customers(clean),
                 "dim_products": star.dim_products(clean),
@@ -45,8 +60,7 @@ def star_batch_writer(out_root: str):
                 "fact_orders": clean.select(*FACT_FIELDS),
                 "kpis": clean.groupBy("city").agg(*kpi_columns(), F.count(F.lit(1)).alias("order_count")),
             }
-            for table, df in outputs.items():
-                write_batch_partition(df, root, table, batch_id)
+            write_concurrently(outputs, lambda df, table: write_batch_partition(df, root, table, batch_id))
         finally:
             clean.unpersist()
 
