@@ -22,13 +22,18 @@ FETCH_KEY = ["topic_partition", "topic_offset"]
 
 
 def redelivery_report(lenient: DataFrame) -> DataFrame:
-    """Orders held by two or more distinct topic records, and whether copies differ."""
-    records = lenient.dropDuplicates(FETCH_KEY)
+    """Orders held by two or more distinct topic records, and whether copies differ.
+
+    A record fetched twice has one (partition, offset), so distinct fetch keys
+    count records; payloads are compared through their SHA-256, so the
+    shuffle carries 32 bytes per record instead of the payload text.
+    """
+    fetch = F.struct(*FETCH_KEY)
     return (
-        records.groupBy("order_id")
+        lenient.groupBy("order_id")
         .agg(
-            F.count(F.lit(1)).alias("copies"),
-            F.count_distinct("payload").alias("distinct_payloads"),
+            F.count_distinct(fetch).alias("copies"),
+            F.count_distinct(F.sha2("payload", 256)).alias("distinct_payloads"),
             F.min("broker_ts").alias("first_broker_ts"),
             F.max("broker_ts").alias("last_broker_ts"),
             F.count_distinct("topic_partition").alias("partitions"),
@@ -39,8 +44,8 @@ def redelivery_report(lenient: DataFrame) -> DataFrame:
 
 def reject_summary(rejects: DataFrame) -> DataFrame:
     """Refused records per reason; a record fetched twice counts once."""
-    return rejects.dropDuplicates(FETCH_KEY).groupBy("reason").agg(
-        F.count(F.lit(1)).alias("records"),
+    return rejects.groupBy("reason").agg(
+        F.count_distinct(F.struct(*FETCH_KEY)).alias("records"),
         F.min("broker_ts").alias("first_broker_ts"),
         F.max("broker_ts").alias("last_broker_ts"),
     )
