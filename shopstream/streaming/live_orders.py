@@ -40,6 +40,7 @@ from shopstream.operators.parse import (
     rejects_from_classified,
 )
 from shopstream.plans.io import read_parquet_or_none
+from shopstream.sources.tables import spread_narrow_scan
 
 LIVE_COLUMNS = [c for c in DEDUP_COLUMNS if c not in ("topic_partition", "topic_offset")]
 SNAPSHOT_SUMS = ["revenue_dec", "amounts", "failed_payments", "cancelled_orders"]
@@ -108,7 +109,7 @@ def live_batch_writer(out_root: str):
         )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        classified = classify_records(batch).persist()
+        classified = classify_records(spread_narrow_scan(batch)).persist()
         try:
             classified.count()
             # rejects and the live table only read the cached batch: run them side by side

@@ -21,6 +21,7 @@ from shopstream.functions.orders import FACT_FIELDS, ORDER_SCHEMA
 from shopstream.operators import star
 from shopstream.operators.kpi import kpi_columns
 from shopstream.operators.parse import clean_orders
+from shopstream.sources.tables import spread_narrow_scan
 
 STAR_TABLES = ["dim_customers", "dim_products", "dim_time", "dim_location", "dim_payments", "fact_orders", "kpis"]
 
@@ -48,7 +49,7 @@ def star_batch_writer(out_root: str):
     root = out_root.rstrip("/")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        clean = clean_orders(batch).persist()
+        clean = clean_orders(spread_narrow_scan(batch)).persist()
         try:
             clean.count()
             outputs = {
