@@ -17,9 +17,13 @@ from pyspark.sql import functions as F
 from shopstream.functions import oracle
 from shopstream.functions.time import event_time
 from shopstream.operators.archive import MIB, day_tiers, document_day, store_order_ids, table_size
+from shopstream.plans.io import path_exists
 from shopstream.functions.orders import JSON_OPTIONS
 
 
+MANIFEST_SCHEMA = "archive_id string, archived_at timestamp, record_count bigint, min_ts timestamp, max_ts timestamp"
+
+
 def archive_name(archive_time: datetime | None = None) -> str:
     when = archive_time or datetime.now(timezone.utc)
     if when.tzinfo is not None:
@@ -111,15 +115,55 @@ def archive_partitioned(
     # 3. manifest, only after the verified write
     manifest = spark.createDataFrame(
         [(archive_id, datetime.now(timezone.utc), n, written["min_ts"], written["max_ts"])],
-        "archive_id string, archived_at timestamp, record_count bigint, min_ts timestamp, max_ts timestamp",
+        MANIFEST_SCHEMA,
     )
     manifest.coalesce(1).write.mode("errorifexists").json(f"{root}/manifests/{archive_id}")
     # 4. the new hot version without the moved documents
     hot = assigned.filter(F.col("tier") == "hot").select("doc_id", "inserted_at", "doc")
-    hot.write.mode("errorifexists").parquet(f"{root}/hot/{archive_id}")
+    hot.write.mode("errorifexists").parquet(f"{root}/hot/archive_id={archive_id}")
     return assigned.select("doc_id", "order_id", "day", "tier")
 
 
+def committed_archive_ids(spark, out_root: str) -> list[str]:
+    """Archive ids whose manifest was written, oldest first (ids start with their stamp)."""
+    root = out_root.rstrip("/")
+    if not path_exists(spark, f"{root}/manifests"):
+        return []
+    manifests = spark.read.schema(MANIFEST_SCHEMA).json(f"{root}/manifests/*")
+    return sorted(r["archive_id"] for r in manifests.select("archive_id").distinct().collect())
+
+
+def hot_and_cold(store: DataFrame, out_root: str) -> DataFrame:
+    """Every document once, from the current hot version and the committed cold archives.
+
+    Only archives with a manifest count. The hot version is the one written
+    by the newest committed move, else the input store itself; a move that
+    stopped before its manifest is ignored whole, so a crash between any two
+    steps neither loses nor double-counts a document. Returns ``doc`` and
+    ``tier``.
+    """
+    spark = store.sparkSession
+    root = out_root.rstrip("/")
+    ids = committed_archive_ids(spark, root)
+    if not ids:
+        return store.select("doc", F.lit("hot").alias("tier"))
+
+    def hot_version(archive_id: str) -> DataFrame:
+        return spark.read.parquet(f"{root}/hot/archive_id={archive_id}").select("doc")
+
+    cold_all = spark.read.text(f"{root}/cold").filter(F.col("archive_id").isin(ids))
+    if path_exists(spark, f"{root}/hot/archive_id={ids[-1]}/_SUCCESS"):
+        hot = hot_version(ids[-1])
+    else:
+        # the newest move stopped after its manifest, before its hot rewrite:
+        # the previous hot version minus what that move archived
+        previous = hot_version(ids[-2]) if len(ids) > 1 else store.select("doc")
+        moved = cold_all.filter(F.col("archive_id") == ids[-1]).select(F.col("value").alias("doc"))
+        hot = previous.join(moved.distinct(), "doc", "left_anti")
+    cold = cold_all.select(F.col("value").alias("doc"))
+    return hot.withColumn("tier", F.lit("hot")).unionByName(cold.withColumn("tier", F.lit("cold")))
+
+
 # Reference SQL (DuckDB, raw tables as views) for the default 300 MiB threshold.
 _DEFAULT_BYTES = 300 * MIB
 SIZE_GATE_SQL = f"""WITH s AS (SELECT count(*) AS n, coalesce(sum(octet_length(encode(doc))), 0) AS b FROM live_store)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopstream.operators.kpi import KPI_CITY_SQL
+from shopstream.plans.io import overwrite_table
 from shopstream.streaming.star_schema import read_fact
 
 
@@ -16,5 +17,5 @@ def kpi_city_batch(spark: SparkSession, star_root: str, out_root: str) -> DataFr
     fact = read_fact(spark, star_root)
     kpis = spark.sql(KPI_CITY_SQL.replace("FROM orders", "FROM {orders}"), orders=fact)
     target = f"{out_root.rstrip('/')}/kpi_city"
-    kpis.write.mode("overwrite").parquet(target)
+    overwrite_table(kpis, target)
     return spark.read.parquet(target)

@@ -323,6 +323,12 @@ def stream_star_schema(spark: SparkSession, root: str) -> DataFrame:
     return star_schema.read_fact(spark, f"{out}/tables")
 
 
+def stream_kpi_log(spark: SparkSession, root: str) -> DataFrame:
+    out = work_dir(spark, "stream_kpi_log")
+    star_schema.start_star_schema(_topic(spark, root), f"{out}/tables", f"{out}/_checkpoint").awaitTermination()
+    return star_schema.read_kpi_log(spark, f"{out}/tables")
+
+
 def kpi_city_batch(spark: SparkSession, root: str) -> DataFrame:
     out = work_dir(spark, "kpi_city_batch")
     star_schema.start_star_schema(_topic(spark, root), f"{out}/star", f"{out}/_checkpoint").awaitTermination()

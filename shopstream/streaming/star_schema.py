@@ -87,3 +87,16 @@ def read_fact(spark: SparkSession, out_root: str) -> DataFrame:
     """The fact table written by the stream, read with its explicit schema."""
     schema = T.StructType(list(FACT_SCHEMA.fields) + [T.StructField("batch_id", T.LongType())])
     return spark.read.schema(schema).parquet(f"{out_root.rstrip('/')}/fact_orders").select(*FACT_FIELDS)
+
+
+def read_kpi_log(spark: SparkSession, out_root: str) -> DataFrame:
+    """The per-batch city KPI log: one row per (micro-batch, city) of that batch alone.
+
+    ``order_count`` makes batches mergeable: a city's overall mean order
+    value is the sum of revenue over the sum of order counts.
+    """
+    log = spark.read.parquet(f"{out_root.rstrip('/')}/kpis")
+    return log.select(
+        F.col("batch_id").cast("long").alias("batch_id"), "city", "revenue", "avg_order_value",
+        "failed_payments", "cancelled_orders", "order_count",
+    )

@@ -344,3 +344,37 @@ def test_archive_jobs(spark, store, scratch):
     assert cold == sum(r["tier"] == "cold" for r in expected)
     manifest = spark.read.json(scratch + "/move/manifests/*").first()
     assert manifest["record_count"] == cold
+
+
+def test_archive_move_survives_a_stop_between_steps(spark, store, scratch):
+    from pyspark.sql import functions as F
+
+    root, s = store
+    store_df = tables.live_store(spark, root)
+    docs = sorted(d["doc"] for d in s.docs)
+    size_mib = sum(len(d["doc"].encode()) for d in s.docs) / 1048576
+    when = datetime(2026, 4, 2, 0, 0, 0)
+
+    def readable():
+        return sorted(r["doc"] for r in archive_jobs.hot_and_cold(store_df, scratch).collect())
+
+    # nothing moved yet: the store is the hot side
+    assert readable() == docs
+    # a move that stopped after writing cold files but before its manifest is ignored
+    partial = f"{scratch}/cold/archive_id=20260401000000-stopped"
+    store_df.limit(5).select("doc", F.lit("2026-03-01").cast("date").alias("day")).write.partitionBy("day").text(partial)
+    assert readable() == docs
+    # a complete move: every document exactly once across hot and cold
+    archive_jobs.archive_partitioned(store_df, scratch, size_mib / 3, when)
+    both = archive_jobs.hot_and_cold(store_df, scratch)
+    assert sorted(r["doc"] for r in both.collect()) == docs
+    assert both.filter(F.col("tier") == "cold").count() > 0
+    # a later move that stopped after its manifest but before rewriting the hot side
+    hot_now = both.filter(F.col("tier") == "hot").limit(7)
+    later = "20260403000000-stopped"
+    hot_now.select("doc", F.lit("2026-03-02").cast("date").alias("day")).write.partitionBy("day").text(
+        f"{scratch}/cold/archive_id={later}")
+    spark.createDataFrame([(later, when, 7, None, None)], archive_jobs.MANIFEST_SCHEMA).write.json(
+        f"{scratch}/manifests/{later}")
+    assert archive_jobs.committed_archive_ids(spark, scratch)[-1] == later
+    assert readable() == docs

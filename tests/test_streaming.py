@@ -133,3 +133,19 @@ def test_revenue_trend_stream_within_bounds(spark, topic_root, chunked, scratch)
     for ws, r in prompt.items():
         if r["window_end"] <= newest - timedelta(hours=2):
             assert ws in streamed
+
+
+def test_kpi_log_merges_to_city_kpis(spark, topic_root):
+    from shopstream import queries as q
+
+    log = q.stream_kpi_log(spark, topic_root)
+    assert log.columns == ["batch_id", "city", "revenue", "avg_order_value", "failed_payments",
+                           "cancelled_orders", "order_count"]
+    merged = log.groupBy("city").agg(
+        F.sum("revenue").alias("revenue"),
+        (F.sum("revenue") / F.sum("order_count")).alias("avg_order_value"),
+        F.sum("failed_payments").alias("failed_payments"),
+        F.sum("cancelled_orders").alias("cancelled_orders"),
+    )
+    expected = kpi_city(parse.clean_orders(tables.order_messages(spark, topic_root)))
+    assert_same_rows(rows_of(merged), rows_of(expected), ["city"])
