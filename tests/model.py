@@ -142,7 +142,10 @@ def read_json(text):
     if text is None:
         raise Malformed("null")
     r = _Reader(text)
-    v = r.value()
+    try:
+        v = r.value()
+    except (ValueError, IndexError) as exc:
+        raise Malformed(str(exc)) from exc
     r.ws()
     if r.i != len(text):
         raise Malformed("trailing")
