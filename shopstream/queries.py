@@ -337,7 +337,7 @@ def kpi_city_batch(spark: SparkSession, root: str) -> DataFrame:
 
 def _run_live(spark: SparkSession, root: str) -> str:
     out = work_dir(spark, "stream_live_orders")
-    live_orders.start_live_orders(_topic(spark, root), f"{out}/tables", f"{out}/_checkpoint").awaitTermination()
+    live_orders.await_all(live_orders.start_live_orders(_topic(spark, root), f"{out}/tables", f"{out}/_checkpoint"))
     return f"{out}/tables"
 
 

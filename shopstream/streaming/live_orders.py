@@ -123,13 +123,82 @@ def live_batch_writer(out_root: str):
     return write
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def state_batch_writer(out_root: str):
+    """foreachBatch of the state-store mode: rows arrive already first-seen per order_id."""
+    root = out_root.rstrip("/")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = batch.select(*LIVE_COLUMNS).withColumn("order_date", utc_date(F.col("event_time")))
+        target = f"{root}/live/batch_id={batch_id}"
+        rows.write.mode("overwrite").partitionBy("order_date").parquet(target)
+        written = spark.read.schema(rows.schema).parquet(target)
+        snapshots = _earlier(read_parquet_or_none(spark, f"{root}/kpi_snapshots", SNAPSHOT_SCHEMA), batch_id)
+        previous = None
+        if snapshots is not None:
+            last = snapshots.agg(F.max("batch_id")).first()[0]
+            if last is not None:
+                previous = snapshots.filter(F.col("batch_id") == last)
+        merge_snapshots(previous, kpi_delta(written)).write.mode("overwrite").parquet(
+            f"{root}/kpi_snapshots/batch_id={batch_id}"
+        )
+
+    return write
+
+
 def start_live_orders(
     topic: DataFrame, out_root: str, checkpoint: str, available_now: bool = True,
-    processing_time: str = "10 seconds",
-) -> StreamingQuery:
-    writer = topic.writeStream.foreachBatch(live_batch_writer(out_root)).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
-    return writer.start()
+    processing_time: str = "10 seconds", dedup: str = "history", dedup_watermark: str | None = None,
+) -> list[StreamingQuery]:
+    """Start the live orders stream; returns its running queries.
+
+    ``dedup="history"`` (default) keeps, per order_id, the first record by
+    arrival within a micro-batch and skips ids already in earlier batches'
+    output -- exact, but each micro-batch reads the ``order_id`` column of
+    the live table written so far.
+
+    ``dedup="state"`` keeps seen order_ids in the streaming state store
+    (RocksDB when the session has no provider set), so a micro-batch costs
+    only its own size; within one micro-batch, which of two differing copies
+    of an order wins is not defined. ``dedup_watermark`` (e.g. "7 days")
+    bounds the state: ids are forgotten that long after their broker time.
+    Rejected records then go through a second query on the same source.
+    """
+    def trigger(writer):
+        return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
+
+    if dedup == "history":
+        writer = topic.writeStream.foreachBatch(live_batch_writer(out_root)).option("checkpointLocation", checkpoint)
+        return [trigger(writer).start()]
+    if dedup != "state":
+        raise ValueError(f"unknown dedup mode {dedup!r}")
+    spark = topic.sparkSession
+    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) in (None, ""):
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    root = out_root.rstrip("/")
+    classified = classify_records(topic)
+    accepted = classified.filter("accepted").select(*LIVE_COLUMNS, "broker_ts")
+    if dedup_watermark:
+        first_seen = accepted.withWatermark("broker_ts", dedup_watermark).dropDuplicatesWithinWatermark(["order_id"])
+    else:
+        first_seen = accepted.dropDuplicates(["order_id"])
+    live = trigger(
+        first_seen.writeStream.foreachBatch(state_batch_writer(out_root))
+        .option("checkpointLocation", f"{checkpoint}/live")
+    ).start()
+    rejects = trigger(
+        rejects_from_classified(classified).writeStream.format("parquet")
+        .option("path", f"{root}/rejects_log").option("checkpointLocation", f"{checkpoint}/rejects")
+    ).start()
+    return [live, rejects]
+
+
+def await_all(queries: list[StreamingQuery]) -> None:
+    for query in queries:
+        query.awaitTermination()
 
 
 def read_live(spark: SparkSession, out_root: str) -> DataFrame:

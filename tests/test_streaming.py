@@ -87,7 +87,7 @@ def test_star_batch_replay_replaces_its_output(spark, topic_root, scratch):
 
 def test_live_orders_stream_equals_batch(spark, topic_root, chunked, scratch):
     out, ckpt = f"{scratch}/live", f"{scratch}/ckpt"
-    live_orders.start_live_orders(_stream(spark, chunked), out, ckpt).awaitTermination()
+    live_orders.await_all(live_orders.start_live_orders(_stream(spark, chunked), out, ckpt))
     messages = tables.order_messages(spark, topic_root)
     expected = parse.dedup_orders(messages).drop("topic_partition", "topic_offset")
     live = live_orders.read_live(spark, out)
@@ -99,7 +99,7 @@ def test_live_orders_stream_equals_batch(spark, topic_root, chunked, scratch):
 
     # restart: nothing re-read, totals kept
     before = rows_of(live_orders.read_running_kpis(spark, out))
-    live_orders.start_live_orders(_stream(spark, chunked), out, ckpt).awaitTermination()
+    live_orders.await_all(live_orders.start_live_orders(_stream(spark, chunked), out, ckpt))
     assert live_orders.read_live(spark, out).count() == expected.count()
     assert_same_rows(rows_of(live_orders.read_running_kpis(spark, out)), before, ["city"])
 
@@ -149,3 +149,23 @@ def test_kpi_log_merges_to_city_kpis(spark, topic_root):
     )
     expected = kpi_city(parse.clean_orders(tables.order_messages(spark, topic_root)))
     assert_same_rows(rows_of(merged), rows_of(expected), ["city"])
+
+
+def test_state_store_dedup_keeps_one_accepted_record_per_order(spark, topic_root, chunked, scratch):
+    out, ckpt = f"{scratch}/live", f"{scratch}/ckpt"
+    live_orders.await_all(live_orders.start_live_orders(_stream(spark, chunked), out, ckpt, dedup="state"))
+    messages = tables.order_messages(spark, topic_root)
+    live = live_orders.read_live(spark, out)
+    lenient = parse.parse_lenient(messages)
+    assert live.count() == live.select("order_id").distinct().count() == lenient.select("order_id").distinct().count()
+    # every kept row is one of the accepted records of its order
+    keyed = live.select("order_id", "payload").join(lenient.select("order_id", "payload").distinct(),
+                                                    ["order_id", "payload"], "left_anti")
+    assert keyed.count() == 0
+    rejects = spark.read.parquet(f"{out}/rejects_log")
+    assert rejects.count() == parse.parse_rejects(messages).count()
+    # running KPIs agree with the rows the stream kept
+    assert_same_rows(rows_of(live_orders.read_running_kpis(spark, out)), rows_of(city_panels(live)), ["city"])
+    # a restart reads nothing new
+    live_orders.await_all(live_orders.start_live_orders(_stream(spark, chunked), out, ckpt, dedup="state"))
+    assert live_orders.read_live(spark, out).count() == live.count()
