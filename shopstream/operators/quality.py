@@ -52,16 +52,28 @@ def reject_summary(rejects: DataFrame) -> DataFrame:
 
 
 def payload_field_census(lenient: DataFrame) -> DataFrame:
-    """Top-level field names of accepted payloads, with how often each is null."""
+    """Top-level field names of accepted payloads, with how often each is null.
+
+    Each record contributes one row per field plus one marker row (null
+    field name), so a single aggregation yields both the per-field counts and
+    the number of records; the share is taken over the small per-field result.
+    """
     records = lenient.dropDuplicates(FETCH_KEY).select(
         F.from_json("payload", "map<string,string>", JSON_OPTIONS).alias("m")
     )
-    total = records.select(F.count(F.lit(1))).scalar()
-    fields = records.select(F.explode("m").alias("field", "value"))
+    entries = F.concat(
+        F.transform(F.map_entries("m"), lambda e: F.struct(e["key"].alias("field"), e["value"].isNull().alias("is_null"))),
+        F.array(F.struct(F.lit(None).cast("string").alias("field"), F.lit(False).alias("is_null"))),
+    )
+    per_field = (
+        records.select(F.explode(entries).alias("e"))
+        .groupBy(F.col("e.field").alias("field"))
+        .agg(F.count(F.lit(1)).alias("records"), F.count_if("e.is_null").alias("null_values"))
+    )
+    total = F.max(F.when(F.col("field").isNull(), F.col("records"))).over(Window.partitionBy())
     return (
-        fields.groupBy("field")
-        .agg(F.count(F.lit(1)).alias("records"), F.count_if(F.col("value").isNull()).alias("null_values"))
-        .withColumn("share", F.col("records") / total)
+        per_field.withColumn("share", F.col("records") / total)
+        .filter(F.col("field").isNotNull())
     )
 
 
