@@ -13,13 +13,16 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    # Date-partitioned writes keep one open file per date in a task instead of
+    # sorting the task's rows by date first.
+    "spark.sql.maxConcurrentOutputFileWriters": "32",
 }
 
 
 def ensure_session(spark: SparkSession) -> SparkSession:
-    """Pin the session to UTC and make sure adaptive execution is on.
+    """Pin the session to UTC and fill in execution settings the session leaves unset.
 
-    Only the time zone is forced; the adaptive settings are applied when the
+    Only the time zone is forced; the other settings are applied when the
     session has not set them, so a cluster's own tuning wins.
     """
     conf = spark.conf
