@@ -98,7 +98,21 @@ def complete_order(df: DataFrame) -> Column:
 
 
 def top_level_order_id(text: Column) -> Column:
-    """The top-level ``order_id`` string of a JSON document, else null."""
+    """The top-level ``order_id`` string of a JSON document, else null.
+
+    For a single use in a projection; when the result is filtered on or used
+    twice, go through :func:`parse_json_fields` so the text is parsed once.
+    """
     return F.from_json(
         text, T.StructType([T.StructField("order_id", T.StringType())]), JSON_OPTIONS
     ).getField("order_id")
+
+
+def parse_json_fields(df: DataFrame, text_col: str, fields: list[str], keep: list[str]) -> DataFrame:
+    """Select ``keep`` plus top-level text ``fields`` of the JSON in ``text_col``, parsed once.
+
+    The parse sits in a generator, so filters and repeated references on the
+    fields read its output instead of cloning the parse per use.
+    """
+    schema = T.StructType([T.StructField(f, T.StringType()) for f in fields])
+    return df.select(*keep, F.inline(F.array(F.from_json(F.col(text_col), schema, JSON_OPTIONS))))

@@ -14,7 +14,7 @@ from shopstream.functions.orders import (
     ORDER_FIELDS,
     TEXT_FIELDS,
     order_struct,
-    top_level_order_id,
+    parse_json_fields,
 )
 from shopstream.functions.time import event_time
 
@@ -106,10 +106,10 @@ def store_checks(store: DataFrame) -> DataFrame:
     value_types = F.transform_values(
         F.from_json("doc", "map<string,variant>", JSON_OPTIONS), lambda _k, v: F.schema_of_variant(v)
     )
+    # both parses sit in one generator, so each runs once per document
     docs = store.select(
         "doc_id",
-        value_types.alias("types"),
-        order_struct(F.col("doc")).alias("o"),
+        F.inline(F.array(F.struct(value_types.alias("types"), order_struct(F.col("doc")).alias("o")))),
     ).withColumn("order_id", F.col("o.order_id"))
     missing = F.lit(False)
     for f in ORDER_FIELDS:
@@ -167,7 +167,7 @@ def live_store_gaps(lenient: DataFrame, store: DataFrame) -> DataFrame:
     """order_ids present on only one side of topic and store."""
     topic = lenient.groupBy("order_id").agg(F.min("broker_ts").alias("topic_seen"))
     stored = (
-        store.select(top_level_order_id(F.col("doc")).alias("order_id"), "inserted_at")
+        parse_json_fields(store, "doc", ["order_id"], ["inserted_at"])
         .filter(F.col("order_id").isNotNull())
         .groupBy("order_id").agg(F.min("inserted_at").alias("store_seen"))
     )

@@ -15,10 +15,8 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shopstream.functions import oracle
-from shopstream.functions.time import event_time
-from shopstream.operators.archive import MIB, day_tiers, document_day, store_order_ids, table_size
+from shopstream.operators.archive import MIB, dated_documents, day_tiers, table_size
 from shopstream.plans.io import path_exists
-from shopstream.functions.orders import JSON_OPTIONS
 
 
 MANIFEST_SCHEMA = "archive_id string, archived_at timestamp, record_count bigint, min_ts timestamp, max_ts timestamp"
@@ -71,14 +69,11 @@ def archive_if_oversize(
 
 def document_tiers(store: DataFrame, threshold_mib: float = 300.0) -> DataFrame:
     """doc_id, order_id, day and tier ('hot' or 'cold') of every document."""
+    dated = dated_documents(store)
     # One row per day: adaptive execution broadcasts it once its real size is known,
     # without a separate pass over the store to count it.
-    tiers = day_tiers(store, threshold_mib)
-    days = store.select(
-        "doc_id", "inserted_at", "doc", document_day(F.col("doc"), F.col("inserted_at")).alias("day")
-    )
-    ids = store_order_ids(store)
-    return days.join(tiers, "day", "left").join(ids, "doc_id", "left")
+    tiers = day_tiers(dated, threshold_mib)
+    return dated.join(tiers, "day", "left")
 
 
 def archive_partitioned(
@@ -99,10 +94,9 @@ def archive_partitioned(
 
     # 1. write cold documents, observing what was written
     obs = Observation("archive_move")
-    ts = event_time(F.from_json("doc", "struct<order_timestamp:string>", JSON_OPTIONS).getField("order_timestamp"))
-    cold_out = cold.select("doc", "day").observe(
-        obs, F.count(F.lit(1)).alias("n"), F.min(ts).alias("min_ts"), F.max(ts).alias("max_ts")
-    )
+    cold_out = cold.select("doc", "day", "event_time").observe(
+        obs, F.count(F.lit(1)).alias("n"), F.min("event_time").alias("min_ts"), F.max("event_time").alias("max_ts")
+    ).select("doc", "day")
     cold_path = f"{root}/cold/archive_id={archive_id}"
     cold_out.write.mode("errorifexists").partitionBy("day").text(cold_path)
     written = obs.get

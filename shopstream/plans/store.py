@@ -29,7 +29,8 @@ def merge_candidates(store: DataFrame, messages: DataFrame) -> tuple[DataFrame,
     """(existing documents, new documents, rejected records) of a merge."""
     classified = classify_records(messages)
     lenient = lenient_from_classified(classified)
-    stored_ids = store_order_ids(store).filter(F.col("order_id").isNotNull()).select("order_id")
+    stored = store_order_ids(store, ("doc_id", "inserted_at", "doc"))
+    stored_ids = stored.filter(F.col("order_id").isNotNull()).select("order_id")
     first = first_per_order(lenient, ["order_id", "broker_ts", "topic_partition", "topic_offset", "payload"])
     fresh = first.join(stored_ids, "order_id", "left_anti")
     new_docs = fresh.select(
@@ -39,7 +40,7 @@ def merge_candidates(store: DataFrame, messages: DataFrame) -> tuple[DataFrame,
         F.col("broker_ts").alias("inserted_at"),
         "payload",
     )
-    existing = store.join(store_order_ids(store), "doc_id", "left").select(
+    existing = stored.select(
         "doc_id", "order_id", F.lit("store").alias("source"), "inserted_at", F.col("doc").alias("payload")
     )
     return existing, new_docs, rejects_from_classified(classified)

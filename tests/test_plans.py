@@ -63,3 +63,12 @@ def test_no_python_evaluation_in_plans(spark, root, name):
     for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
         assert node not in plan, f"{name} runs Python: {node}"
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+@pytest.mark.parametrize("name", ["kpi_hot_cold", "live_store_gaps", "daily_table_size", "archive_documents",
+                                  "archive_file_check", "archive_manifest", "dedup_orders", "payload_field_census",
+                                  "revenue_by_city", "customer_summary"])
+def test_each_document_is_parsed_once_per_scan(spark, root, name):
+    plan = _plan(getattr(q, name)(spark, root))
+    # the reject reason of the lenient reading is a second, lazily evaluated parse
+    assert plan.count("from_json(") <= plan.count("Scan parquet") + 1
