@@ -34,11 +34,12 @@ def records_after_commits(messages: DataFrame, commits: DataFrame, group_id: str
         "topic", "topic_partition",
         F.coalesce("committed_offset", "start_offset").alias("resume_offset"),
     )
-    records = messages.dropDuplicates(["topic", "topic_partition", "topic_offset"])
     # One row per topic partition: adaptive execution broadcasts it at run time.
-    return records.join(starts, ["topic", "topic_partition"], "inner").filter(
+    # Only the unread tail is deduplicated, never the whole topic.
+    tail = messages.join(starts, ["topic", "topic_partition"], "inner").filter(
         F.col("topic_offset") >= F.col("resume_offset")
     ).drop("resume_offset")
+    return tail.dropDuplicates(["topic", "topic_partition", "topic_offset"])
 
 
 def stream_resume(
