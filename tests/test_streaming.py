@@ -119,7 +119,10 @@ def test_revenue_trend_stream_within_bounds(spark, topic_root, chunked, scratch)
     out, ckpt = f"{scratch}/trend", f"{scratch}/ckpt"
     revenue_trend.start_revenue_trend(_stream(spark, chunked), out, ckpt).awaitTermination()
     streamed = {r["window_start"]: r for r in rows_of(revenue_trend.read_trend(spark, out))}
-    messages = tables.order_messages(spark, topic_root)
+    _assert_within_lateness_bounds(spark, tables.order_messages(spark, topic_root), streamed)
+
+
+def _assert_within_lateness_bounds(spark, messages, streamed):
     decoded = parse.clean_orders_with_records(messages)
     all_rows = {r["window_start"]: r for r in rows_of(trends.revenue_trend(decoded))}
     on_time = decoded.filter(
@@ -169,3 +172,43 @@ def test_state_store_dedup_keeps_one_accepted_record_per_order(spark, topic_root
     # a restart reads nothing new
     live_orders.await_all(live_orders.start_live_orders(_stream(spark, chunked), out, ckpt, dedup="state"))
     assert live_orders.read_live(spark, out).count() == live.count()
+
+
+def test_streams_resume_where_they_stopped(spark, topic_root, scratch):
+    """Stop after half the topic, add the rest, restart from the checkpoints: same tables as one run."""
+    messages = tables.order_messages(spark, topic_root)
+    staged = f"{scratch}/staged"
+    whole = f"{scratch}/whole"
+    replay_topic_dump(messages, whole, 4)
+    paths = sorted(os.listdir(whole))
+
+    def stage(names):
+        for name in names:
+            spark.read.parquet(f"{whole}/{name}").coalesce(1).write.parquet(f"{staged}/{name}")
+
+    def run_all():
+        star_schema.start_star_schema(_stream(spark, staged), f"{scratch}/star", f"{scratch}/ck-star").awaitTermination()
+        live_orders.await_all(live_orders.start_live_orders(_stream(spark, staged), f"{scratch}/live", f"{scratch}/ck-live"))
+        revenue_trend.start_revenue_trend(_stream(spark, staged), f"{scratch}/trend", f"{scratch}/ck-trend").awaitTermination()
+
+    stage(paths[:2])
+    run_all()
+    stage(paths[2:])
+    run_all()
+
+    assert _batch_ids(spark, f"{scratch}/star/fact_orders") == [0, 1, 2, 3]
+    fact = star_schema.read_fact(spark, f"{scratch}/star")
+    assert_same_rows(rows_of(fact), rows_of(parse.fact_orders(messages)), fact.columns)
+    live = live_orders.read_live(spark, f"{scratch}/live")
+    assert_same_rows(rows_of(live), rows_of(parse.dedup_orders(messages).drop("topic_partition", "topic_offset")),
+                     ["order_id"])
+
+    # the trend across the restart emits the same buckets as one uninterrupted run, each once, and
+    # stays within the lateness bounds (which late rows are dropped depends on watermark timing)
+    revenue_trend.start_revenue_trend(_stream(spark, whole), f"{scratch}/trend1",
+                                      f"{scratch}/ck-trend1").awaitTermination()
+    once = {r["window_start"] for r in rows_of(revenue_trend.read_trend(spark, f"{scratch}/trend1"))}
+    resumed = rows_of(revenue_trend.read_trend(spark, f"{scratch}/trend"))
+    assert len(resumed) == len({r["window_start"] for r in resumed})
+    assert once == {r["window_start"] for r in resumed}
+    _assert_within_lateness_bounds(spark, messages, {r["window_start"]: r for r in resumed})
