@@ -13,7 +13,6 @@ import pyarrow.parquet as pq
 import pytest
 
 from shopstream import queries as q
-from shopstream.operators import archive as archive_ops
 from shopstream.plans import archive as archive_jobs
 from shopstream.plans import resume as resume_job
 from shopstream.plans import store as store_job
