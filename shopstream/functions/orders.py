@@ -68,14 +68,63 @@ def order_struct(text: Column) -> Column:
     return F.from_json(text, ORDER_SCHEMA, JSON_OPTIONS)
 
 
+# The exact reading: text and money fields as VARIANT, so the JSON type of each
+# value is known. Spark's typed reading turns any scalar into text for a
+# string field and a "NaN" string into NaN for a double; this one does not.
+EXACT_SCHEMA = T.StructType([
+    T.StructField(f, T.VariantType() if f in TEXT_FIELDS or f in MONEY_FIELDS else _field_type(f), True)
+    for f in ORDER_FIELDS
+])
+NUMERIC_VARIANTS = ["DOUBLE", "FLOAT", "BIGINT", "INT", "SMALLINT", "TINYINT"]
+# Text that a non-string JSON token would turn into: a number, true, false, or an object or array.
+NON_STRING_TEXT = r"^(-?\d+(\.\d+)?([eE][+-]?\d+)?|true|false)$|^[\[{]"
+
+
+def _exact_fields(parsed: Column) -> list[Column]:
+    """The 17 fields typed from the exact (VARIANT) reading ``parsed``."""
+    fields = []
+    for f in ORDER_FIELDS:
+        v = parsed.getField(f)
+        kind = F.schema_of_variant(v)
+        if f in TEXT_FIELDS:
+            fields.append(F.when(kind == "STRING", v.cast("string")))
+        elif f in MONEY_FIELDS:
+            numeric = kind.isin(NUMERIC_VARIANTS) | kind.startswith("DECIMAL")
+            fields.append(F.when(numeric, v.cast("double")))
+        else:
+            fields.append(v)
+    return fields
+
+
+def _needs_exact_reading() -> Column:
+    """True for the rare rows whose typed values may hide a type misfit."""
+    cond = F.lit(False)
+    for f in TEXT_FIELDS:
+        cond = cond | F.coalesce(F.col(f).rlike(NON_STRING_TEXT), F.lit(False))
+    for f in MONEY_FIELDS:
+        cond = cond | F.coalesce(F.isnan(F.col(f)) | (F.abs(F.col(f)) == float("inf")), F.lit(False))
+    return cond
+
+
 def parse_order_columns(df: DataFrame, text_col: str, keep: list[str]) -> DataFrame:
     """Select ``keep`` plus the 17 typed order fields parsed from ``text_col``.
 
     The struct is flattened through ``inline(array(...))`` so the optimizer
-    keeps a single JSON parse per row; selecting ``struct.*`` lets later null
-    filters be pushed into one ``from_json`` per field.
+    keeps a single JSON parse per row; selecting ``struct.*`` would let later
+    filters and field reads clone the parse once per field. Rows whose typed
+    values could hide a misfit (a number in a text field, a "NaN" string in an
+    amount) are read again exactly; every other row is parsed once.
     """
-    return df.select(*keep, F.inline(F.array(order_struct(F.col(text_col)))))
+    fast = df.select(*keep, F.col(text_col).alias("_text"), F.inline(F.array(order_struct(F.col(text_col)))))
+    needs = _needs_exact_reading()
+    exact = F.when(needs, F.from_json(F.col("_text"), EXACT_SCHEMA, JSON_OPTIONS))
+    # the exact parse sits in its own generator, so it runs once for a flagged row and never otherwise
+    both = fast.select("*", F.inline(F.array(F.struct(needs.alias("_needs"), exact.alias("_exact")))))
+    out = [c if c != text_col else F.col("_text").alias(text_col) for c in keep]
+    exact_fields = _exact_fields(F.col("_exact"))
+    return both.select(*out, *[
+        F.when(F.col("_needs"), e).otherwise(F.col(f)).alias(f) for f, e in zip(ORDER_FIELDS, exact_fields)
+    ])
 
 
 def null_nan_money(df: DataFrame) -> DataFrame:

@@ -32,9 +32,21 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _unconditional_parses(plan: str) -> int:
+    """from_json calls that run for every row (not behind a CASE WHEN)."""
+    count = 0
+    for line in plan.split("\n"):
+        for piece in line.split("from_json(")[:-1]:
+            if "CASE WHEN" not in piece.split("inline(array(")[-1]:
+                count += 1
+    return count
+
+
 def test_clean_orders_parses_each_payload_once(spark, root):
     plan = _plan(parse.clean_orders(tables.order_messages(spark, root)))
-    assert plan.count("from_json(") == 1
+    # one parse for every record, plus the exact re-reading of rows that may hide a misfit
+    assert _unconditional_parses(plan) == 1
+    assert plan.count("from_json(") == 2
 
 
 def test_kpi_scan_reads_only_the_payload(spark, root):
@@ -70,5 +82,4 @@ def test_no_python_evaluation_in_plans(spark, root, name):
                                   "revenue_by_city", "customer_summary"])
 def test_each_document_is_parsed_once_per_scan(spark, root, name):
     plan = _plan(getattr(q, name)(spark, root))
-    # the reject reason of the lenient reading is a second, lazily evaluated parse
-    assert plan.count("from_json(") <= plan.count("Scan parquet") + 1
+    assert _unconditional_parses(plan) <= plan.count("Scan parquet")
