@@ -96,11 +96,20 @@ def _exact_fields(parsed: Column) -> list[Column]:
     return fields
 
 
+# First characters of the text a non-string JSON token turns into.
+NON_STRING_FIRST = list("-0123456789tf{[")
+
+
 def _needs_exact_reading() -> Column:
-    """True for the rare rows whose typed values may hide a type misfit."""
+    """True for the rare rows whose typed values may hide a type misfit.
+
+    The first-character test is cheap and rules out almost every value; the
+    pattern runs only on the rest.
+    """
     cond = F.lit(False)
     for f in TEXT_FIELDS:
-        cond = cond | F.coalesce(F.col(f).rlike(NON_STRING_TEXT), F.lit(False))
+        maybe = F.substring(F.col(f), 1, 1).isin(NON_STRING_FIRST)
+        cond = cond | F.coalesce(maybe & F.col(f).rlike(NON_STRING_TEXT), F.lit(False))
     for f in MONEY_FIELDS:
         cond = cond | F.coalesce(F.isnan(F.col(f)) | (F.abs(F.col(f)) == float("inf")), F.lit(False))
     return cond
@@ -116,10 +125,11 @@ def parse_order_columns(df: DataFrame, text_col: str, keep: list[str]) -> DataFr
     amount) are read again exactly; every other row is parsed once.
     """
     fast = df.select(*keep, F.col(text_col).alias("_text"), F.inline(F.array(order_struct(F.col(text_col)))))
-    needs = _needs_exact_reading()
-    exact = F.when(needs, F.from_json(F.col("_text"), EXACT_SCHEMA, JSON_OPTIONS))
-    # the exact parse sits in its own generator, so it runs once for a flagged row and never otherwise
-    both = fast.select("*", F.inline(F.array(F.struct(needs.alias("_needs"), exact.alias("_exact")))))
+    # the flag is computed in a projection (compiled with the first parse); the exact
+    # parse sits in its own generator, so it runs once for a flagged row and never otherwise
+    flagged = fast.withColumn("_needs", _needs_exact_reading())
+    exact = F.when(F.col("_needs"), F.from_json(F.col("_text"), EXACT_SCHEMA, JSON_OPTIONS))
+    both = flagged.select("*", F.inline(F.array(F.struct(exact.alias("_exact")))))
     out = [c if c != text_col else F.col("_text").alias(text_col) for c in keep]
     exact_fields = _exact_fields(F.col("_exact"))
     return both.select(*out, *[
