@@ -115,15 +115,20 @@ def _needs_exact_reading() -> Column:
     return cond
 
 
-def parse_order_columns(df: DataFrame, text_col: str, keep: list[str]) -> DataFrame:
+def parse_order_columns(df: DataFrame, text_col: str, keep: list[str], exact_types: bool = False) -> DataFrame:
     """Select ``keep`` plus the 17 typed order fields parsed from ``text_col``.
 
     The struct is flattened through ``inline(array(...))`` so the optimizer
     keeps a single JSON parse per row; selecting ``struct.*`` would let later
-    filters and field reads clone the parse once per field. Rows whose typed
-    values could hide a misfit (a number in a text field, a "NaN" string in an
-    amount) are read again exactly; every other row is parsed once.
+    filters and field reads clone the parse once per field.
+
+    Spark's typed reading turns a non-string JSON scalar in a text field into
+    its text, and a "NaN" string in an amount into NaN. With ``exact_types``
+    such values read as null: rows whose values could hide a misfit are read
+    again as VARIANT (about 1.7x the end-to-end cost of a KPI job, measured).
     """
+    if not exact_types:
+        return df.select(*keep, F.inline(F.array(order_struct(F.col(text_col)))))
     fast = df.select(*keep, F.col(text_col).alias("_text"), F.inline(F.array(order_struct(F.col(text_col)))))
     # the flag is computed in a projection (compiled with the first parse); the exact
     # parse sits in its own generator, so it runs once for a flagged row and never otherwise

@@ -45,18 +45,19 @@ def decoded_records(messages: DataFrame) -> DataFrame:
     )
 
 
-def parse_orders(messages: DataFrame) -> DataFrame:
+def parse_orders(messages: DataFrame, exact_types: bool = False) -> DataFrame:
     """Every topic record parsed with the fixed 17-field schema.
 
     One row per record, repeats included; text is kept exactly as sent.
+    ``exact_types`` reads type misfits as null (see ``parse_order_columns``).
     """
     decoded = messages.select(decode_payload(F.col("value")).alias("payload"))
-    return parse_order_columns(decoded, "payload", [])
+    return parse_order_columns(decoded, "payload", [], exact_types)
 
 
-def clean_orders(messages: DataFrame) -> DataFrame:
+def clean_orders(messages: DataFrame, exact_types: bool = False) -> DataFrame:
     """Parsed orders with all 17 fields present and no NaN amount."""
-    parsed = parse_orders(messages)
+    parsed = parse_orders(messages, exact_types)
     return parsed.filter(complete_order(parsed))
 
 
@@ -72,7 +73,7 @@ def fact_orders(messages: DataFrame) -> DataFrame:
     return clean_orders(messages).select(*FACT_FIELDS)
 
 
-def classify_records(messages: DataFrame) -> DataFrame:
+def classify_records(messages: DataFrame, exact_types: bool = False) -> DataFrame:
     """Every record with its lenient fields, ``accepted`` flag and reject reason.
 
     A record is accepted when its payload is non-null, valid UTF-8, one JSON
@@ -82,7 +83,7 @@ def classify_records(messages: DataFrame) -> DataFrame:
     """
     decoded = decoded_records(messages)
     parsed = parse_order_columns(
-        decoded, "payload", RECORD_COLUMNS + ["payload", "utf8_ok", "null_payload"]
+        decoded, "payload", RECORD_COLUMNS + ["payload", "utf8_ok", "null_payload"], exact_types
     )
     parsed = null_nan_money(parsed)
     accepted = F.col("utf8_ok") & F.col("order_id").isNotNull()
@@ -116,14 +117,14 @@ def rejects_from_classified(classified: DataFrame) -> DataFrame:
     return classified.filter(~F.col("accepted")).select(*REJECT_COLUMNS)
 
 
-def parse_lenient(messages: DataFrame) -> DataFrame:
+def parse_lenient(messages: DataFrame, exact_types: bool = False) -> DataFrame:
     """Accepted topic records, leniently typed, with record metadata and payload."""
-    return lenient_from_classified(classify_records(messages))
+    return lenient_from_classified(classify_records(messages, exact_types))
 
 
-def parse_rejects(messages: DataFrame) -> DataFrame:
+def parse_rejects(messages: DataFrame, exact_types: bool = False) -> DataFrame:
     """Refused topic records, each with one reason; repeats repeat."""
-    return rejects_from_classified(classify_records(messages))
+    return rejects_from_classified(classify_records(messages, exact_types))
 
 
 def first_per_order(records: DataFrame, columns: list[str]) -> DataFrame:
@@ -159,9 +160,9 @@ def fact_orders_deduplicated(messages: DataFrame) -> DataFrame:
 STORE_COLUMNS = ["doc_id", "inserted_at"] + ORDER_FIELDS + ["event_time"]
 
 
-def parse_store(store: DataFrame) -> DataFrame:
+def parse_store(store: DataFrame, exact_types: bool = False) -> DataFrame:
     """Live store documents typed into order columns, store metadata kept."""
-    parsed = null_nan_money(parse_order_columns(store, "doc", ["doc_id", "inserted_at"]))
+    parsed = null_nan_money(parse_order_columns(store, "doc", ["doc_id", "inserted_at"], exact_types))
     return parsed.select(
         "doc_id", "inserted_at", *ORDER_FIELDS,
         event_time(F.col("order_timestamp")).alias("event_time"),

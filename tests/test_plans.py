@@ -44,9 +44,11 @@ def _unconditional_parses(plan: str) -> int:
 
 def test_clean_orders_parses_each_payload_once(spark, root):
     plan = _plan(parse.clean_orders(tables.order_messages(spark, root)))
-    # one parse for every record, plus the exact re-reading of rows that may hide a misfit
-    assert _unconditional_parses(plan) == 1
-    assert plan.count("from_json(") == 2
+    assert plan.count("from_json(") == 1
+    # the exact reading adds a second parse, run only for rows flagged as possible misfits
+    exact = _plan(parse.clean_orders(tables.order_messages(spark, root), exact_types=True))
+    assert _unconditional_parses(exact) == 1
+    assert exact.count("from_json(") == 2
 
 
 def test_kpi_scan_reads_only_the_payload(spark, root):
