@@ -15,14 +15,13 @@ from pyspark.sql import functions as F
 EXACT = "decimal(38,10)"
 
 
-
 def exact_sum_decimal(x: Column) -> Column:
     """Exact decimal sum of the non-null amounts (null when there are none)."""
     return F.sum(x.try_cast(EXACT))
 
 
 def exact_sum(x: Column) -> Column:
-    """Sum of the non-null amounts as a double, exact to the last bit."""
+    """Sum of the non-null amounts: added exactly as decimals, rounded once to a double."""
     non_finite = F.count_if(x.isNotNull() & (F.isnan(x) | (F.abs(x) == float("inf"))))
     return F.when(non_finite > 0, F.sum(x)).otherwise(exact_sum_decimal(x).cast("double"))
 
