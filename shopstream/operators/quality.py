@@ -58,15 +58,17 @@ def payload_field_census(lenient: DataFrame) -> DataFrame:
     field name), so a single aggregation yields both the per-field counts and
     the number of records; the share is taken over the small per-field result.
     """
-    records = lenient.dropDuplicates(FETCH_KEY).select(
-        F.from_json("payload", "map<string,string>", JSON_OPTIONS).alias("m")
-    )
+    fields = F.from_json("payload", "map<string,string>", JSON_OPTIONS)
     entries = F.concat(
-        F.transform(F.map_entries("m"), lambda e: F.struct(e["key"].alias("field"), e["value"].isNull().alias("is_null"))),
+        F.transform(F.map_entries(fields),
+                    lambda e: F.struct(e["key"].alias("field"), e["value"].isNull().alias("is_null"))),
         F.array(F.struct(F.lit(None).cast("string").alias("field"), F.lit(False).alias("is_null"))),
     )
+    # parse before deduplicating fetch copies, so the shuffle carries the short
+    # field list instead of the payload text
+    records = lenient.select(*FETCH_KEY, entries.alias("entries")).dropDuplicates(FETCH_KEY)
     per_field = (
-        records.select(F.explode(entries).alias("e"))
+        records.select(F.explode("entries").alias("e"))
         .groupBy(F.col("e.field").alias("field"))
         .agg(F.count(F.lit(1)).alias("records"), F.count_if("e.is_null").alias("null_values"))
     )
