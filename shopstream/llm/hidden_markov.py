@@ -29,8 +29,9 @@ STATES = 6
 #: Passes over the whole training set, after a start found on a few texts.
 PASSES = 2
 START_TEXTS, START_PASSES = 400, 15
-#: Words whose counts every task holds (16 bytes each).
-FREQUENT = 1 << 17
+#: Words that have at least this share of all tokens are held by every task; so at
+#: most ``1 / SHARE`` words, of 16 bytes each.
+SHARE = 2.0**-20
 #: Texts advanced together; their state probabilities take 24 bytes a token.
 STRETCH_TOKENS = 4_000_000
 
@@ -222,9 +223,9 @@ def score(documents: DataFrame, counts: DataFrame, model: Model, doc_id: str = "
     sizes = np.ones(CLASSES)
     sizes[kinds["kind"]] += kinds["n"] + kinds["words"]
     total, words = int(kinds["n"].sum()), len(kinds) and int(kinds["words"].sum())
-    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow()
+    top = counts.where(F.col("n") >= total * SHARE).toArrow()
     order = np.argsort(known := top["word"].to_numpy())
-    shared = spark.sparkContext.broadcast((model, np.log10(sizes), known[order], np.log10(top["n"].to_numpy()[order] + 1.0)))  # 3 MB
+    shared = spark.sparkContext.broadcast((model, np.log10(sizes), known[order], np.log10(top["n"].to_numpy()[order] + 1.0)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, log_sizes, frequent, log_counts = shared.value
