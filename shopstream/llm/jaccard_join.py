@@ -42,7 +42,7 @@ SKETCH = 64
 #: A shingle in the sketches of more texts than this is a common passage.
 COMMON = 64
 #: Texts of a region that one task compares with as many others.
-BLOCK = 512
+BLOCK = 256
 #: Texts compared with a single matrix product; larger cells get pivots of their own.
 CELL = 128
 PIVOTS = 8
