@@ -178,7 +178,8 @@ def train(texts: DataFrame, states: int = STATES, passes: int = PASSES) -> Model
 
     Without any text, all events are equally likely.
     """
-    first = texts.select("text").orderBy(F.xxhash64("text")).limit(START_TEXTS).toArrow().to_batches()
+    share = min(1.0, 2 * START_TEXTS / max(texts.count(), 1))
+    first = texts.select("text").sample(share, 11).limit(START_TEXTS).toArrow().to_batches()
     random = np.random.default_rng(11)
     model = Model(np.full(states, 1 / states), np.full((states, states), 0.1 / states) + 0.9 * np.eye(states), random.uniform(0.5, 1.5, (CLASSES, states)) / CLASSES)
     if not sum(b.num_rows for b in first):

@@ -37,8 +37,10 @@ _LETTERS = np.array([b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 12
 
 def codewords(languages: int) -> np.ndarray:
     """A row of -1 and 1 per language; any two rows differ in about half the places."""
+    if not languages:
+        return np.zeros((0, 0), np.float32)
     if languages <= 5:  # every way to part them in two, each once
-        ways = [w for w in product([1, -1], repeat=languages) if w[:1] == (1,) and -1 in w]
+        ways = [w for w in product([1, -1], repeat=languages) if w[0] == 1 and -1 in w]
         return np.array(ways, dtype=np.float32).reshape(-1, languages).T
     random = np.random.default_rng(languages)
     tries = [random.choice(np.array([-1, 1], np.float32), (languages, BITS)) for _ in range(200 if languages < 500 else 5)]
