@@ -23,7 +23,13 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """``docs`` but for the ids in ``rejected``.
+
+    These are written first: Spark then knows their size before it plans the join,
+    and broadcasts a short list instead of shuffling every text.
+    """
+    rejected = stored(rejected.select("doc_id").distinct(), "corpus-rejected")
+    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
 
 
 def in_a_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,7 +42,7 @@ def one_of_equal_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     """Of documents with the same text, the one with the largest id."""
     index = exact_dedup.open_index(spark, work_dir(spark, "digest-index"))
     found = stored(exact_dedup.deduplicate(docs, index, "corpus").groupBy("doc_id").agg(F.count("*").alias("n"), F.max("kept").alias("kept")), "corpus-equal-texts")
-    repeated = found.where("kept and n > 1").select("doc_id")
+    repeated = stored(found.where("kept and n > 1").select("doc_id"), "corpus-repeated")
     once = _without(docs, found.where("not kept or n > 1"))
     return once.unionByName(docs.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id", "text"]))
 
