@@ -30,7 +30,7 @@ END_ID = 2
 RANGE_TOKENS = 2_000_000
 DIMENSIONS, BITS = 3, 10
 #: Words whose ids an encoder remembers before it starts afresh.
-REMEMBERED = 1_200_000
+REMEMBERED = 800_000
 
 
 class _Numbered(dict):
