@@ -3,8 +3,9 @@
 Amounts are doubles holding cents. Summing doubles gives answers that change
 with partitioning; casting each amount to a wide decimal first makes the sum
 exact and associative, so any split of the input adds up to the same total.
-A group holding a non-finite amount (which no decimal can hold) falls back to
-the plain double sum.
+A group holding an amount that the decimal can't hold (not finite, or 1e28 and
+up), or whose sum it can't hold, falls back to the plain double sum, so no amount
+ever leaves a sum.
 """
 
 from __future__ import annotations
@@ -16,14 +17,13 @@ EXACT = "decimal(38,10)"
 
 
 def exact_sum_decimal(x: Column) -> Column:
-    """Exact decimal sum of the non-null amounts (null when there are none)."""
-    return F.sum(x.try_cast(EXACT))
+    """Exact decimal sum of the non-null amounts; null when there are none or the decimal can't hold them."""
+    return F.when(F.count_if(x.isNotNull() & x.try_cast(EXACT).isNull()) == 0, F.try_sum(x.try_cast(EXACT)))
 
 
 def exact_sum(x: Column) -> Column:
     """Sum of the non-null amounts: added exactly as decimals, rounded once to a double."""
-    non_finite = F.count_if(x.isNotNull() & (F.isnan(x) | (F.abs(x) == float("inf"))))
-    return F.when(non_finite > 0, F.sum(x)).otherwise(exact_sum_decimal(x).cast("double"))
+    return F.coalesce(exact_sum_decimal(x).cast("double"), F.sum(x))
 
 
 def exact_avg(x: Column) -> Column:

@@ -69,21 +69,23 @@ def headline_kpis(store_orders: DataFrame) -> DataFrame:
     One global aggregate; on an empty store all three texts read 'N/A'.
     """
     agg = store_orders.agg(
-        exact_sum_decimal(F.col("total_amount")).alias("_rev"),
+        exact_sum_decimal(F.col("total_amount")).alias("_exact"),
+        exact_sum(F.col("total_amount")).alias("_rev"),
         F.count(F.lit(1)).alias("total_orders"),
         F.count("total_amount").alias("_n"),
     )
-    rev = F.coalesce(F.col("_rev"), F.lit(0).cast("decimal(38,10)"))
-    aov = F.col("_rev") / F.col("_n")
-    aov_raw = F.col("_rev").cast("double") / F.col("_n")
+    rev = F.coalesce("_rev", F.lit(0.0))
+    # amounts beyond the decimal are formatted from the double
+    rev_text = F.coalesce(dollars(F.col("_exact")), dollars(rev))
+    aov_text = F.coalesce(dollars(F.col("_exact") / F.col("_n")), dollars(F.col("_rev") / F.col("_n")))
     empty = F.col("total_orders") == 0
     return agg.select(
-        rev.cast("double").alias("total_revenue"),
+        rev.alias("total_revenue"),
         "total_orders",
-        aov_raw.alias("avg_order_value"),
-        F.when(empty, F.lit("N/A")).otherwise(dollars(rev)).alias("revenue_text"),
+        (F.col("_rev") / F.col("_n")).alias("avg_order_value"),
+        F.when(empty, F.lit("N/A")).otherwise(rev_text).alias("revenue_text"),
         F.when(empty, F.lit("N/A")).otherwise(F.col("total_orders").cast("string")).alias("orders_text"),
-        F.when(empty, F.lit("N/A")).otherwise(F.coalesce(dollars(aov), F.lit("N/A"))).alias("aov_text"),
+        F.when(empty, F.lit("N/A")).otherwise(F.coalesce(aov_text, F.lit("N/A"))).alias("aov_text"),
     )
 
 

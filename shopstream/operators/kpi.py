@@ -87,12 +87,22 @@ def tier_performance(clean: DataFrame) -> DataFrame:
 KPI_CITY_SQL = """
 SELECT
   city,
-  CAST(SUM(TRY_CAST(total_amount AS DECIMAL(38,10))) AS DOUBLE) AS revenue,
-  CAST(SUM(TRY_CAST(total_amount AS DECIMAL(38,10))) AS DOUBLE) / COUNT(total_amount) AS avg_order_value,
-  COUNT_IF(payment_status = 'failed') AS failed_payments,
-  COUNT_IF(order_status = 'cancelled') AS cancelled_orders
-FROM orders
-GROUP BY city
+  COALESCE(CAST(exact AS DOUBLE), plain) AS revenue,
+  COALESCE(CAST(exact AS DOUBLE), plain) / amounts AS avg_order_value,
+  failed_payments,
+  cancelled_orders
+FROM (
+  SELECT
+    city,
+    CASE WHEN COUNT_IF(total_amount IS NOT NULL AND TRY_CAST(total_amount AS DECIMAL(38,10)) IS NULL) = 0
+      THEN TRY_SUM(TRY_CAST(total_amount AS DECIMAL(38,10))) END AS exact,
+    SUM(total_amount) AS plain,
+    COUNT(total_amount) AS amounts,
+    COUNT_IF(payment_status = 'failed') AS failed_payments,
+    COUNT_IF(order_status = 'cancelled') AS cancelled_orders
+  FROM orders
+  GROUP BY city
+)
 """
 
 

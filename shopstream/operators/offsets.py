@@ -33,13 +33,14 @@ def partition_extents(messages: DataFrame) -> DataFrame:
 def consumer_lag(commits: DataFrame, messages: DataFrame) -> DataFrame:
     """How far each group is behind the end of each partition of its topic.
 
-    Groups are matched to the partitions of the topics they commit on; a
-    partition the group never committed counts from its smallest offset.
+    Every group is paired with every partition, also of topics it never
+    committed on; such a partition counts from its smallest offset.
     """
     positions = resume_positions(commits)
-    groups = commits.select("group_id", "topic").distinct()
-    extents = partition_extents(messages)
-    pairs = extents.join(groups, "topic", "inner")
+    # one row with the few group names, so each partition is matched with it once
+    groups = commits.agg(F.lit(1).alias("_one"), F.collect_set("group_id").alias("_groups"))
+    extents = partition_extents(messages).withColumn("_one", F.lit(1))
+    pairs = extents.join(groups, "_one").withColumn("group_id", F.explode("_groups"))
     joined = pairs.join(
         positions.select(*GROUP_PARTITION, "committed_offset"), GROUP_PARTITION, "left"
     )
@@ -64,8 +65,8 @@ RESUME_POSITIONS_SQL = f"WITH {_POSITIONS} SELECT * FROM positions"
 CONSUMER_LAG_SQL = f"""WITH {_POSITIONS},
 ext AS (SELECT topic, topic_partition, min(topic_offset) AS start_offset, max(topic_offset) + 1 AS end_offset
         FROM order_messages GROUP BY topic, topic_partition),
-groups AS (SELECT DISTINCT group_id, topic FROM offset_commits)
+groups AS (SELECT DISTINCT group_id FROM offset_commits)
 SELECT g.group_id, e.topic, e.topic_partition, e.end_offset, p.committed_offset,
   e.end_offset - coalesce(p.committed_offset, e.start_offset) AS lag
-FROM ext e JOIN groups g ON e.topic = g.topic
+FROM ext e CROSS JOIN groups g
 LEFT JOIN positions p ON p.group_id = g.group_id AND p.topic = e.topic AND p.topic_partition = e.topic_partition"""

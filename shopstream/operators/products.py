@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shopstream.functions import oracle
 from shopstream.functions.joins import broadcast_if_small
-from shopstream.functions.money import EXACT
+from shopstream.functions.money import exact_sum
 from shopstream.operators.kpi import with_order_date
 
 
@@ -31,9 +31,9 @@ def category_performance(clean: DataFrame, catalog: DataFrame, min_revenue: floa
     per_product = clean.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("orders"),
         F.sum(F.col("quantity").cast("long")).alias("units"),
-        F.sum(F.col("total_amount").try_cast(EXACT)).alias("revenue"),
-        F.sum(F.col("discount").try_cast(EXACT)).alias("discount"),
-        F.sum(F.col("tax").try_cast(EXACT)).alias("tax"),
+        exact_sum(F.col("total_amount")).alias("revenue"),
+        exact_sum(F.col("discount")).alias("discount"),
+        exact_sum(F.col("tax")).alias("tax"),
     )
     return (
         per_product.join(_catalog_categories(catalog), "product_id", "left")
@@ -41,9 +41,9 @@ def category_performance(clean: DataFrame, catalog: DataFrame, min_revenue: floa
         .agg(
             F.sum("orders").alias("orders"),
             F.sum("units").alias("units"),
-            F.sum("revenue").cast("double").alias("revenue"),
-            F.sum("discount").cast("double").alias("discount"),
-            F.sum("tax").cast("double").alias("tax"),
+            exact_sum(F.col("revenue")).alias("revenue"),
+            exact_sum(F.col("discount")).alias("discount"),
+            exact_sum(F.col("tax")).alias("tax"),
         )
         .filter(F.col("revenue") >= F.lit(float(min_revenue)))
     )
@@ -54,8 +54,8 @@ def product_performance(clean: DataFrame, catalog: DataFrame) -> DataFrame:
     per_product = clean.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("orders"),
         F.sum(F.col("quantity").cast("long")).alias("units"),
-        F.sum(F.col("total_amount").try_cast(EXACT)).cast("double").alias("revenue"),
-        (F.sum(F.col("unit_price").try_cast(EXACT)).cast("double") / F.count("unit_price")).alias("avg_unit_price"),
+        exact_sum(F.col("total_amount")).alias("revenue"),
+        (exact_sum(F.col("unit_price")) / F.count("unit_price")).alias("avg_unit_price"),
     )
     prices = broadcast_if_small(catalog.select("product_id", "list_price"))
     return (
@@ -70,7 +70,7 @@ def category_daily_trend(clean: DataFrame, catalog: DataFrame) -> DataFrame:
     per_product_day = with_order_date(clean).groupBy("product_id", "date").agg(
         F.count(F.lit(1)).alias("orders"),
         F.sum(F.col("quantity").cast("long")).alias("units"),
-        F.sum(F.col("total_amount").try_cast(EXACT)).alias("revenue"),
+        exact_sum(F.col("total_amount")).alias("revenue"),
     )
     return (
         per_product_day.join(_catalog_categories(catalog), "product_id", "left")
@@ -78,7 +78,7 @@ def category_daily_trend(clean: DataFrame, catalog: DataFrame) -> DataFrame:
         .agg(
             F.sum("orders").alias("orders"),
             F.sum("units").alias("units"),
-            F.sum("revenue").cast("double").alias("revenue"),
+            exact_sum(F.col("revenue")).alias("revenue"),
         )
     )
 

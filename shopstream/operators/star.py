@@ -72,19 +72,24 @@ def latest_customer_tier(clean: DataFrame) -> DataFrame:
     )
 
 
+#: Tasks over which one customer's orders are dealt in a join.
+SALTS = 16
+
+
 def star_join(clean: DataFrame, catalog: DataFrame) -> DataFrame:
     """Fact rows widened with tier, catalog category and calendar parts.
 
     Every lookup side is unique on its key, so the fact keeps its row count.
-    The catalog is broadcast after a size check; the tier table is joined by
-    a shuffle that adaptive execution may turn into a broadcast, and whose
-    skewed customers it may split.
+    The catalog is broadcast after a size check. The tier table is joined on
+    the customer and a salt, so a customer with a large share of all orders is
+    dealt over ``SALTS`` tasks; each tier row is repeated once per salt.
     """
-    tiers = latest_customer_tier(clean).select("customer_id", "loyalty_tier")
+    tiers = latest_customer_tier(clean).select(
+        "customer_id", "loyalty_tier", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("_salt"))
     categories = broadcast_if_small(catalog.select("product_id", "category"))
-    fact = clean.select(*FACT_FIELDS)
+    fact = clean.select(*FACT_FIELDS).withColumn("_salt", F.pmod(F.xxhash64("order_id"), F.lit(SALTS)).cast("int"))
     return (
-        fact.join(tiers, "customer_id", "left")
+        fact.join(tiers, ["customer_id", "_salt"], "left")
         .join(categories, "product_id", "left")
         .withColumns(calendar_parts(F.col("order_timestamp")))
         .select(*FACT_FIELDS, "loyalty_tier", "category", "date", "hour", "minute")
@@ -125,7 +130,7 @@ def price_orders(clean: DataFrame) -> DataFrame:
         shipping.alias("shipping_used"),
         expected.cast("double").alias("expected_total"),
         gap.cast("double").alias("total_gap"),
-        (F.abs(gap.cast("double")) <= F.lit(0.005) * (q + 1) + F.lit(1e-9)).alias("within_rounding"),
+        (F.abs(gap.cast("double")) <= F.lit(0.005) * (q.cast("long") + 1) + F.lit(1e-9)).alias("within_rounding"),
     )
 
 

@@ -96,9 +96,12 @@ def top_customers_by_revenue(clean: DataFrame, n: int = 100) -> DataFrame:
 
 
 def approx_distinct_customers_by_city(clean: DataFrame) -> DataFrame:
-    """Estimated distinct customers per city from a mergeable HLL sketch."""
+    """Estimated distinct customers per city from a mergeable HLL sketch.
+
+    The sketch ignores empty text, so every id is counted with a leading character.
+    """
     return clean.groupBy("city").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", HLL_LG_K)).alias("customers_estimate"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("#"), "customer_id"), HLL_LG_K)).alias("customers_estimate"),
         F.count(F.lit(1)).alias("exact_orders"),
     )
 

@@ -32,7 +32,8 @@ def archive_name(archive_time: datetime | None = None) -> str:
 def _write_snapshot(store: DataFrame, path: str) -> int:
     """Write every document (without doc_id) as one JSON object per line."""
     obs = Observation("archive_snapshot")
-    docs = store.select("doc").observe(obs, F.count(F.lit(1)).alias("n"))
+    # raw line breaks in JSON are white space between its parts
+    docs = store.select(F.translate("doc", "\r\n", "  ").alias("doc")).observe(obs, F.count(F.lit(1)).alias("n"))
     docs.write.mode("errorifexists").text(path)
     return int(obs.get["n"])
 

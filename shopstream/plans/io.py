@@ -24,14 +24,6 @@ def read_parquet_or_none(spark: SparkSession, path: str, schema: T.StructType |
     return reader.parquet(path)
 
 
-def append_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> None:
-    """Append ``df`` to the table at ``path``."""
-    writer = df.write.mode("append").format(fmt)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(path)
-
-
 def overwrite_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Replace the table at ``path`` with ``df``; running it twice leaves one copy."""
     df.write.mode("overwrite").format(fmt).save(path)

@@ -40,7 +40,8 @@ from shopstream.operators.parse import (
     rejects_from_classified,
 )
 from shopstream.plans.io import read_parquet_or_none
-from shopstream.sources.tables import spread_narrow_scan
+from shopstream.sources.tables import ORDER_MESSAGES
+
 
 LIVE_COLUMNS = [c for c in DEDUP_COLUMNS if c not in ("topic_partition", "topic_offset")]
 SNAPSHOT_SUMS = ["revenue_dec", "amounts", "failed_payments", "cancelled_orders"]
@@ -109,7 +110,7 @@ def live_batch_writer(out_root: str):
         )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        classified = classify_records(spread_narrow_scan(batch)).persist()
+        classified = classify_records(batch).persist()
         try:
             classified.count()
             # rejects and the live table only read the cached batch: run them side by side
@@ -201,13 +202,19 @@ def await_all(queries: list[StreamingQuery]) -> None:
         query.awaitTermination()
 
 
+def _read_records(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """Classified records written by the batches; a folder without files is an empty table."""
+    schema = classify_records(spark.createDataFrame([], ORDER_MESSAGES)).select(*columns).schema
+    return spark.read.schema(schema).parquet(path)
+
+
 def read_live(spark: SparkSession, out_root: str) -> DataFrame:
     """The live orders table: one row per order_id across all batches."""
-    return spark.read.parquet(f"{out_root.rstrip('/')}/live").select(*LIVE_COLUMNS)
+    return _read_records(spark, f"{out_root.rstrip('/')}/live", LIVE_COLUMNS)
 
 
 def read_rejects(spark: SparkSession, out_root: str) -> DataFrame:
-    return spark.read.parquet(f"{out_root.rstrip('/')}/rejects").select(*REJECT_COLUMNS)
+    return _read_records(spark, f"{out_root.rstrip('/')}/rejects", REJECT_COLUMNS)
 
 
 def read_running_kpis(spark: SparkSession, out_root: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shopstream.functions.money import EXACT
+from shopstream.functions.money import exact_sum
 from shopstream.functions.time import event_time
 from shopstream.operators.parse import clean_orders
 
@@ -23,8 +23,8 @@ def trend_stream(topic: DataFrame, width: str = "1 hour", lateness: str = "1 hou
         clean.filter(F.col("event_time").isNotNull())
         .withWatermark("event_time", lateness)
         .groupBy(F.window("event_time", width).alias("w"))
-        .agg(F.count(F.lit(1)).alias("orders"), F.sum(F.col("total_amount").try_cast(EXACT)).alias("revenue_dec"))
-        .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "orders", "revenue_dec")
+        .agg(F.count(F.lit(1)).alias("orders"), exact_sum(F.col("total_amount")).alias("revenue"))
+        .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "orders", "revenue")
     )
 
 
@@ -42,8 +42,8 @@ def start_revenue_trend(
 
 def read_trend(spark: SparkSession, out_path: str) -> DataFrame:
     rows = spark.read.parquet(out_path)
-    revenue = F.col("revenue_dec").cast("double")
+    revenue = F.col("revenue")
     return rows.select(
         "window_start", "window_end", "orders",
-        revenue.alias("revenue"), (revenue / F.col("orders")).alias("avg_order_value"),
+        revenue, (revenue / F.col("orders")).alias("avg_order_value"),
     )

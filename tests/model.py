@@ -188,7 +188,7 @@ def decode(value):
         return b.decode("utf-8", "replace"), False
 
 
-ISO = re.compile(r"^(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2}):(\d{2})(\.(\d{1,6}))?(Z|([+-])(\d{2}):?(\d{2}))?$")
+ISO = re.compile(r"^(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2}):(\d{2})(\.(\d{1,6}))?(Z|([+-])(\d{2}):?(\d{2}))?\Z")
 
 
 def read_time(text):

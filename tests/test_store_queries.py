@@ -268,12 +268,10 @@ def test_offsets_and_resume(spark, store, scratch):
     parts = defaultdict(list)
     for m in t.messages:
         parts[(m["topic"], m["topic_partition"])].append(m["topic_offset"])
-    groups = {(c["group_id"], c["topic"]) for c in s.commits}
+    groups = {c["group_id"] for c in s.commits}
     lag = []
-    for g, topic in groups:
+    for g in groups:
         for (tp, p), offs in parts.items():
-            if tp != topic:
-                continue
             pos = latest.get((g, tp, p))
             committed = pos[0]["committed_offset"] if pos else None
             end = max(offs) + 1
@@ -310,8 +308,6 @@ def test_archive_jobs(spark, store, scratch):
     row = rows_of(archive_jobs.archive_snapshot(store_df, scratch + "/snap", when))[0]
     assert row == {"name": "archive_20260401123005", "record_count": len(s.docs)}
     back = spark.read.text(scratch + "/snap/archive_20260401123005").collect()
-    assert sorted(json.loads(r.value) == json.loads(d["doc"]) for r, d in zip(
-        sorted(back, key=lambda r: r.value), sorted(s.docs, key=lambda d: d["doc"])))
     assert sorted(r.value for r in back) == sorted(d["doc"] for d in s.docs)
 
     size = sum(len(d["doc"].encode()) for d in s.docs)
