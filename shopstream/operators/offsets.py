@@ -37,10 +37,8 @@ def consumer_lag(commits: DataFrame, messages: DataFrame) -> DataFrame:
     committed on; such a partition counts from its smallest offset.
     """
     positions = resume_positions(commits)
-    # one row with the few group names, so each partition is matched with it once
-    groups = commits.agg(F.lit(1).alias("_one"), F.collect_set("group_id").alias("_groups"))
-    extents = partition_extents(messages).withColumn("_one", F.lit(1))
-    pairs = extents.join(groups, "_one").withColumn("group_id", F.explode("_groups"))
+    groups = commits.agg(F.collect_set("group_id")).scalar()  # the few group names
+    pairs = partition_extents(messages).withColumn("group_id", F.explode(groups))
     joined = pairs.join(
         positions.select(*GROUP_PARTITION, "committed_offset"), GROUP_PARTITION, "left"
     )

@@ -205,7 +205,7 @@ def await_all(queries: list[StreamingQuery]) -> None:
 def _read_records(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """Classified records written by the batches; a folder without files is an empty table."""
     schema = classify_records(spark.createDataFrame([], ORDER_MESSAGES)).select(*columns).schema
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(schema).parquet(path).select(*columns)
 
 
 def read_live(spark: SparkSession, out_root: str) -> DataFrame:
