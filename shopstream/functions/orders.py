@@ -57,89 +57,84 @@ def is_valid_utf8(value: Column) -> Column:
     return F.is_valid_utf8(value.cast("string"))
 
 
-def order_struct(text: Column) -> Column:
-    """Parse one JSON object into the 17-field struct.
+def json_values(text: Column, element: T.DataType) -> Column:
+    """Parse ``text`` as the only element of an array: ``values``, and ``end`` = 1 behind it.
 
-    A field takes its value when the JSON value fits the field's type: an
-    integer within INT range for ``quantity`` (``2.0`` or ``"2"`` give null),
-    any number for money; missing fields and JSON null give null, extra
-    fields are ignored. Malformed or non-object text gives all fields null.
+    Text behind the JSON value, which Spark's reader ignores at the top level,
+    so makes the array malformed or longer than one.
     """
-    return F.from_json(text, ORDER_SCHEMA, JSON_OPTIONS)
+    whole = T.StructType([T.StructField("values", T.ArrayType(element)), T.StructField("end", T.IntegerType())])
+    return F.from_json(F.concat(F.lit('{"values":['), text, F.lit('],"end":1}')), whole, JSON_OPTIONS)
 
 
-# The exact reading: text and money fields as VARIANT, so the JSON type of each
-# value is known. Spark's typed reading turns any scalar into text for a
-# string field and a "NaN" string into NaN for a double; this one does not.
-EXACT_SCHEMA = T.StructType([
-    T.StructField(f, T.VariantType() if f in TEXT_FIELDS or f in MONEY_FIELDS else _field_type(f), True)
-    for f in ORDER_FIELDS
-])
-NUMERIC_VARIANTS = ["DOUBLE", "FLOAT", "BIGINT", "INT", "SMALLINT", "TINYINT"]
-# Text that a non-string JSON token would turn into: a number, true, false, or an object or array.
-NON_STRING_TEXT = r"^(-?\d+(\.\d+)?([eE][+-]?\d+)?|true|false)$|^[\[{]"
+def is_one_value() -> Column:
+    """True when the columns of :func:`json_values` hold exactly one value of the wanted kind."""
+    return F.coalesce((F.size("values") == 1) & (F.col("end") == 1) & F.get("values", F.lit(0)).isNotNull(), F.lit(False))
 
 
-def _exact_fields(parsed: Column) -> list[Column]:
-    """The 17 fields typed from the exact (VARIANT) reading ``parsed``."""
-    fields = []
-    for f in ORDER_FIELDS:
-        v = parsed.getField(f)
-        kind = F.schema_of_variant(v)
-        if f in TEXT_FIELDS:
-            fields.append(F.when(kind == "STRING", v.cast("string")))
-        elif f in MONEY_FIELDS:
-            numeric = kind.isin(NUMERIC_VARIANTS) | kind.startswith("DECIMAL")
-            fields.append(F.when(numeric, v.cast("double")))
-        else:
-            fields.append(v)
-    return fields
-
-
-# First characters of the text a non-string JSON token turns into.
-NON_STRING_FIRST = list("-0123456789tf{[")
+def _exact_type(name: str) -> T.DataType:
+    return T.VariantType() if name in TEXT_FIELDS else T.StringType()
 
 
-def _needs_exact_reading() -> Column:
-    """True for the rare rows whose typed values may hide a type misfit.
+def _may_be_misfit(fields: list[str]) -> Column:
+    """True when a typed value could come from a JSON value of another type.
 
-    The first-character test is cheap and rules out almost every value; the
-    pattern runs only on the rest.
+    Spark turns a number, boolean, object or array in a text field into its text,
+    a bare NaN there into quoted text, and the string "NaN" in an amount into NaN.
+    Numbers hold no colon and at most one inner dash, which rules out times and UUIDs.
     """
     cond = F.lit(False)
-    for f in TEXT_FIELDS:
-        maybe = F.substring(F.col(f), 1, 1).isin(NON_STRING_FIRST)
-        cond = cond | F.coalesce(maybe & F.col(f).rlike(NON_STRING_TEXT), F.lit(False))
-    for f in MONEY_FIELDS:
-        cond = cond | F.coalesce(F.isnan(F.col(f)) | (F.abs(F.col(f)) == float("inf")), F.lit(False))
+    for f in fields:
+        c = F.col(f)
+        if f in TEXT_FIELDS:
+            first = F.substring(c, 1, 1)
+            number = first.isin(list("-0123456789")) & ~c.contains(":") & ~(
+                (F.substring(c, 9, 1) == "-") & (F.substring(c, 14, 1) == "-"))
+            cond = cond | F.coalesce(number | first.isin(list('{["')) | c.isin("true", "false"), F.lit(False))
+        elif f in MONEY_FIELDS:
+            cond = cond | F.coalesce(F.isnan(c) | (F.abs(c) == float("inf")), F.lit(False))
     return cond
 
 
-def parse_order_columns(df: DataFrame, text_col: str, keep: list[str], exact_types: bool = False) -> DataFrame:
-    """Select ``keep`` plus the 17 typed order fields parsed from ``text_col``.
+def parse_json_fields(df: DataFrame, text_col: str, fields: list[str], keep: list[str], is_object: str | None = None) -> DataFrame:
+    """Select ``keep`` plus the typed order ``fields`` of the JSON object in ``text_col``.
 
-    The struct is flattened through ``inline(array(...))`` so the optimizer
-    keeps a single JSON parse per row; selecting ``struct.*`` would let later
-    filters and field reads clone the parse once per field.
+    A field takes its value when the JSON value fits the field's type: a JSON
+    string for text, an integer within INT range for ``quantity`` (``2.0`` or
+    ``"2"`` give null), any number for money. Missing fields, misfits and JSON
+    null give null; extra fields are ignored. Text that is not one JSON object,
+    with nothing behind it, gives all fields null; ``is_object`` names an
+    optional column that tells.
 
-    Spark's typed reading turns a non-string JSON scalar in a text field into
-    its text, and a "NaN" string in an amount into NaN. With ``exact_types``
-    such values read as null: rows whose values could hide a misfit are read
-    again as VARIANT (about 1.7x the end-to-end cost of a KPI job, measured).
+    Each parse sits in a generator, so filters and repeated references read its
+    output instead of cloning the parse per use. Rows whose typed values could
+    hide a misfit, a few in a thousand, are read a second time.
     """
-    if not exact_types:
-        return df.select(*keep, F.inline(F.array(order_struct(F.col(text_col)))))
-    fast = df.select(*keep, F.col(text_col).alias("_text"), F.inline(F.array(order_struct(F.col(text_col)))))
-    # the flag is computed in a projection (compiled with the first parse); the exact
-    # parse sits in its own generator, so it runs once for a flagged row and never otherwise
-    flagged = fast.withColumn("_needs", _needs_exact_reading())
-    exact = F.when(F.col("_needs"), F.from_json(F.col("_text"), EXACT_SCHEMA, JSON_OPTIONS))
-    both = flagged.select("*", F.inline(F.array(F.struct(exact.alias("_exact")))))
-    out = [c if c != text_col else F.col("_text").alias(text_col) for c in keep]
-    exact_fields = _exact_fields(F.col("_exact"))
-    return both.select(*out, *[
-        F.when(F.col("_needs"), e).otherwise(F.col(f)).alias(f) for f, e in zip(ORDER_FIELDS, exact_fields)
-    ])
+    typed = T.StructType([ORDER_SCHEMA[f] for f in fields])
+    read = df.select(*keep, F.col(text_col).alias("_text"), F.inline(F.array(json_values(F.col(text_col), typed))))
+    flag = [is_one_value().alias(is_object)] if is_object else []
+    fast = read.select(*keep, "_text", *flag, F.inline_outer(F.when(is_one_value(), F.col("values"))))
+    unsure = fast.withColumn("_unsure", _may_be_misfit(fields))
+    kinds = T.StructType([T.StructField(f, _exact_type(f)) for f in fields if f not in INT_FIELDS])
+    again = F.when(F.col("_unsure"), json_values(F.col("_text"), kinds))
+    both = unsure.select("*", F.inline(F.array(F.struct(again.alias("_again")))))
+
+    def exact(f: str) -> Column:
+        value = F.get("_again.values", F.lit(0)).getField(f)
+        if f in INT_FIELDS:
+            return F.col(f)
+        if f in TEXT_FIELDS:
+            fits = (F.schema_of_variant(value) == "STRING") & (value.cast("string") == F.col(f))
+        else:  # a bare NaN or Infinity reads as quoted text, a string as its text
+            fits = ~(F.isnan(f) | (F.abs(F.col(f)) == float("inf"))) | ~value.rlike("^[A-Za-z+-]")
+        return F.when(~F.col("_unsure") | fits, F.col(f)).alias(f)
+
+    return both.select(*keep, *([is_object] if is_object else []), *[exact(f) for f in fields])
+
+
+def parse_order_columns(df: DataFrame, text_col: str, keep: list[str], is_object: str | None = None) -> DataFrame:
+    """Select ``keep`` plus all 17 typed order fields; see :func:`parse_json_fields`."""
+    return parse_json_fields(df, text_col, ORDER_FIELDS, keep, is_object)
 
 
 def null_nan_money(df: DataFrame) -> DataFrame:
@@ -159,24 +154,3 @@ def complete_order(df: DataFrame) -> Column:
     for f in MONEY_FIELDS:
         cond = cond & ~F.isnan(F.col(f))
     return cond
-
-
-def top_level_order_id(text: Column) -> Column:
-    """The top-level ``order_id`` string of a JSON document, else null.
-
-    For a single use in a projection; when the result is filtered on or used
-    twice, go through :func:`parse_json_fields` so the text is parsed once.
-    """
-    return F.from_json(
-        text, T.StructType([T.StructField("order_id", T.StringType())]), JSON_OPTIONS
-    ).getField("order_id")
-
-
-def parse_json_fields(df: DataFrame, text_col: str, fields: list[str], keep: list[str]) -> DataFrame:
-    """Select ``keep`` plus top-level text ``fields`` of the JSON in ``text_col``, parsed once.
-
-    The parse sits in a generator, so filters and repeated references on the
-    fields read its output instead of cloning the parse per use.
-    """
-    schema = T.StructType([T.StructField(f, T.StringType()) for f in fields])
-    return df.select(*keep, F.inline(F.array(F.from_json(F.col(text_col), schema, JSON_OPTIONS))))

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from shopstream.functions import oracle
 from shopstream.functions.orders import (
     FACT_FIELDS,
-    JSON_OPTIONS,
     ORDER_FIELDS,
     complete_order,
     decode_payload,
@@ -45,19 +44,18 @@ def decoded_records(messages: DataFrame) -> DataFrame:
     )
 
 
-def parse_orders(messages: DataFrame, exact_types: bool = False) -> DataFrame:
+def parse_orders(messages: DataFrame) -> DataFrame:
     """Every topic record parsed with the fixed 17-field schema.
 
     One row per record, repeats included; text is kept exactly as sent.
-    ``exact_types`` reads type misfits as null (see ``parse_order_columns``).
     """
     decoded = messages.select(decode_payload(F.col("value")).alias("payload"))
-    return parse_order_columns(decoded, "payload", [], exact_types)
+    return parse_order_columns(decoded, "payload", [])
 
 
-def clean_orders(messages: DataFrame, exact_types: bool = False) -> DataFrame:
+def clean_orders(messages: DataFrame) -> DataFrame:
     """Parsed orders with all 17 fields present and no NaN amount."""
-    parsed = parse_orders(messages, exact_types)
+    parsed = parse_orders(messages)
     return parsed.filter(complete_order(parsed))
 
 
@@ -73,7 +71,7 @@ def fact_orders(messages: DataFrame) -> DataFrame:
     return clean_orders(messages).select(*FACT_FIELDS)
 
 
-def classify_records(messages: DataFrame, exact_types: bool = False) -> DataFrame:
+def classify_records(messages: DataFrame) -> DataFrame:
     """Every record with its lenient fields, ``accepted`` flag and reject reason.
 
     A record is accepted when its payload is non-null, valid UTF-8, one JSON
@@ -83,16 +81,15 @@ def classify_records(messages: DataFrame, exact_types: bool = False) -> DataFram
     """
     decoded = decoded_records(messages)
     parsed = parse_order_columns(
-        decoded, "payload", RECORD_COLUMNS + ["payload", "utf8_ok", "null_payload"], exact_types
+        decoded, "payload", RECORD_COLUMNS + ["payload", "utf8_ok", "null_payload"], is_object="is_object"
     )
     parsed = null_nan_money(parsed)
     accepted = F.col("utf8_ok") & F.col("order_id").isNotNull()
-    is_object = F.from_json(F.col("payload"), "map<string,string>", JSON_OPTIONS).isNotNull()
     reason = (
         F.when(accepted, F.lit(None).cast("string"))
         .when(F.col("null_payload"), F.lit("null_payload"))
         .when(~F.col("utf8_ok"), F.lit("invalid_utf8"))
-        .when(~is_object, F.lit("malformed"))
+        .when(~F.col("is_object"), F.lit("malformed"))
         .otherwise(F.lit("missing_order_id"))
     )
     return parsed.select(
@@ -117,14 +114,14 @@ def rejects_from_classified(classified: DataFrame) -> DataFrame:
     return classified.filter(~F.col("accepted")).select(*REJECT_COLUMNS)
 
 
-def parse_lenient(messages: DataFrame, exact_types: bool = False) -> DataFrame:
+def parse_lenient(messages: DataFrame) -> DataFrame:
     """Accepted topic records, leniently typed, with record metadata and payload."""
-    return lenient_from_classified(classify_records(messages, exact_types))
+    return lenient_from_classified(classify_records(messages))
 
 
-def parse_rejects(messages: DataFrame, exact_types: bool = False) -> DataFrame:
+def parse_rejects(messages: DataFrame) -> DataFrame:
     """Refused topic records, each with one reason; repeats repeat."""
-    return rejects_from_classified(classify_records(messages, exact_types))
+    return rejects_from_classified(classify_records(messages))
 
 
 def first_per_order(records: DataFrame, columns: list[str]) -> DataFrame:
@@ -160,9 +157,9 @@ def fact_orders_deduplicated(messages: DataFrame) -> DataFrame:
 STORE_COLUMNS = ["doc_id", "inserted_at"] + ORDER_FIELDS + ["event_time"]
 
 
-def parse_store(store: DataFrame, exact_types: bool = False) -> DataFrame:
+def parse_store(store: DataFrame) -> DataFrame:
     """Live store documents typed into order columns, store metadata kept."""
-    parsed = null_nan_money(parse_order_columns(store, "doc", ["doc_id", "inserted_at"], exact_types))
+    parsed = null_nan_money(parse_order_columns(store, "doc", ["doc_id", "inserted_at"]))
     return parsed.select(
         "doc_id", "inserted_at", *ORDER_FIELDS,
         event_time(F.col("order_timestamp")).alias("event_time"),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shopstream.functions import oracle
 from shopstream.functions.money import exact_sum
@@ -13,7 +14,8 @@ from shopstream.functions.orders import (
     MONEY_FIELDS,
     ORDER_FIELDS,
     TEXT_FIELDS,
-    order_struct,
+    is_one_value,
+    json_values,
     parse_json_fields,
 )
 from shopstream.functions.time import event_time
@@ -79,21 +81,19 @@ def payload_field_census(lenient: DataFrame) -> DataFrame:
     )
 
 
-def _mistyped(types: F.Column, typed: F.Column) -> F.Column:
+def _mistyped(values: F.Column) -> F.Column:
     """True when some present, non-null field does not fit its order type."""
     cond = F.lit(False)
     for f in ORDER_FIELDS:
-        t = types.getItem(f)
-        present = t.isNotNull() & (t != F.lit("VOID"))
+        value = F.try_element_at(values, F.lit(f))
+        kind = F.schema_of_variant(value)
         if f in TEXT_FIELDS:
-            bad = present & (t != F.lit("STRING"))
+            fits = kind == "STRING"
         elif f in INT_FIELDS:
-            bad = present & typed.getField(f).isNull()
+            fits = (kind == "BIGINT") & F.try_variant_get(value, "$", "int").isNotNull()
         else:
-            is_number = (t == F.lit("DOUBLE")) | (t == F.lit("BIGINT")) | t.startswith("DECIMAL") \
-                | (t == F.lit("FLOAT")) | (t == F.lit("INT"))
-            bad = present & ~is_number
-        cond = cond | bad
+            fits = kind.isin("DOUBLE", "FLOAT", "BIGINT") | kind.startswith("DECIMAL")
+        cond = cond | F.coalesce((kind != "VOID") & ~fits, F.lit(False))
     return cond
 
 
@@ -105,41 +105,39 @@ QUALITY_CHECKS = [
 
 def store_checks(store: DataFrame) -> DataFrame:
     """Per document, which quality checks it fails."""
-    value_types = F.transform_values(
-        F.from_json("doc", "map<string,variant>", JSON_OPTIONS), lambda _k, v: F.schema_of_variant(v)
-    )
-    # both parses sit in one generator, so each runs once per document
-    docs = store.select(
-        "doc_id",
-        F.inline(F.array(F.struct(value_types.alias("types"), order_struct(F.col("doc")).alias("o")))),
-    ).withColumn("order_id", F.col("o.order_id"))
+    read = store.select("doc_id", F.inline(F.array(json_values(F.col("doc"), T.MapType(T.StringType(), T.VariantType())))))
+    docs = read.select("doc_id", F.explode(F.array(F.when(is_one_value(), F.get("values", F.lit(0))))).alias("fields"))
+
+    def text(name: str) -> F.Column:
+        value = F.try_element_at("fields", F.lit(name))
+        return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+
     missing = F.lit(False)
     for f in ORDER_FIELDS:
-        missing = missing | ~F.map_contains_key("types", F.lit(f))
-    ts_text = F.col("o.order_timestamp")
+        missing = missing | ~F.map_contains_key("fields", F.lit(f))
     return docs.select(
         "doc_id",
-        "order_id",
-        F.col("types").isNull().alias("not_json_object"),
-        F.col("order_id").isNull().alias("missing_order_id"),
-        (F.col("types").isNotNull() & missing).alias("missing_field"),
-        (F.col("types").isNotNull() & _mistyped(F.col("types"), F.col("o"))).alias("mistyped_field"),
-        (ts_text.isNotNull() & event_time(ts_text).isNull()).alias("unreadable_time"),
+        text("order_id").alias("order_id"),
+        F.col("fields").isNull().alias("not_json_object"),
+        text("order_id").isNull().alias("missing_order_id"),
+        (F.col("fields").isNotNull() & missing).alias("missing_field"),
+        _mistyped(F.col("fields")).alias("mistyped_field"),
+        (text("order_timestamp").isNotNull() & event_time(text("order_timestamp")).isNull()).alias("unreadable_time"),
     )
 
 
 def store_quality_counts(store: DataFrame) -> DataFrame:
-    """One row per check with the number of documents failing it (zeros kept)."""
-    checks = store_checks(store)
-    shared_ids = (
-        checks.filter(F.col("order_id").isNotNull())
-        .groupBy("order_id").agg(F.count(F.lit(1)).alias("n"))
-        .filter(F.col("n") > 1)
-        .select("order_id", F.lit(True).alias("duplicate_order_id"))
-    )
-    flagged = checks.join(shared_ids, "order_id", "left").fillna(False, ["duplicate_order_id"])
-    wide = flagged.agg(*[F.count_if(F.col(c)).alias(c) for c in QUALITY_CHECKS])
-    stack = ", ".join(f"'{c}', CAST({c} AS BIGINT)" for c in QUALITY_CHECKS)
+    """One row per check with the number of documents failing it (zeros kept).
+
+    One pass over the store: the checks are added up by ``order_id`` first, which
+    also shows the ids that several documents share.
+    """
+    others = [c for c in QUALITY_CHECKS if c != "duplicate_order_id"]
+    per_order = store_checks(store).groupBy("order_id").agg(
+        F.count("*").alias("n"), *[F.count_if(c).alias(c) for c in others])
+    shared = F.when(F.col("order_id").isNotNull() & (F.col("n") > 1), F.col("n"))
+    wide = per_order.agg(F.sum(shared).alias("duplicate_order_id"), *[F.sum(c).alias(c) for c in others])
+    stack = ", ".join(f"'{c}', CAST(coalesce({c}, 0) AS BIGINT)" for c in QUALITY_CHECKS)
     return wide.selectExpr(f"stack({len(QUALITY_CHECKS)}, {stack}) AS (check, documents)")
 
 

@@ -1,9 +1,8 @@
 """Archiving the live store: snapshots, the size gate and the hot/cold move.
 
 Nothing here deletes from the live store table it reads. A move writes the
-cold documents, verifies and records them in a manifest, and only then
-writes the new hot version without them; a crash between any two steps
-leaves either the old hot version or a complete archive plus manifest.
+cold documents, verifies them and commits by a manifest; readers and later
+moves count a document as moved from then on, never before.
 """
 
 from __future__ import annotations
@@ -11,7 +10,7 @@ from __future__ import annotations
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream.functions import oracle
@@ -20,6 +19,9 @@ from shopstream.plans.io import path_exists
 
 
 MANIFEST_SCHEMA = "archive_id string, archived_at timestamp, record_count bigint, min_ts timestamp, max_ts timestamp"
+SORTED_SCHEMA = "doc_id string, inserted_at timestamp, doc string, order_id string, event_time timestamp, day date, tier string"
+#: Files into which the documents of one day are spread.
+FILES_PER_DAY = 16
 
 
 def archive_name(archive_time: datetime | None = None) -> str:
@@ -68,13 +70,12 @@ def archive_if_oversize(
     )
 
 
-def document_tiers(store: DataFrame, threshold_mib: float = 300.0) -> DataFrame:
-    """doc_id, order_id, day and tier ('hot' or 'cold') of every document."""
-    dated = dated_documents(store)
+def document_tiers(dated: DataFrame, threshold_mib: float = 300.0) -> DataFrame:
+    """Documents with their day and their tier, 'hot' or 'cold'."""
     # One row per day: adaptive execution broadcasts it once its real size is known,
     # without a separate pass over the store to count it.
     tiers = day_tiers(dated, threshold_mib)
-    return dated.join(tiers, "day", "left")
+    return dated.join(tiers, "day", "left").withColumn("tier", F.coalesce("tier", F.lit("hot")))
 
 
 def archive_partitioned(
@@ -83,80 +84,89 @@ def archive_partitioned(
     """Move older days into a cold archive partitioned by day; keep the hot store under the threshold.
 
     Layout under ``out_root``:
+    ``sorted/archive_id=<id>/tier=<t>/`` the documents of this move by tier,
     ``cold/archive_id=<id>/day=<d>/`` JSON lines (one document each),
-    ``manifests/<id>/`` the manifest row, ``hot/<id>/`` the new hot version.
-    Returns the tier assignment of every document.
+    ``manifests/<id>/`` the manifest row, ``hot/archive_id=<id>/`` the new hot version.
+
+    The manifest commits a move. Documents of earlier committed moves are left out
+    of later ones, so the job can run again at any time, also after a stop between
+    two steps and on a store that still holds what was moved. Returns the tier of
+    every document, those moved earlier included.
     """
     spark = store.sparkSession
     root = out_root.rstrip("/")
     archive_id = f"{archive_name(archive_time)[len('archive_'):]}-{uuid.uuid4().hex[:8]}"
-    assigned = document_tiers(store, threshold_mib)
+    earlier = moved_documents(spark, root)
+    # 1. sort the remaining documents into tiers; later steps read these files
+    sorted_path = f"{root}/sorted/archive_id={archive_id}"
+    document_tiers(_not_moved(dated_documents(store), earlier), threshold_mib).write.mode("errorifexists").partitionBy("tier").parquet(sorted_path)
+    assigned = spark.read.schema(SORTED_SCHEMA).parquet(sorted_path)
     cold = assigned.filter(F.col("tier") == "cold")
-
-    # 1. write cold documents, observing what was written
-    obs = Observation("archive_move")
-    cold_out = cold.select("doc", "day", "event_time").observe(
-        obs, F.count(F.lit(1)).alias("n"), F.min("event_time").alias("min_ts"), F.max("event_time").alias("max_ts")
-    ).select("doc", "day")
-    cold_path = f"{root}/cold/archive_id={archive_id}"
-    cold_out.write.mode("errorifexists").partitionBy("day").text(cold_path)
-    written = obs.get
-    # 2. verify the written count
-    n = int(written["n"])
-    if n > 0:
+    found = cold.agg(F.count("*").alias("n"), F.min("event_time").alias("min_ts"), F.max("event_time").alias("max_ts")).first()
+
+    # 2. write the cold documents, one per line, and verify their count
+    if found["n"]:
+        cold_path = f"{root}/cold/archive_id={archive_id}"
+        lines = cold.select(F.translate("doc", "\r\n", "  ").alias("doc"), "day")
+        # a day's documents come from a few tasks, however large the day is
+        dealt = lines.repartition("day", F.pmod(F.xxhash64("doc"), F.lit(FILES_PER_DAY)))
+        dealt.write.mode("errorifexists").partitionBy("day").text(cold_path)
         read_back = spark.read.text(cold_path).count()
-        if read_back != n:
-            raise RuntimeError(f"archive {archive_id}: wrote {n} documents, read back {read_back}")
+        if read_back != found["n"]:
+            raise RuntimeError(f"archive {archive_id}: wrote {found['n']} documents, read back {read_back}")
     # 3. manifest, only after the verified write
-    manifest = spark.createDataFrame(
-        [(archive_id, datetime.now(timezone.utc), n, written["min_ts"], written["max_ts"])],
-        MANIFEST_SCHEMA,
-    )
-    manifest.coalesce(1).write.mode("errorifexists").json(f"{root}/manifests/{archive_id}")
+    _commit(spark, root, (archive_id, datetime.now(timezone.utc), found["n"], found["min_ts"], found["max_ts"]))
     # 4. the new hot version without the moved documents
     hot = assigned.filter(F.col("tier") == "hot").select("doc_id", "inserted_at", "doc")
     hot.write.mode("errorifexists").parquet(f"{root}/hot/archive_id={archive_id}")
-    return assigned.select("doc_id", "order_id", "day", "tier")
+    result = assigned.select("doc_id", "order_id", "day", "tier")
+    return result if earlier is None else result.unionByName(earlier.select("doc_id", "order_id", "day", "tier"))
+
+
+def _commit(spark: SparkSession, root: str, manifest: tuple) -> None:
+    row = spark.createDataFrame([manifest], MANIFEST_SCHEMA)
+    row.coalesce(1).write.mode("errorifexists").json(f"{root}/manifests/{manifest[0]}")
 
 
-def committed_archive_ids(spark, out_root: str) -> list[str]:
-    """Archive ids whose manifest was written, oldest first (ids start with their stamp)."""
+def manifests(spark: SparkSession, out_root: str) -> DataFrame | None:
+    """One row per committed move that archived anything; None when there is none."""
     root = out_root.rstrip("/")
     if not path_exists(spark, f"{root}/manifests"):
-        return []
-    manifests = spark.read.schema(MANIFEST_SCHEMA).json(f"{root}/manifests/*")
-    return sorted(r["archive_id"] for r in manifests.select("archive_id").distinct().collect())
+        return None
+    found = spark.read.schema(MANIFEST_SCHEMA).json(f"{root}/manifests/*").filter("record_count > 0")
+    return None if found.isEmpty() else found
+
+
+def moved_documents(spark: SparkSession, out_root: str) -> DataFrame | None:
+    """The documents that committed moves took out of the hot store."""
+    committed = manifests(spark, out_root)
+    if committed is None:
+        return None
+    everything = spark.read.schema(f"{SORTED_SCHEMA}, archive_id string").parquet(f"{out_root.rstrip('/')}/sorted")
+    return everything.filter(F.col("tier") == "cold").join(committed, "archive_id", "left_semi")
+
+
+def _not_moved(dated: DataFrame, moved: DataFrame | None) -> DataFrame:
+    """Documents that no move took. A repeated id is told apart by its day, which moves as a whole."""
+    if moved is None:
+        return dated
+    taken = moved.select(F.col("doc_id").alias("_id"), F.col("day").alias("_day"))
+    return dated.join(taken, F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("day").eqNullSafe(F.col("_day")), "left_anti")
 
 
 def hot_and_cold(store: DataFrame, out_root: str) -> DataFrame:
-    """Every document once, from the current hot version and the committed cold archives.
+    """Every document once: those of the store that no committed move took, and the cold archives.
 
-    Only archives with a manifest count. The hot version is the one written
-    by the newest committed move, else the input store itself; a move that
-    stopped before its manifest is ignored whole, so a crash between any two
-    steps neither loses nor double-counts a document. Returns ``doc`` and
-    ``tier``.
+    Returns ``doc``, ``tier`` and ``day``. A filter on ``day`` reads only the cold
+    folders of these days. A move that stopped before its manifest does not count.
     """
     spark = store.sparkSession
-    root = out_root.rstrip("/")
-    ids = committed_archive_ids(spark, root)
-    if not ids:
-        return store.select("doc", F.lit("hot").alias("tier"))
-
-    def hot_version(archive_id: str) -> DataFrame:
-        return spark.read.parquet(f"{root}/hot/archive_id={archive_id}").select("doc")
-
-    cold_all = spark.read.text(f"{root}/cold").filter(F.col("archive_id").isin(ids))
-    if path_exists(spark, f"{root}/hot/archive_id={ids[-1]}/_SUCCESS"):
-        hot = hot_version(ids[-1])
-    else:
-        # the newest move stopped after its manifest, before its hot rewrite:
-        # the previous hot version minus what that move archived
-        previous = hot_version(ids[-2]) if len(ids) > 1 else store.select("doc")
-        moved = cold_all.filter(F.col("archive_id") == ids[-1]).select(F.col("value").alias("doc"))
-        hot = previous.join(moved.distinct(), "doc", "left_anti")
-    cold = cold_all.select(F.col("value").alias("doc"))
-    return hot.withColumn("tier", F.lit("hot")).unionByName(cold.withColumn("tier", F.lit("cold")))
+    committed = manifests(spark, out_root)
+    hot = _not_moved(dated_documents(store), moved_documents(spark, out_root)).select("doc", F.lit("hot").alias("tier"), "day")
+    if committed is None:
+        return hot
+    cold = spark.read.text(f"{out_root.rstrip('/')}/cold").join(committed, "archive_id", "left_semi")
+    return hot.unionByName(cold.select(F.col("value").alias("doc"), F.lit("cold").alias("tier"), F.col("day").cast("date").alias("day")))
 
 
 # Reference SQL (DuckDB, raw tables as views) for the default 300 MiB threshold.

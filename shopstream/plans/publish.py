@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopstream.functions.orders import ORDER_FIELDS, top_level_order_id
+from shopstream.functions.orders import ORDER_FIELDS, parse_json_fields
 
 
 def order_messages_of(orders: DataFrame) -> DataFrame:
@@ -26,7 +26,11 @@ def publish_orders(orders: DataFrame, target: str, fmt: str = "parquet", options
     writer = messages.write.options(**(options or {}))
     if fmt == "kafka":
         writer.format("kafka").save()
-        return messages.select(top_level_order_id(F.col("value").cast("string")).alias("order_id"), "value")
+        return _with_order_id(messages)
     writer.mode("overwrite").format(fmt).save(target)
-    written = orders.sparkSession.read.format(fmt).load(target)
-    return written.select(top_level_order_id(F.col("value").cast("string")).alias("order_id"), "value")
+    return _with_order_id(orders.sparkSession.read.format(fmt).load(target))
+
+
+def _with_order_id(messages: DataFrame) -> DataFrame:
+    text = messages.select("value", F.col("value").cast("string").alias("text"))
+    return parse_json_fields(text, "text", ["order_id"], ["value"]).select("order_id", "value")

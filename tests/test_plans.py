@@ -43,12 +43,10 @@ def _unconditional_parses(plan: str) -> int:
 
 
 def test_clean_orders_parses_each_payload_once(spark, root):
+    # a second parse runs only for rows flagged as possible misfits
     plan = _plan(parse.clean_orders(tables.order_messages(spark, root)))
-    assert plan.count("from_json(") == 1
-    # the exact reading adds a second parse, run only for rows flagged as possible misfits
-    exact = _plan(parse.clean_orders(tables.order_messages(spark, root), exact_types=True))
-    assert _unconditional_parses(exact) == 1
-    assert exact.count("from_json(") == 2
+    assert _unconditional_parses(plan) == 1
+    assert plan.count("from_json(") == 2
 
 
 def test_kpi_scan_reads_only_the_payload(spark, root):
@@ -86,4 +84,6 @@ def test_no_python_evaluation_in_plans(spark, root, name):
                                   "revenue_by_city", "customer_summary"])
 def test_each_document_is_parsed_once_per_scan(spark, root, name):
     plan = _plan(getattr(q, name)(spark, root))
-    assert _unconditional_parses(plan) <= plan.count("Scan parquet")
+    # an archive file is first split into its documents
+    splits = sum("Scan parquet" in line and "archive_files.parquet" in line for line in plan.split("\n"))
+    assert _unconditional_parses(plan) <= plan.count("Scan parquet") + splits

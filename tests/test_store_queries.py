@@ -7,7 +7,7 @@ import math
 import os
 import re
 from collections import defaultdict
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -341,35 +341,48 @@ def test_archive_jobs(spark, store, scratch):
     assert manifest["record_count"] == cold
 
 
-def test_archive_move_survives_a_stop_between_steps(spark, store, scratch):
-    from pyspark.sql import functions as F
-
+def test_archive_move_survives_stops_and_reruns(spark, store, scratch, monkeypatch):
     root, s = store
     store_df = tables.live_store(spark, root)
     docs = sorted(d["doc"] for d in s.docs)
     size_mib = sum(len(d["doc"].encode()) for d in s.docs) / 1048576
-    when = datetime(2026, 4, 2, 0, 0, 0)
-
-    def readable():
-        return sorted(r["doc"] for r in archive_jobs.hot_and_cold(store_df, scratch).collect())
-
-    # nothing moved yet: the store is the hot side
-    assert readable() == docs
-    # a move that stopped after writing cold files but before its manifest is ignored
-    partial = f"{scratch}/cold/archive_id=20260401000000-stopped"
-    store_df.limit(5).select("doc", F.lit("2026-03-01").cast("date").alias("day")).write.partitionBy("day").text(partial)
-    assert readable() == docs
-    # a complete move: every document exactly once across hot and cold
-    archive_jobs.archive_partitioned(store_df, scratch, size_mib / 3, when)
+
+    def check(cold_expected):
+        both = archive_jobs.hot_and_cold(store_df, scratch).collect()
+        assert sorted(r["doc"] for r in both) == docs
+        assert any(r["tier"] == "cold" for r in both) == cold_expected
+
+    def stop(*_):
+        raise InterruptedError
+
+    check(False)  # nothing moved yet: the store is the hot side
+    archive_jobs.archive_partitioned(store_df, scratch, size_mib * 2)
+    check(False)  # all of it fits
+    with monkeypatch.context() as m:
+        m.setattr(archive_jobs, "_commit", stop)
+        with pytest.raises(InterruptedError):
+            archive_jobs.archive_partitioned(store_df, scratch, size_mib / 2)
+    check(False)  # cold files without a manifest do not count
+    with monkeypatch.context() as m:
+        commit = archive_jobs._commit
+        m.setattr(archive_jobs, "_commit", lambda *a: (commit(*a), stop()))
+        with pytest.raises(InterruptedError):
+            archive_jobs.archive_partitioned(store_df, scratch, size_mib / 2)
+    check(True)  # committed, though the new hot version is missing
+    for share in (2, 2, 4):
+        tiers = archive_jobs.archive_partitioned(store_df, scratch, size_mib / share)
+        assert tiers.count() == len(docs)
+        check(True)
+
+
+def test_archive_move_keeps_documents_with_line_breaks_and_reads_by_day(spark, scratch):
+    t = datetime(2026, 3, 1)
+    made_up = [(f"d{i}", t + timedelta(days=i), '{\n "order_id": "%d"\n}' % i) for i in range(4)]
+    store_df = spark.createDataFrame(made_up, "doc_id string, inserted_at timestamp, doc string")
+    archive_jobs.archive_partitioned(store_df, scratch, 0)
     both = archive_jobs.hot_and_cold(store_df, scratch)
-    assert sorted(r["doc"] for r in both.collect()) == docs
-    assert both.filter(F.col("tier") == "cold").count() > 0
-    # a later move that stopped after its manifest but before rewriting the hot side
-    hot_now = both.filter(F.col("tier") == "hot").limit(7)
-    later = "20260403000000-stopped"
-    hot_now.select("doc", F.lit("2026-03-02").cast("date").alias("day")).write.partitionBy("day").text(
-        f"{scratch}/cold/archive_id={later}")
-    spark.createDataFrame([(later, when, 7, None, None)], archive_jobs.MANIFEST_SCHEMA).write.json(
-        f"{scratch}/manifests/{later}")
-    assert archive_jobs.committed_archive_ids(spark, scratch)[-1] == later
-    assert readable() == docs
+    assert sorted(r["tier"] for r in both.collect()) == ["cold", "cold", "cold", "hot"]
+    one_day = both.filter("day = date'2026-03-02'")
+    assert one_day.count() == 1
+    assert "PartitionFilters: [isnotnull(day" in one_day._jdf.queryExecution().toString()
+
