@@ -9,6 +9,8 @@ run reads nothing.
 from __future__ import annotations
 
 from datetime import datetime, timezone
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,12 +36,16 @@ def records_after_commits(messages: DataFrame, commits: DataFrame, group_id: str
         "topic", "topic_partition",
         F.coalesce("committed_offset", "start_offset").alias("resume_offset"),
     )
-    # One row per topic partition: adaptive execution broadcasts it at run time.
-    # Only the unread tail is deduplicated, never the whole topic.
-    tail = messages.join(starts, ["topic", "topic_partition"], "inner").filter(
-        F.col("topic_offset") >= F.col("resume_offset")
-    ).drop("resume_offset")
-    return tail.dropDuplicates(["topic", "topic_partition", "topic_offset"])
+    # One row per topic partition. As literals the positions reach the scan, which then
+    # skips the payloads of row groups that were read before.
+    unread = [
+        (F.col("topic") == r["topic"]) & (F.col("topic_partition") == r["topic_partition"])
+        & (F.col("topic_offset") >= r["resume_offset"])
+        for r in starts.collect()
+    ] or [F.lit(False)]
+    while len(unread) > 1:  # in pairs, so that the condition stays shallow
+        unread = [reduce(or_, unread[i : i + 2]) for i in range(0, len(unread), 2)]
+    return messages.filter(unread[0]).dropDuplicates(["topic", "topic_partition", "topic_offset"])
 
 
 def stream_resume(

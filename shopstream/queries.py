@@ -243,7 +243,8 @@ def live_store_gaps(spark: SparkSession, root: str) -> DataFrame:
 
 def branch_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     messages = _messages(spark, root)
-    return quality.branch_reconciliation(parse.fact_orders(messages), parse.dedup_orders(messages))
+    live = parse.first_per_order(parse.parse_lenient(messages), ["city", "total_amount"])
+    return quality.branch_reconciliation(parse.fact_orders(messages), live)
 
 
 # --- consumer offsets ---------------------------------------------------------------------

@@ -8,6 +8,7 @@ import pytest
 
 from shopstream import queries as q
 from shopstream.operators import parse
+from shopstream.plans import resume
 from shopstream.sources import tables
 from tests.conftest import data_root
 
@@ -66,6 +67,23 @@ def test_offset_scans_are_pruned(spark, root):
     assert "ReadSchema: struct<topic:string,topic_partition:int,topic_offset:bigint>" in plan
 
 
+def test_resuming_pushes_the_positions_into_the_scan(spark, root):
+    tail = resume.records_after_commits(tables.order_messages(spark, root), tables.offset_commits(spark, root), resume.DEFAULT_GROUP)
+    length = "spark.sql.maxMetadataStringLength"
+    before = spark.conf.get(length)
+    spark.conf.set(length, "100000")  # shows all pushed filters
+    try:
+        plan = _plan(tail)
+    finally:
+        spark.conf.set(length, before)
+    assert "GreaterThanOrEqual(topic_offset," in plan.split("PushedFilters:")[1]
+
+
+def test_reconciliation_shuffles_no_payload(spark, root):
+    exchanged = [line for line in _plan(q.branch_reconciliation(spark, root)).split("\n") if "HashAggregate(keys=" in line or "SortAggregate(key=" in line]
+    assert exchanged and not any("payload" in line for line in exchanged)
+
+
 @pytest.mark.parametrize("name", sorted(n for n in dir(q) if not n.startswith("_") and callable(getattr(q, n))
                                         and getattr(q, n).__module__ == q.__name__))
 def test_no_python_evaluation_in_plans(spark, root, name):
