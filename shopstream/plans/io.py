@@ -24,6 +24,17 @@ def read_parquet_or_none(spark: SparkSession, path: str, schema: T.StructType |
     return reader.parquet(path)
 
 
+def last_finished(spark: SparkSession, path: str, partition: str) -> int | None:
+    """The greatest N whose folder ``<path>/<partition>=N`` was written to its end; None when there is none."""
+    if not path_exists(spark, path):
+        return None
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    found = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(folder)
+    names = [status.getPath().getName() for status in found]
+    numbers = sorted((int(n.split("=")[1]) for n in names if n.startswith(f"{partition}=")), reverse=True)
+    return next((n for n in numbers if path_exists(spark, f"{path}/{partition}={n}/_SUCCESS")), None)
+
+
 def overwrite_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Replace the table at ``path`` with ``df``; running it twice leaves one copy."""
     df.write.mode("overwrite").format(fmt).save(path)

@@ -1,30 +1,26 @@
-"""Streaming the topic into the live orders table, with running city KPIs.
-
-Per micro-batch:
-
-1. records are read leniently; refused ones go to ``rejects/batch_id=N``
-   with their reason;
-2. accepted records are reduced to the first record per order_id in
-   arrival order (broker time, partition, offset);
-3. orders already in the live table from earlier batches are skipped -- the
-   first version wins for ever -- and the rest are written to
-   ``live/batch_id=N/order_date=D``;
-4. the city KPI snapshot of batch N is the snapshot of the previous batch
-   plus the KPIs of the newly inserted orders, written to
-   ``kpi_snapshots/batch_id=N``: a complete result after every batch, kept
-   across restarts.
-
-Each step overwrites its own batch partition and reads only earlier batches,
-so replaying a batch after a failure gives the same tables.
+"""Streaming the topic into the live orders table, and its running city KPIs.
+
+The first record of an order by arrival (broker time, partition, offset) wins,
+whichever micro-batch brings it. :func:`start_live_orders` therefore appends, per
+micro-batch, the first record of each order in it to ``live/batch_id=N`` and the
+refused records to ``rejects/batch_id=N``, at a cost that follows the micro-batch
+alone; readers keep the earliest record of each order.
+:func:`compact_live_orders` rewrites what has gathered as one row per order.
+
+:func:`start_running_kpis` keeps the earliest record of each order in the state
+store, with its KPI fields only. When a later micro-batch brings an earlier record,
+the order's former figures are taken out of the totals again.
+
+Each batch overwrites its own folders, so replaying one after a failure gives the
+same tables.
 """
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from shopstream.functions import oracle
@@ -32,6 +28,7 @@ from shopstream.functions.money import EXACT
 from shopstream.functions.time import utc_date
 from shopstream.operators.kpi import cancelled, failed
 from shopstream.operators.parse import (
+    ARRIVAL_ORDER,
     DEDUP_COLUMNS,
     REJECT_COLUMNS,
     classify_records,
@@ -39,197 +36,220 @@ from shopstream.operators.parse import (
     lenient_from_classified,
     rejects_from_classified,
 )
-from shopstream.plans.io import read_parquet_or_none
+from shopstream.plans.io import last_finished, path_exists
 from shopstream.sources.tables import ORDER_MESSAGES
-
+from shopstream.streaming.star_schema import write_concurrently
 
 LIVE_COLUMNS = [c for c in DEDUP_COLUMNS if c not in ("topic_partition", "topic_offset")]
-SNAPSHOT_SUMS = ["revenue_dec", "amounts", "failed_payments", "cancelled_orders"]
-SNAPSHOT_SCHEMA = T.StructType([
-    T.StructField("city", T.StringType()),
-    T.StructField("revenue_dec", T.DecimalType(38, 10)),
-    T.StructField("amounts", T.LongType()),
-    T.StructField("failed_payments", T.LongType()),
-    T.StructField("cancelled_orders", T.LongType()),
-    T.StructField("batch_id", T.LongType()),
-])
-
-
-def _earlier(df: DataFrame | None, batch_id: int) -> DataFrame | None:
-    return None if df is None else df.filter(F.col("batch_id") < batch_id)
-
-
-def kpi_delta(inserted: DataFrame) -> DataFrame:
-    """Additive city KPI parts of newly inserted orders (exact decimal revenue)."""
-    return inserted.filter(F.col("city").isNotNull()).groupBy("city").agg(
-        F.sum(F.col("total_amount").try_cast(EXACT)).alias("revenue_dec"),
-        F.count("total_amount").alias("amounts"),
-        F.count_if(failed()).alias("failed_payments"),
-        F.count_if(cancelled()).alias("cancelled_orders"),
-    )
+#: Live rows with their place in the order of arrival.
+LOG_COLUMNS = LIVE_COLUMNS + ARRIVAL_ORDER
+KPI_FIELDS = ["city", "total_amount", "payment_status", "order_status"]
+KPI_ORDERS = "order_id string, city string, total_amount double, payment_status string, order_status string, known boolean"
+SNAPSHOT = (
+    "city string, exact decimal(38,10), plain double, beyond bigint, amounts bigint, "
+    "failed_payments bigint, cancelled_orders bigint, orders bigint"
+)
+COMPACTIONS = "version string, last_batch bigint"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def merge_snapshots(previous: DataFrame | None, delta: DataFrame) -> DataFrame:
-    """Previous complete snapshot plus a delta; one row per city."""
-    if previous is None:
-        return delta
-    both = previous.select("city", *SNAPSHOT_SUMS).unionByName(delta)
-    return both.groupBy("city").agg(
-        F.sum("revenue_dec").alias("revenue_dec"),
-        *[F.sum(c).alias(c) for c in SNAPSHOT_SUMS[1:]],
-    )
+def _start(writer, checkpoint: str, available_now: bool, processing_time: str) -> StreamingQuery:
+    writer = writer.option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)).start()
+
+
+# --- live orders -------------------------------------------------------------------
+
+def _dated(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("order_date", utc_date(F.col("event_time")))
 
 
 def live_batch_writer(out_root: str):
     """The foreachBatch function of the live orders stream."""
     root = out_root.rstrip("/")
 
-    def write_rejects(classified: DataFrame, batch_id: int) -> None:
-        rejects_from_classified(classified).write.mode("overwrite").parquet(f"{root}/rejects/batch_id={batch_id}")
-
-    def write_live(classified: DataFrame, batch_id: int) -> None:
-        spark = classified.sparkSession
-        first = first_per_order(lenient_from_classified(classified), DEDUP_COLUMNS + ["broker_ts"])
-        rows = first.select(*LIVE_COLUMNS).withColumn("order_date", utc_date(F.col("event_time")))
-        table_schema = T.StructType(rows.schema.fields + [T.StructField("batch_id", T.LongType())])
-        live = _earlier(read_parquet_or_none(spark, f"{root}/live", table_schema), batch_id)
-        if live is not None:
-            rows = rows.join(live.select("order_id"), "order_id", "left_anti")
-        target = f"{root}/live/batch_id={batch_id}"
-        rows.write.mode("overwrite").partitionBy("order_date").parquet(target)
-
-        written = spark.read.schema(rows.schema).parquet(target)
-        snapshots = _earlier(read_parquet_or_none(spark, f"{root}/kpi_snapshots", SNAPSHOT_SCHEMA), batch_id)
-        previous = None
-        if snapshots is not None:
-            last = snapshots.agg(F.max("batch_id")).first()[0]
-            if last is not None:
-                previous = snapshots.filter(F.col("batch_id") == last)
-        merge_snapshots(previous, kpi_delta(written)).write.mode("overwrite").parquet(
-            f"{root}/kpi_snapshots/batch_id={batch_id}"
-        )
+    def write_table(rows: DataFrame, table: str, batch_id: int) -> None:
+        writer = rows.write.mode("overwrite")
+        (writer.partitionBy("order_date") if table == "live" else writer).parquet(f"{root}/{table}/batch_id={batch_id}")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         classified = classify_records(batch).persist()
         try:
             classified.count()
-            # rejects and the live table only read the cached batch: run them side by side
-            with ThreadPoolExecutor(max_workers=2) as pool:
-                jobs = [pool.submit(write_rejects, classified, batch_id), pool.submit(write_live, classified, batch_id)]
-                for job in jobs:
-                    job.result()
+            outputs = {
+                "live": _dated(first_per_order(lenient_from_classified(classified), LOG_COLUMNS)),
+                "rejects": rejects_from_classified(classified),
+            }
+            write_concurrently(outputs, lambda rows, table: write_table(rows, table, batch_id))
         finally:
             classified.unpersist()
 
     return write
 
 
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+def start_live_orders(
+    topic: DataFrame, out_root: str, checkpoint: str, available_now: bool = True, processing_time: str = "10 seconds",
+) -> StreamingQuery:
+    """Start the stream into the live orders table; ``available_now`` drains what is there and stops."""
+    return _start(topic.writeStream.foreachBatch(live_batch_writer(out_root)), checkpoint, available_now, processing_time)
 
 
-def state_batch_writer(out_root: str):
-    """foreachBatch of the state-store mode: rows arrive already first-seen per order_id."""
-    root = out_root.rstrip("/")
+def _read_records(spark: SparkSession, path: str, columns: list[str], partitions: str) -> DataFrame:
+    """Classified records under ``path``; none when nothing has been written there."""
+    empty = classify_records(spark.createDataFrame([], ORDER_MESSAGES)).select(*columns)
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in empty.schema)
+    schema = f"{fields}, {partitions}"
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = batch.select(*LIVE_COLUMNS).withColumn("order_date", utc_date(F.col("event_time")))
-        target = f"{root}/live/batch_id={batch_id}"
-        rows.write.mode("overwrite").partitionBy("order_date").parquet(target)
-        written = spark.read.schema(rows.schema).parquet(target)
-        snapshots = _earlier(read_parquet_or_none(spark, f"{root}/kpi_snapshots", SNAPSHOT_SCHEMA), batch_id)
-        previous = None
-        if snapshots is not None:
-            last = snapshots.agg(F.max("batch_id")).first()[0]
-            if last is not None:
-                previous = snapshots.filter(F.col("batch_id") == last)
-        merge_snapshots(previous, kpi_delta(written)).write.mode("overwrite").parquet(
-            f"{root}/kpi_snapshots/batch_id={batch_id}"
-        )
 
-    return write
+def _last_compaction(spark: SparkSession, root: str) -> tuple[str, int] | None:
+    if not path_exists(spark, f"{root}/compactions"):
+        return None
+    return spark.read.schema(COMPACTIONS).json(f"{root}/compactions").orderBy(F.desc("last_batch"), "version").first()
 
 
-def start_live_orders(
-    topic: DataFrame, out_root: str, checkpoint: str, available_now: bool = True,
-    processing_time: str = "10 seconds", dedup: str = "history", dedup_watermark: str | None = None,
-) -> list[StreamingQuery]:
-    """Start the live orders stream; returns its running queries.
-
-    ``dedup="history"`` (default) keeps, per order_id, the first record by
-    arrival within a micro-batch and skips ids already in earlier batches'
-    output -- exact, but each micro-batch reads the ``order_id`` column of
-    the live table written so far.
-
-    ``dedup="state"`` keeps seen order_ids in the streaming state store
-    (RocksDB when the session has no provider set), so a micro-batch costs
-    only its own size; within one micro-batch, which of two differing copies
-    of an order wins is not defined. ``dedup_watermark`` (e.g. "7 days")
-    bounds the state: ids are forgotten that long after their broker time.
-    Rejected records then go through a second query on the same source.
-    """
-    def trigger(writer):
-        return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
-
-    if dedup == "history":
-        writer = topic.writeStream.foreachBatch(live_batch_writer(out_root)).option("checkpointLocation", checkpoint)
-        return [trigger(writer).start()]
-    if dedup != "state":
-        raise ValueError(f"unknown dedup mode {dedup!r}")
-    spark = topic.sparkSession
-    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) in (None, ""):
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+def _first_versions(spark: SparkSession, out_root: str) -> DataFrame:
+    """The winning record of each order: the compacted table together with later micro-batches."""
     root = out_root.rstrip("/")
-    classified = classify_records(topic)
-    accepted = classified.filter("accepted").select(*LIVE_COLUMNS, "broker_ts")
-    if dedup_watermark:
-        first_seen = accepted.withWatermark("broker_ts", dedup_watermark).dropDuplicatesWithinWatermark(["order_id"])
-    else:
-        first_seen = accepted.dropDuplicates(["order_id"])
-    live = trigger(
-        first_seen.writeStream.foreachBatch(state_batch_writer(out_root))
-        .option("checkpointLocation", f"{checkpoint}/live")
-    ).start()
-    rejects = trigger(
-        rejects_from_classified(classified).writeStream.format("parquet")
-        .option("path", f"{root}/rejects_log").option("checkpointLocation", f"{checkpoint}/rejects")
-    ).start()
-    return [live, rejects]
-
-
-def await_all(queries: list[StreamingQuery]) -> None:
-    for query in queries:
-        query.awaitTermination()
-
-
-def _read_records(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Classified records written by the batches; a folder without files is an empty table."""
-    schema = classify_records(spark.createDataFrame([], ORDER_MESSAGES)).select(*columns).schema
-    return spark.read.schema(schema).parquet(path).select(*columns)
+    log = _read_records(spark, f"{root}/live", LOG_COLUMNS, "batch_id bigint, order_date date")
+    done = _last_compaction(spark, root)
+    if done is None:
+        return first_per_order(log, LOG_COLUMNS)
+    later = log.filter(F.col("batch_id") > done["last_batch"]).select(*LOG_COLUMNS)
+    return first_per_order(later.unionByName(_compacted(spark, root, done["version"]).select(*LOG_COLUMNS)), LOG_COLUMNS)
+
+
+def _compacted(spark: SparkSession, root: str, version: str) -> DataFrame:
+    return _read_records(spark, f"{root}/compacted/version={version}", LOG_COLUMNS, "order_date date")
 
 
 def read_live(spark: SparkSession, out_root: str) -> DataFrame:
     """The live orders table: one row per order_id across all batches."""
-    return _read_records(spark, f"{out_root.rstrip('/')}/live", LIVE_COLUMNS)
+    return _first_versions(spark, out_root).select(*LIVE_COLUMNS)
 
 
 def read_rejects(spark: SparkSession, out_root: str) -> DataFrame:
-    return _read_records(spark, f"{out_root.rstrip('/')}/rejects", REJECT_COLUMNS)
+    return _read_records(spark, f"{out_root.rstrip('/')}/rejects", REJECT_COLUMNS, "batch_id bigint").select(*REJECT_COLUMNS)
+
+
+def compact_live_orders(spark: SparkSession, out_root: str) -> DataFrame:
+    """Rewrite the live orders as one set of files per order date, one row per order; returns them.
+
+    The new version counts once its line in ``compactions`` is written, so a stop
+    before that changes nothing. The stream may go on meanwhile: readers add the
+    micro-batches that came after. Merged files are left for readers still at work;
+    every ``live/batch_id=N`` up to ``last_batch`` and every older version can go
+    when these have finished. Without new micro-batches nothing is written.
+    """
+    root = out_root.rstrip("/")
+    done, last = _last_compaction(spark, root), last_finished(spark, f"{root}/live", "batch_id")
+    if last is not None and (done is None or done["last_batch"] < last):
+        version = f"{last}-{uuid.uuid4().hex[:8]}"
+        # a date gets few files, and a large one is written by several tasks
+        rows = _dated(_first_versions(spark, root)).hint("rebalance", "order_date")
+        rows.write.partitionBy("order_date").parquet(f"{root}/compacted/version={version}")
+        spark.createDataFrame([(version, last)], COMPACTIONS).coalesce(1).write.mode("append").json(f"{root}/compactions")
+        done = {"version": version}
+    rows = _compacted(spark, root, done["version"]) if done else _dated(_first_versions(spark, root))
+    return rows.select("order_date", *LIVE_COLUMNS)
+
+
+# --- running KPIs -------------------------------------------------------------------
+
+def changed_orders(topic: DataFrame) -> DataFrame:
+    """Orders whose winning record came with the current micro-batch; ``known`` if they had another before.
+
+    Within a micro-batch ``current_timestamp`` is one fixed time, also when the batch is replayed.
+    """
+    now = F.current_timestamp()
+    version = F.struct(*ARRIVAL_ORDER, now.alias("received"), *KPI_FIELDS)
+    records = lenient_from_classified(classify_records(topic)).select("order_id", version.alias("version"))
+    orders = records.groupBy("order_id").agg(
+        F.min("version").alias("first"), F.min("version.received").alias("since"), F.max("version.received").alias("until")
+    )
+    known = (F.col("since") != now) | (F.col("until") != now)
+    return orders.filter(F.col("first.received") == now).select(
+        "order_id", *[F.col(f"first.{f}").alias(f) for f in KPI_FIELDS], known.alias("known")
+    )
+
+
+def kpi_parts(orders: DataFrame, sign: int) -> DataFrame:
+    """City totals of ``orders`` in a form that adds up; ``sign`` -1 takes them out again."""
+    amount = F.col("total_amount")
+    fits = amount.try_cast(EXACT)
+    one = F.lit(sign).cast("long")
+
+    def times(condition: F.Column) -> F.Column:
+        return F.count_if(condition) * one
+
+    return orders.filter(F.col("city").isNotNull()).groupBy("city").agg(
+        F.try_sum(F.coalesce(fits if sign > 0 else -fits, F.lit(0).cast(EXACT))).alias("exact"),
+        F.sum(F.coalesce(amount * sign, F.lit(0.0))).alias("plain"),
+        times(amount.isNotNull() & fits.isNull()).alias("beyond"),
+        times(amount.isNotNull()).alias("amounts"),
+        times(failed()).alias("failed_payments"),
+        times(cancelled()).alias("cancelled_orders"),
+        times(F.lit(True)).alias("orders"),
+    )
+
+
+def add_parts(parts: DataFrame) -> DataFrame:
+    """One row per city; an exact sum that the decimal can't hold is null from then on."""
+    exact = F.when(F.count_if(F.col("exact").isNull()) == 0, F.try_sum("exact"))
+    return parts.groupBy("city").agg(
+        exact.alias("exact"), *[F.sum(c).alias(c) for c in ("plain", "beyond", "amounts", "failed_payments", "cancelled_orders", "orders")]
+    )
+
+
+def kpi_batch_writer(out_root: str):
+    """The foreachBatch function that brings the city KPIs up to date with :func:`changed_orders`."""
+    root = out_root.rstrip("/")
+
+    def write(changed: DataFrame, batch_id: int) -> None:
+        spark = changed.sparkSession
+        changed.write.mode("overwrite").parquet(f"{root}/kpi_orders/batch_id={batch_id}")
+        log = spark.read.schema(f"{KPI_ORDERS}, batch_id bigint").parquet(f"{root}/kpi_orders")
+        new = log.filter(F.col("batch_id") == batch_id)
+        parts = kpi_parts(new, 1)
+        replaced = new.filter("known").select("order_id")
+        if not replaced.isEmpty():  # rare: a record that arrived before one of an earlier micro-batch
+            former = log.filter(F.col("batch_id") < batch_id).join(replaced, "order_id", "left_semi").groupBy("order_id").agg(
+                F.max_by(F.struct(*KPI_FIELDS), "batch_id").alias("former")
+            )
+            parts = parts.unionByName(kpi_parts(former.select("former.*"), -1))
+        if batch_id > 0:
+            parts = parts.unionByName(spark.read.schema(SNAPSHOT).parquet(f"{root}/kpi_snapshots/batch_id={batch_id - 1}"))
+        add_parts(parts).write.mode("overwrite").parquet(f"{root}/kpi_snapshots/batch_id={batch_id}")
+
+    return write
+
+
+def start_running_kpis(
+    topic: DataFrame, out_root: str, checkpoint: str, available_now: bool = True, processing_time: str = "10 seconds",
+) -> StreamingQuery:
+    """Start the stream of city KPIs: a complete result after every micro-batch, kept across restarts.
+
+    State is kept in RocksDB unless the session names another provider.
+    """
+    conf = topic.sparkSession.conf
+    if conf.get("spark.sql.streaming.stateStore.providerClass", None) in (None, ""):
+        conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    writer = changed_orders(topic).writeStream.outputMode("update").foreachBatch(kpi_batch_writer(out_root))
+    return _start(writer, checkpoint, available_now, processing_time)
 
 
 def read_running_kpis(spark: SparkSession, out_root: str) -> DataFrame:
     """The latest complete city KPI snapshot."""
-    snaps = spark.read.schema(SNAPSHOT_SCHEMA).parquet(f"{out_root.rstrip('/')}/kpi_snapshots")
-    last = snaps.agg(F.max("batch_id")).first()[0]
-    latest = snaps.filter(F.col("batch_id") == last)
-    return latest.select(
-        "city",
-        F.coalesce(F.col("revenue_dec").cast("double"), F.lit(0.0)).alias("revenue"),
-        (F.col("revenue_dec").cast("double") / F.col("amounts")).alias("avg_order_value"),
-        F.col("failed_payments").cast("long").alias("failed_payments"),
-        F.col("cancelled_orders").cast("long").alias("cancelled_orders"),
+    path = f"{out_root.rstrip('/')}/kpi_snapshots"
+    last = last_finished(spark, path, "batch_id")
+    latest = spark.createDataFrame([], SNAPSHOT) if last is None else spark.read.schema(SNAPSHOT).parquet(f"{path}/batch_id={last}")
+    revenue = F.coalesce(F.when(F.col("beyond") == 0, F.col("exact").cast("double")), F.col("plain"))
+    return latest.filter("orders > 0").select(
+        "city", revenue.alias("revenue"), F.when(F.col("amounts") > 0, revenue / F.col("amounts")).alias("avg_order_value"),
+        "failed_payments", "cancelled_orders",
     )
 
 
-# Reference SQL (DuckDB, raw tables as views): the final live orders table.
+# Reference SQL (DuckDB, raw tables as views): the final live orders table, and its compacted form.
 LIVE_ORDERS_SQL = f"WITH {oracle.LENIENT} SELECT {', '.join(LIVE_COLUMNS)} FROM dedup"
+COMPACTED_ORDERS_SQL = f"WITH {oracle.LENIENT} SELECT CAST(event_time AS DATE) AS order_date, {', '.join(LIVE_COLUMNS)} FROM dedup"

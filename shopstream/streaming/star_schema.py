@@ -24,6 +24,11 @@ from shopstream.operators.parse import clean_orders
 
 STAR_TABLES = ["dim_customers", "dim_products", "dim_time", "dim_location", "dim_payments", "fact_orders", "kpis"]
 
+MEMBER_COLUMNS = [
+    "dimension", "customer_id", "loyalty_tier", "product_id", "category", "order_timestamp", "date", "hour", "minute",
+    "city", "country", "payment_type", "payment_status",
+]
+
 FACT_SCHEMA = T.StructType([ORDER_SCHEMA[f] for f in FACT_FIELDS])
 
 
@@ -82,6 +87,30 @@ def read_star_table(spark: SparkSession, out_root: str, table: str) -> DataFrame
     return spark.read.parquet(f"{out_root.rstrip('/')}/{table}")
 
 
+def create_star_views(spark: SparkSession, out_root: str) -> dict[str, DataFrame]:
+    """Register the streamed tables as SQL views ``fact_orders`` and ``dim_*``; returns the dimensions.
+
+    Every micro-batch appends its members, so a dimension table repeats them; its
+    view holds each once, and a join with the fact keeps the fact's row count where
+    the joined columns are the whole member.
+    """
+    read_fact(spark, out_root).createOrReplaceTempView("fact_orders")
+    views = {}
+    for table in STAR_TABLES[:5]:
+        views[table] = read_star_table(spark, out_root, table).drop("batch_id").distinct()
+        views[table].createOrReplaceTempView(table)
+    return views
+
+
+def star_members(views: dict[str, DataFrame]) -> DataFrame:
+    """The members of all dimensions in one table, named in ``dimension``."""
+    tagged = [view.select(F.lit(table.removeprefix("dim_")).alias("dimension"), "*") for table, view in views.items()]
+    rows = tagged[0]
+    for more in tagged[1:]:
+        rows = rows.unionByName(more, allowMissingColumns=True)
+    return rows.select(*MEMBER_COLUMNS)
+
+
 def read_fact(spark: SparkSession, out_root: str) -> DataFrame:
     """The fact table written by the stream, read with its explicit schema."""
     schema = T.StructType(list(FACT_SCHEMA.fields) + [T.StructField("batch_id", T.LongType())])

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import json
 import os
-from datetime import timedelta
+from datetime import datetime, timedelta, timezone
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from shopstream.operators import parse, trends
+from shopstream.operators import parse, star, trends
 from shopstream.operators.dashboard import city_panels
 from shopstream.operators.kpi import kpi_city
 from shopstream.sources import tables
@@ -87,32 +89,96 @@ def test_star_batch_replay_replaces_its_output(spark, topic_root, scratch):
 
 def test_live_orders_stream_equals_batch(spark, topic_root, chunked, scratch):
     out, ckpt = f"{scratch}/live", f"{scratch}/ckpt"
-    live_orders.await_all(live_orders.start_live_orders(_stream(spark, chunked), out, ckpt))
+    live_orders.start_live_orders(_stream(spark, chunked), out, ckpt).awaitTermination()
     messages = tables.order_messages(spark, topic_root)
-    expected = parse.dedup_orders(messages).drop("topic_partition", "topic_offset")
-    live = live_orders.read_live(spark, out)
-    assert_same_rows(rows_of(live), rows_of(expected), ["order_id"])
+    expected = rows_of(parse.dedup_orders(messages).drop("topic_partition", "topic_offset"))
+    assert_same_rows(rows_of(live_orders.read_live(spark, out)), expected, ["order_id"])
     assert_same_rows(rows_of(live_orders.read_rejects(spark, out)), rows_of(parse.parse_rejects(messages)),
                      ["topic_partition", "topic_offset"])
-    panels = city_panels(parse.dedup_orders(messages))
-    assert_same_rows(rows_of(live_orders.read_running_kpis(spark, out)), rows_of(panels), ["city"])
-
-    # restart: nothing re-read, totals kept
-    before = rows_of(live_orders.read_running_kpis(spark, out))
-    live_orders.await_all(live_orders.start_live_orders(_stream(spark, chunked), out, ckpt))
-    assert live_orders.read_live(spark, out).count() == expected.count()
-    assert_same_rows(rows_of(live_orders.read_running_kpis(spark, out)), before, ["city"])
 
+    # restart: nothing re-read
+    live_orders.start_live_orders(_stream(spark, chunked), out, ckpt).awaitTermination()
+    assert _batch_ids(spark, f"{out}/live") == [0, 1, 2, 3]
+    # a replayed batch replaces its output
+    live_orders.live_batch_writer(out)(spark.read.parquet(f"{chunked}/chunk-00003"), 3)
+    assert_same_rows(rows_of(live_orders.read_live(spark, out)), expected, ["order_id"])
+
+
+def test_running_kpis_equal_batch(spark, topic_root, chunked, scratch):
+    out, ckpt = f"{scratch}/kpis", f"{scratch}/ckpt"
+    live_orders.start_running_kpis(_stream(spark, chunked), out, ckpt).awaitTermination()
+    panels = rows_of(city_panels(parse.dedup_orders(tables.order_messages(spark, topic_root))))
+    assert_same_rows(rows_of(live_orders.read_running_kpis(spark, out)), panels, ["city"])
+    live_orders.start_running_kpis(_stream(spark, chunked), out, ckpt).awaitTermination()
+    assert_same_rows(rows_of(live_orders.read_running_kpis(spark, out)), panels, ["city"])
+
+
+def _records(*orders):
+    """Topic records of made-up orders: (minute of arrival, order_id, city, amount)."""
+    start = datetime(2026, 3, 1, tzinfo=timezone.utc)
+    return [("orders", 0, minute, start + timedelta(minutes=minute),
+             json.dumps({"order_id": oid, "city": city, "total_amount": amount, "order_timestamp": f"2026-03-0{1 + minute % 3}T10:00:00"}).encode())
+            for minute, oid, city, amount in orders]
+
+
+def test_an_earlier_record_in_a_later_batch_wins(spark, scratch):
+    first = _records((5, "a", "Rome", 10.0), (6, "b", "Rome", 1e30), (7, "c", "Oslo", 3.0))
+    second = _records((1, "b", "Rome", 2.0), (2, "c", "Bern", 4.0), (8, "a", "Rome", 99.0), (9, "d", "Rome", None))
+    for k, part in enumerate([first, second]):
+        spark.createDataFrame(part, tables.ORDER_MESSAGES).coalesce(1).write.parquet(f"{scratch}/topic/part-{k}")
+        stream = topic_file_stream(spark, f"{scratch}/topic/*", max_files_per_trigger=1)
+        live_orders.start_live_orders(stream, f"{scratch}/live", f"{scratch}/ck-live").awaitTermination()
+        live_orders.start_running_kpis(stream, f"{scratch}/kpis", f"{scratch}/ck-kpis").awaitTermination()
+        if not k:
+            live_orders.compact_live_orders(spark, f"{scratch}/live")
+            found = {r["city"]: r["revenue"] for r in rows_of(live_orders.read_running_kpis(spark, f"{scratch}/kpis"))}
+            assert found == {"Rome": 1e30, "Oslo": 3.0}
+    expected = {"a": ("Rome", 10.0), "b": ("Rome", 2.0), "c": ("Bern", 4.0), "d": ("Rome", None)}
+    assert {r["order_id"]: (r["city"], r["total_amount"]) for r in rows_of(live_orders.read_live(spark, f"{scratch}/live"))} == expected
+    kpis = {r["city"]: (r["revenue"], r["avg_order_value"]) for r in rows_of(live_orders.read_running_kpis(spark, f"{scratch}/kpis"))}
+    assert kpis == {"Rome": (12.0, 6.0), "Bern": (4.0, 4.0)}
+
+    # compaction keeps the winners, on one date each, and changes nothing when run again
+    compacted = live_orders.compact_live_orders(spark, f"{scratch}/live")
+    assert {r["order_id"]: (r["city"], r["total_amount"]) for r in rows_of(compacted)} == expected
+    assert all(r["order_date"] == r["event_time"].date() for r in rows_of(compacted))
+    versions = sorted(os.listdir(f"{scratch}/live/compacted"))
+    assert_same_rows(rows_of(live_orders.compact_live_orders(spark, f"{scratch}/live")), rows_of(compacted), ["order_id"])
+    assert len(versions) == 2 and sorted(os.listdir(f"{scratch}/live/compacted")) == versions
+
+
+def test_dimension_views_keep_the_row_count_of_the_fact(spark, topic_root):
+    from shopstream import queries as q
 
-def test_live_batch_replay_is_idempotent(spark, topic_root, scratch):
-    messages = tables.order_messages(spark, topic_root)
-    write = live_orders.live_batch_writer(scratch)
-    write(messages, 0)
-    write(messages, 1)
-    once = rows_of(live_orders.read_running_kpis(spark, scratch))
-    write(messages, 1)
-    assert live_orders.read_live(spark, scratch).count() == parse.dedup_orders(messages).count()
-    assert_same_rows(rows_of(live_orders.read_running_kpis(spark, scratch)), once, ["city"])
+    members = q.star_schema_views(spark, topic_root)
+    clean = parse.clean_orders(tables.order_messages(spark, topic_root))
+    found = {r["dimension"]: r["count"] for r in rows_of(members.groupBy("dimension").count())}
+    assert found == {name: getattr(star, f"dim_{name}")(clean).count() for name in ("customers", "products", "time", "location", "payments")}
+    joined = "SELECT count(*) AS n FROM fact_orders JOIN dim_time USING (order_timestamp) JOIN dim_location USING (city, country) JOIN dim_payments USING (payment_type, payment_status)"
+    assert spark.sql(joined).first()["n"] == clean.count()
+
+
+def test_city_trend_counts_every_order_in_time(spark, topic_root, chunked, scratch):
+    revenue_trend.start_city_trend(_stream(spark, chunked), f"{scratch}/trend", f"{scratch}/ckpt").awaitTermination()
+    streamed = {(r["city"], r["window_start"]): r for r in rows_of(spark.read.parquet(f"{scratch}/trend"))}
+    assert len(streamed) == spark.read.parquet(f"{scratch}/trend").count()
+    timed = parse.clean_orders_with_records(tables.order_messages(spark, topic_root)).withColumn("t", F.try_to_timestamp("order_timestamp")).filter("t is not null")
+    # an order is in time if its hour ends later than an hour before the newest order time so far
+    seen = timed.withColumn("newest", F.max("t").over(Window.orderBy("broker_ts")))
+    hour = F.date_trunc("hour", "t")
+    prompt = F.count_if(hour + F.expr("INTERVAL 1 HOUR") > F.col("newest") - F.expr("INTERVAL 1 HOUR"))
+    expected = rows_of(seen.groupBy("city", hour.alias("start")).agg(prompt.alias("prompt"), F.count("*").alias("orders"), F.sum("total_amount").alias("revenue")))
+    newest = max(r["start"] for r in expected)
+    assert streamed
+    for e in expected:
+        r = streamed.get((e["city"], e["start"]))
+        if r is None:
+            assert not e["prompt"] or e["start"] >= newest - timedelta(hours=1)
+            continue
+        assert e["prompt"] <= r["orders"] <= e["orders"]
+        assert r["avg_order_value"] == pytest.approx(r["revenue"] / r["orders"])
+        if r["orders"] == e["orders"]:
+            assert r["revenue"] == pytest.approx(e["revenue"])
 
 
 def test_revenue_trend_stream_within_bounds(spark, topic_root, chunked, scratch):
@@ -154,26 +220,6 @@ def test_kpi_log_merges_to_city_kpis(spark, topic_root):
     assert_same_rows(rows_of(merged), rows_of(expected), ["city"])
 
 
-def test_state_store_dedup_keeps_one_accepted_record_per_order(spark, topic_root, chunked, scratch):
-    out, ckpt = f"{scratch}/live", f"{scratch}/ckpt"
-    live_orders.await_all(live_orders.start_live_orders(_stream(spark, chunked), out, ckpt, dedup="state"))
-    messages = tables.order_messages(spark, topic_root)
-    live = live_orders.read_live(spark, out)
-    lenient = parse.parse_lenient(messages)
-    assert live.count() == live.select("order_id").distinct().count() == lenient.select("order_id").distinct().count()
-    # every kept row is one of the accepted records of its order
-    keyed = live.select("order_id", "payload").join(lenient.select("order_id", "payload").distinct(),
-                                                    ["order_id", "payload"], "left_anti")
-    assert keyed.count() == 0
-    rejects = spark.read.parquet(f"{out}/rejects_log")
-    assert rejects.count() == parse.parse_rejects(messages).count()
-    # running KPIs agree with the rows the stream kept
-    assert_same_rows(rows_of(live_orders.read_running_kpis(spark, out)), rows_of(city_panels(live)), ["city"])
-    # a restart reads nothing new
-    live_orders.await_all(live_orders.start_live_orders(_stream(spark, chunked), out, ckpt, dedup="state"))
-    assert live_orders.read_live(spark, out).count() == live.count()
-
-
 def test_streams_resume_where_they_stopped(spark, topic_root, scratch):
     """Stop after half the topic, add the rest, restart from the checkpoints: same tables as one run."""
     messages = tables.order_messages(spark, topic_root)
@@ -188,7 +234,7 @@ def test_streams_resume_where_they_stopped(spark, topic_root, scratch):
 
     def run_all():
         star_schema.start_star_schema(_stream(spark, staged), f"{scratch}/star", f"{scratch}/ck-star").awaitTermination()
-        live_orders.await_all(live_orders.start_live_orders(_stream(spark, staged), f"{scratch}/live", f"{scratch}/ck-live"))
+        live_orders.start_live_orders(_stream(spark, staged), f"{scratch}/live", f"{scratch}/ck-live").awaitTermination()
         revenue_trend.start_revenue_trend(_stream(spark, staged), f"{scratch}/trend", f"{scratch}/ck-trend").awaitTermination()
 
     stage(paths[:2])
