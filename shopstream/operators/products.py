@@ -16,7 +16,7 @@ from shopstream.functions.money import exact_sum
 from shopstream.operators.kpi import with_order_date
 
 
-def _catalog_categories(catalog: DataFrame) -> DataFrame:
+def catalog_categories(catalog: DataFrame) -> DataFrame:
     return broadcast_if_small(
         catalog.select("product_id", F.col("category").alias("catalog_category"))
     )
@@ -36,7 +36,7 @@ def category_performance(clean: DataFrame, catalog: DataFrame, min_revenue: floa
         exact_sum(F.col("tax")).alias("tax"),
     )
     return (
-        per_product.join(_catalog_categories(catalog), "product_id", "left")
+        per_product.join(catalog_categories(catalog), "product_id", "left")
         .groupBy(F.col("catalog_category").alias("category"))
         .agg(
             F.sum("orders").alias("orders"),
@@ -73,7 +73,7 @@ def category_daily_trend(clean: DataFrame, catalog: DataFrame) -> DataFrame:
         exact_sum(F.col("total_amount")).alias("revenue"),
     )
     return (
-        per_product_day.join(_catalog_categories(catalog), "product_id", "left")
+        per_product_day.join(catalog_categories(catalog), "product_id", "left")
         .groupBy(F.col("catalog_category").alias("category"), "date")
         .agg(
             F.sum("orders").alias("orders"),
@@ -93,7 +93,7 @@ def category_mismatch(clean: DataFrame, catalog: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("orders")
     )
     return (
-        per_pair.join(_catalog_categories(catalog), "product_id", "left")
+        per_pair.join(catalog_categories(catalog), "product_id", "left")
         .filter(F.col("catalog_category").isNull() | (F.col("order_category") != F.col("catalog_category")))
         .select("product_id", "order_category", "catalog_category", "orders")
     )

@@ -8,12 +8,13 @@ moves count a document as moved from then on, never before.
 from __future__ import annotations
 
 import uuid
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream.functions import oracle
+from shopstream.functions.orders import ORDER_FIELDS, null_nan_money, parse_order_columns
 from shopstream.operators.archive import MIB, dated_documents, day_tiers, table_size
 from shopstream.plans.io import path_exists
 
@@ -169,6 +170,16 @@ def hot_and_cold(store: DataFrame, out_root: str) -> DataFrame:
     return hot.unionByName(cold.select(F.col("value").alias("doc"), F.lit("cold").alias("tier"), F.col("day").cast("date").alias("day")))
 
 
+def orders_between(store: DataFrame, out_root: str, first_day: date, last_day: date) -> DataFrame:
+    """Orders of the days from ``first_day`` to ``last_day``, wherever they are stored now.
+
+    One row per document, with its ``day`` and typed fields. Only the archived
+    folders of these days are read.
+    """
+    wanted = hot_and_cold(store, out_root).filter(F.col("day").between(F.lit(first_day), F.lit(last_day)))
+    return null_nan_money(parse_order_columns(wanted, "doc", ["day"]))
+
+
 # Reference SQL (DuckDB, raw tables as views) for the default 300 MiB threshold.
 _DEFAULT_BYTES = 300 * MIB
 SIZE_GATE_SQL = f"""WITH s AS (SELECT count(*) AS n, coalesce(sum(octet_length(encode(doc))), 0) AS b FROM live_store)
@@ -182,3 +193,8 @@ r AS (SELECT day, sum(bytes) OVER (ORDER BY day DESC) AS running, row_number() O
 SELECT d.doc_id, d.order_id, d.day,
   CASE WHEN r.k = 1 OR r.running <= {_DEFAULT_BYTES} THEN 'hot' ELSE 'cold' END AS tier
 FROM d JOIN r USING (day)"""
+
+# Reference SQL for the first week of March 2026, whatever has been archived.
+ORDERS_BETWEEN_SQL = f"""WITH {oracle.STORE},
+d AS (SELECT *, coalesce(CAST({oracle.event_time('order_timestamp')} AS DATE), CAST(inserted_at AS DATE)) AS day FROM store_orders)
+SELECT day, {', '.join(ORDER_FIELDS)} FROM d WHERE day BETWEEN DATE '2026-03-01' AND DATE '2026-03-07'"""

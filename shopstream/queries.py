@@ -9,14 +9,16 @@ read back.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from shopstream.operators import archive, dashboard, kpi, offsets, parse, products, quality, star, trends
+from shopstream.operators import archive, customers, dashboard, kpi, offsets, parse, products, quality, star, trends
 from shopstream.plans import archive as archive_jobs
 from shopstream.plans import kpi_batch, publish, resume, store
 from shopstream.session import work_dir
 from shopstream.sources import tables
-from shopstream.sources.topic import topic_file_stream
+from shopstream.sources.topic import replay_topic_dump, topic_file_stream
 from shopstream.streaming import live_orders, revenue_trend as trend_stream, star_schema
 
 
@@ -189,6 +191,14 @@ def arrival_lag_profile(spark: SparkSession, root: str) -> DataFrame:
     return trends.arrival_lag_profile(parse.parse_lenient(_messages(spark, root)))
 
 
+def sales_cube(spark: SparkSession, root: str) -> DataFrame:
+    return customers.sales_cube(_clean(spark, root), _catalog(spark, root))
+
+
+def customer_retention(spark: SparkSession, root: str) -> DataFrame:
+    return customers.customer_retention(_clean(spark, root))
+
+
 # --- dashboard over the live store ------------------------------------------------------
 
 def scan_live_projected(spark: SparkSession, root: str) -> DataFrame:
@@ -312,6 +322,21 @@ def live_store_merge(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def live_store_restore(spark: SparkSession, root: str) -> DataFrame:
+    return store.live_store_restore(
+        tables.archive_files(spark, root), _messages(spark, root), work_dir(spark, "live_store_restore")
+    )
+
+
+def archive_range_read(
+    spark: SparkSession, root: str, first_day: date = date(2026, 3, 1), last_day: date = date(2026, 3, 7), threshold_mib: float = 0,
+) -> DataFrame:
+    """Orders of a date range after older days have moved to the cold archive."""
+    documents, out = tables.live_store(spark, root), work_dir(spark, "archive_range_read")
+    archive_jobs.archive_partitioned(documents, out, threshold_mib)
+    return archive_jobs.orders_between(documents, out, first_day, last_day)
+
+
 # --- streaming ------------------------------------------------------------------------------------
 
 def _topic(spark: SparkSession, root: str) -> DataFrame:
@@ -336,23 +361,45 @@ def kpi_city_batch(spark: SparkSession, root: str) -> DataFrame:
     return kpi_batch.kpi_city_batch(spark, f"{out}/star", f"{out}/serving")
 
 
-def _run_live(spark: SparkSession, root: str) -> str:
-    out = work_dir(spark, "stream_live_orders")
-    live_orders.await_all(live_orders.start_live_orders(_topic(spark, root), f"{out}/tables", f"{out}/_checkpoint"))
-    return f"{out}/tables"
+def _topic_in_parts(spark: SparkSession, root: str, out: str, parts: int = 4) -> DataFrame:
+    """The topic as a stream that takes ``parts`` micro-batches."""
+    replay_topic_dump(_messages(spark, root), f"{out}/topic", parts)
+    return topic_file_stream(spark, f"{out}/topic/*", max_files_per_trigger=1)
+
+
+def star_schema_views(spark: SparkSession, root: str) -> DataFrame:
+    """Members of the five dimensions after streaming the topic in several micro-batches."""
+    out = work_dir(spark, "star_schema_views")
+    star_schema.start_star_schema(_topic_in_parts(spark, root, out), f"{out}/tables", f"{out}/_checkpoint").awaitTermination()
+    return star_schema.star_members(star_schema.create_star_views(spark, f"{out}/tables"))
 
 
 def stream_live_orders(spark: SparkSession, root: str) -> DataFrame:
-    return live_orders.read_live(spark, _run_live(spark, root))
+    out = work_dir(spark, "stream_live_orders")
+    live_orders.start_live_orders(_topic(spark, root), f"{out}/tables", f"{out}/_checkpoint").awaitTermination()
+    return live_orders.read_live(spark, f"{out}/tables")
+
+
+def live_orders_compaction(spark: SparkSession, root: str) -> DataFrame:
+    """The live orders, streamed in several micro-batches and compacted by order date."""
+    out = work_dir(spark, "live_orders_compaction")
+    live_orders.start_live_orders(_topic_in_parts(spark, root, out), f"{out}/tables", f"{out}/_checkpoint").awaitTermination()
+    return live_orders.compact_live_orders(spark, f"{out}/tables")
 
 
 def stream_running_kpis(spark: SparkSession, root: str) -> DataFrame:
-    return live_orders.read_running_kpis(spark, _run_live(spark, root))
+    out = work_dir(spark, "stream_running_kpis")
+    live_orders.start_running_kpis(_topic(spark, root), f"{out}/tables", f"{out}/_checkpoint").awaitTermination()
+    return live_orders.read_running_kpis(spark, f"{out}/tables")
+
+
+def kpi_city_stream_window(spark: SparkSession, root: str) -> DataFrame:
+    out = work_dir(spark, "kpi_city_stream_window")
+    trend_stream.start_city_trend(_topic(spark, root), f"{out}/trend", f"{out}/_checkpoint").awaitTermination()
+    return spark.read.parquet(f"{out}/trend")
 
 
 def stream_revenue_trend(spark: SparkSession, root: str) -> DataFrame:
     out = work_dir(spark, "stream_revenue_trend")
     trend_stream.start_revenue_trend(_topic(spark, root), f"{out}/trend", f"{out}/_checkpoint").awaitTermination()
     return trend_stream.read_trend(spark, f"{out}/trend")
-
-

@@ -8,9 +8,9 @@ import duckdb
 import pytest
 
 from shopstream import queries as q
-from shopstream.operators import archive, dashboard, kpi, offsets, parse, products, quality, star, trends
+from shopstream.operators import archive, customers, dashboard, kpi, offsets, parse, products, quality, star, trends
 from shopstream.plans import archive as archive_jobs
-from shopstream.plans import resume
+from shopstream.plans import resume, store
 from shopstream.streaming import live_orders
 from tests.compare import assert_same_rows, rows_of
 from tests.conftest import data_root
@@ -77,6 +77,11 @@ ORACLES = {
     "archive_if_oversize": (archive_jobs.SIZE_GATE_SQL, None),
     "archive_partitioned": (archive_jobs.DOCUMENT_TIERS_SQL, ["doc_id"]),
     "stream_resume": (resume.RESUMED_INSERTS_SQL, ["order_id"]),
+    "live_orders_compaction": (live_orders.COMPACTED_ORDERS_SQL, ["order_id"]),
+    "sales_cube": (customers.SALES_CUBE_SQL, ["by_city", "by_category", "by_date", "city", "category", "date"]),
+    "customer_retention": (customers.COHORT_WEEKS_SQL, ["cohort_week", "week_number"]),
+    "live_store_restore": (store.RESTORED_ORDERS_SQL, None),
+    "archive_range_read": (archive_jobs.ORDERS_BETWEEN_SQL, None),
     "stream_live_orders": (live_orders.LIVE_ORDERS_SQL, ["order_id"]),
 }
 

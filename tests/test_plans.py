@@ -17,7 +17,8 @@ SKIP_PLAN = {
     "stream_star_schema", "kpi_city_batch", "stream_live_orders", "stream_running_kpis",
     "stream_revenue_trend", "stream_resume", "live_store_merge", "archive_snapshot",
     "archive_if_oversize", "archive_partitioned", "publish_orders", "store_quality_report",
-    "archive_documents",
+    "archive_documents", "live_orders_compaction", "star_schema_views", "kpi_city_stream_window",
+    "live_store_restore", "archive_range_read",
 }
 
 

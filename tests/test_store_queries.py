@@ -182,7 +182,7 @@ def test_kpi_hot_cold(spark, store):
                 unkeyed.append(order)
             elif order["order_id"] not in chosen:
                 chosen[order["order_id"]] = order
-    orders = list(chosen.values()) + unkeyed
+    orders = list(chosen.values()) + list({tuple(o.items()): o for o in unkeyed}.values())
     expected = []
     for k, rs in group(orders, "city").items():
         if k[0] is None:
