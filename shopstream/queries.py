@@ -13,6 +13,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shopstream.functions.orders import ORDER_FIELDS
 from shopstream.operators import archive, customers, dashboard, kpi, offsets, parse, products, quality, star, trends
 from shopstream.plans import archive as archive_jobs
 from shopstream.plans import kpi_batch, publish, resume, store
@@ -112,7 +113,8 @@ def price_orders(spark: SparkSession, root: str) -> DataFrame:
 
 def publish_orders(spark: SparkSession, root: str) -> DataFrame:
     out = work_dir(spark, "publish_orders")
-    return publish.publish_orders(parse.dedup_orders(_messages(spark, root)), f"{out}/topic")
+    orders = parse.first_per_order(parse.parse_lenient(_messages(spark, root)), ORDER_FIELDS)
+    return publish.publish_orders(orders, f"{out}/topic")
 
 
 # --- KPIs ------------------------------------------------------------------------
