@@ -77,7 +77,8 @@ def live_batch_writer(out_root: str):
         try:
             classified.count()
             outputs = {
-                "live": _dated(first_per_order(lenient_from_classified(classified), LOG_COLUMNS)),
+                # few files per date, although every task holds orders of most dates
+                "live": _dated(first_per_order(lenient_from_classified(classified), LOG_COLUMNS)).hint("rebalance", "order_date"),
                 "rejects": rejects_from_classified(classified),
             }
             write_concurrently(outputs, lambda rows, table: write_table(rows, table, batch_id))
