@@ -33,9 +33,11 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def in_a_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language can be told; all of them if none is labelled."""
+    """Documents with letters that fit a labelled language; all of them if none is labelled."""
     model = language_id.train(docs)
-    return _without(docs, language_id.identify(docs, model).where("lang_pred = 'und'")) if model[0] else docs
+    if not model.languages:
+        return docs
+    return _without(docs, language_id.identify(docs, model).where((F.col("lang_pred") == "und") | (F.col("fit") < language_id.FOREIGN)))
 
 
 def one_of_equal_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

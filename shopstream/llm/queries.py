@@ -51,7 +51,7 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     """The language of each document, learned from four fifths of the labelled ones."""
     documents = read(spark, root, "documents")
     model = language_id.train(documents.where(_fold(5) != 0))
-    return language_id.identify(documents, model).select("doc_id", (_fold(5) == 0).alias("held_out"), "lang_pred", "score", "ambiguous")
+    return language_id.identify(documents, model).select("doc_id", (_fold(5) == 0).alias("held_out"), "lang_pred", "score", "ambiguous", "fit")
 
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:

@@ -8,6 +8,7 @@ import re
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from shopstream.llm import decontaminate, hidden_markov, html_text, language_id, token_counts
 
 
@@ -61,6 +62,23 @@ def test_language_of_unseen_texts(spark):
     assert {r.lang_pred for r in language_id.identify(spark.createDataFrame(unseen, "doc_id long, text string"), nothing).collect()} == {"und"}
 
 
+def test_texts_in_no_known_language_go(spark):
+    rng = random.Random(2)
+    syllables = {"aa": ["ka", "to", "mi", "ra"], "bb": ["sch", "ung", "ei", "den"], "cc": ["vyx", "zoq", "ju", "wp"]}  # made up for the test
+
+    def text(lang, n):
+        return " ".join("".join(rng.choices(syllables[lang], k=3)) for _ in range(n))
+
+    labelled = [(k, text(lang, rng.randrange(3, 60)), lang) for k, lang in enumerate(["aa", "bb"] * 100)]
+    clean = [(1000 + k, text(lang, n), None) for k, (lang, n) in enumerate([("aa", 40), ("bb", 40), ("aa", 2), ("bb", 1)] * 5)]
+    short = [(1100, "Ok", None), (1101, "Hi, Kim!", None)]
+    junk = "".join(rng.choices("bcdfghjklmnpqrstvwxz ", k=400))
+    foreign = [(2000, text("cc", 40), None), (2001, text("cc", 40), None), (2002, junk, None), (2003, "Все люди рождаются свободными и равными. " * 4, None), (2004, "12 !?", None)]
+    docs = spark.createDataFrame([*labelled, *clean, *short, *foreign], "doc_id long, text string, lang string")
+    stay = {r.doc_id for r in corpus_pipeline.in_a_known_language(spark, docs, "").collect()}
+    assert stay == {row[0] for row in [*labelled, *clean, *short]}
+
+
 @pytest.mark.parametrize("languages", [1, 2, 4, 12])
 def test_codewords_differ(languages):
     code = language_id.codewords(languages)
