@@ -38,11 +38,30 @@ IN_HEAD = {"head", "title", "meta", "link", "base", "script", "style", "noscript
 
 _MARKUP = re.compile(
     r"""<!--(?:>|->|.*?(?:--!?>|\Z))|<(/?)([a-zA-Z][^\s/>]*)((?>(?:[^'">]|"[^"]*"|'[^']*')*)|[^>]*)>|<[!?/][^>]*>""", re.DOTALL)
-_HIDES = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)|\sstyle\s*=\s*(?:"[^"]*|'[^']*|\S*)(?:display\s*:\s*none|visibility\s*:\s*hidden)""", re.IGNORECASE)
-_START = re.compile(r"""\sstart\s*=\s*["']?(-?\d{1,9})""", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"""([^\s/>][^\s/>=]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""", re.ASCII)
+_MAY_HIDE = re.compile("hidden|style", re.IGNORECASE)
+_NUMBER = re.compile(r"\s*([-+]?\d{1,9})", re.ASCII)
 _SPACE = re.compile(r"[ \t\n\r\f]+")
 
 
+def _attributes(tag: str) -> dict[str, str]:
+    """Names, in lower case, and values of the attributes in a tag; of a repeated one the first counts."""
+    found: dict[str, str] = {}
+    for name, *values in _ATTRIBUTE.findall(tag):
+        found.setdefault(name.lower(), html.unescape("".join(values)))
+    return found
+
+
+def _hides(tag: str) -> bool:
+    """Whether an element with these attributes is hidden; its style outranks the ``hidden`` attribute."""
+    if not _MAY_HIDE.search(tag):
+        return False
+    found = _attributes(tag)
+    rules = sorted(found.get("style", "").lower().split(";"), key=lambda rule: "!" in rule)  # important ones count last
+    style = {name.strip(): value.split("!")[0].strip() for name, _, value in (rule.partition(":") for rule in rules)}
+    return (style.get("display") or ("none" if "hidden" in found else "")) == "none" or style.get("visibility") == "hidden"
+
+
 class _Flow:
     """Text that grows by runs, lines and paragraphs."""
 
@@ -163,7 +182,7 @@ def render(page: str | None) -> str:
             close()
         if name in BLOCK:
             close_open({"p"}, {"td", "th", "table", "li", "div", "button"})
-        hides = name in HIDDEN or bool(rest and _HIDES.search(rest))
+        hides = name in HIDDEN or _hides(rest)
         if name in RAW:
             end = re.compile(f"</{name}(?=[\\s/>])", re.IGNORECASE).search(page, at)
             inner = page[at : end.start() if end else len(page)]
@@ -197,7 +216,7 @@ def render(page: str | None) -> str:
                 stack[-1] = ("span", False)  # a cell outside of a table is plain text
         elif name in ("ul", "ol", "menu"):
             flow.line(1 if lists else 2)
-            start = _START.search(rest)
+            start = _NUMBER.match(_attributes(rest).get("start", ""))
             lists.append((int(start[1]) if start else 1) if name == "ol" else None)
             flow.indent += "  "
         elif name == "li":

@@ -116,6 +116,9 @@ PAGES = {
     "<pre>a\n   b</pre>c": "a\n   b\n\nc",
     "<!-- <p>no --><a title='x>y'>link</a> 1 < 2 <em>x</em><!DOCTYPE html>": "link 1 < 2 x",
     "</p></div><td>cell</td> <unknown>kept": "cell kept",
+    "<p class='nav hidden md' title=\"The hidden cost\">a<p data-x=' style=display:none'>b<p style='backface-visibility: hidden'>c": "a\n\nb\n\nc",
+    "<p HIDDEN=''>no<p class=x style=display:none>no<p hidden style='display: flex'>a<p style='color:red;visibility:hidden !important'>no": "a",
+    "<ol title=' start=7' start='2'><li>a</ol>": "2. a",
     "": "",
 }
 
