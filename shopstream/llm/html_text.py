@@ -3,7 +3,8 @@
 Tags are read in order onto a stack of open elements, with the end tags that HTML
 lets authors leave out. What lies in a hidden element is skipped; blocks start on
 lines of their own, paragraphs are set apart by an empty line, list items carry
-their marker and depth, and the cells of a table line up in columns.
+their marker and depth, and the cells of a table line up in columns. Formulas are
+read in order; of a drawing, its text elements are.
 """
 
 from __future__ import annotations
@@ -19,7 +20,17 @@ from pyspark.sql import functions as F
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 #: Elements whose content is never shown.
-HIDDEN = {"head", "script", "style", "template", "noscript", "iframe", "object", "svg", "math", "select", "datalist", "audio", "video", "canvas"}
+HIDDEN = {"head", "script", "style", "template", "noscript", "iframe", "object", "select", "datalist", "audio", "video", "canvas"}
+#: Parts of SVG drawings and MathML formulas that aren't shown, and those that hold HTML again.
+UNDRAWN = {"annotation", "annotation-xml", "clippath", "defs", "desc", "marker", "mask", "metadata", "mphantom", "pattern", "symbol"}
+HTML_AGAIN = {"annotation-xml", "desc", "foreignobject", "mi", "mn", "mo", "ms", "mtext"}
+#: Parts of a formula that stand apart from what is before them.
+APART = {"mfrac", "mtr", "mtd"}
+#: Elements that end a drawing or formula left open.
+NOT_DRAWN = {
+    "b", "big", "blockquote", "body", "br", "center", "code", "dd", "div", "dl", "dt", "em", "embed", "h1", "h2", "h3", "h4", "h5", "h6",
+    "head", "hr", "i", "img", "li", "listing", "menu", "meta", "nobr", "ol", "p", "pre", "ruby", "s", "small", "span", "strong", "strike",
+    "sub", "sup", "table", "tt", "u", "ul", "var"}
 #: Elements whose content is text up to their own end tag.
 RAW = {"script", "style", "textarea", "title", "iframe", "noscript"}
 #: Blocks set apart by an empty line, and blocks that only start a new line.
@@ -123,13 +134,16 @@ def render(page: str | None) -> str:
     page = page or ""
     flows = [_Flow()]
     tables: list[list[list[str]]] = []
-    stack: list[tuple[str, bool]] = []  # open elements, and whether they hide what they hold
+    # Open elements, by how much they hide what they hold (-1 shows text in a drawing), and the kind of drawing that this is.
+    stack: list[tuple[str, int, str]] = []
     lists: list[int | None] = []  # the next number of each open list; None for bullets
     unseen = pre = at = 0
 
     def close() -> None:
         nonlocal unseen, pre
-        name, hides = stack.pop()
+        name, hides, _ = stack.pop()
+        if not unseen and (hides < 0 or name in APART):
+            flows[-1].space = True
         unseen -= hides
         if hides or unseen:
             return
@@ -173,16 +187,21 @@ def render(page: str | None) -> str:
             continue
         name, rest = found[2].lower(), found[3]
         if found[1]:
-            if any(open_name == name for open_name, _ in stack):
+            if any(entry[0] == name for entry in stack):
                 close_open({name}, {"table"} if name not in ("table", "body", "html") else set())
             continue
         if name in CLOSES:
-            close_open(*CLOSES[name])
+            close_open(CLOSES[name][0], CLOSES[name][1] | HTML_AGAIN)
         elif name not in IN_HEAD and stack and stack[-1][0] == "head":
             close()
         if name in BLOCK:
-            close_open({"p"}, {"td", "th", "table", "li", "div", "button"})
-        hides = name in HIDDEN or _hides(rest)
+            close_open({"p"}, {"td", "th", "table", "li", "div", "button"} | HTML_AGAIN)
+        while stack and stack[-1][2] and name in NOT_DRAWN:
+            close()
+        drawn = stack[-1][2] if stack else ""
+        if rest.endswith("/") and (drawn or name in ("svg", "math")):
+            continue
+        hides = int(name in HIDDEN or _hides(rest) or (drawn != "" and name in UNDRAWN))
         if name in RAW:
             end = re.compile(f"</{name}(?=[\\s/>])", re.IGNORECASE).search(page, at)
             inner = page[at : end.start() if end else len(page)]
@@ -200,10 +219,17 @@ def render(page: str | None) -> str:
                 elif name == "hr":
                     flow.line(2)
             continue
-        stack.append((name, hides))
+        if name == "svg" and drawn != "svg":
+            hides += 1  # of a drawing, only text elements and embedded HTML are read
+        elif drawn == "svg" and name in ("text", "foreignobject"):
+            hides -= 1
+        apart = name in APART or (drawn == "svg" and name in ("text", "foreignobject")) or (drawn == "math" and stack[-1][0] == "mfrac")
+        inside = "" if drawn and name in HTML_AGAIN else name if name in ("svg", "math") or (drawn == "svg" and name == "text") else drawn
+        stack.append((name, hides, inside))
         unseen += hides
         if unseen:
             continue
+        flow.space = flow.space or apart
         if name == "table":
             flow.line(2)
             tables.append([])
@@ -213,7 +239,7 @@ def render(page: str | None) -> str:
             if tables:
                 flows.append(_Flow())
             else:
-                stack[-1] = ("span", False)  # a cell outside of a table is plain text
+                stack[-1] = ("span", 0, inside)  # a cell outside of a table is plain text
         elif name in ("ul", "ol", "menu"):
             flow.line(1 if lists else 2)
             start = _NUMBER.match(_attributes(rest).get("start", ""))

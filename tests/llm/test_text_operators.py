@@ -119,6 +119,11 @@ PAGES = {
     "<p class='nav hidden md' title=\"The hidden cost\">a<p data-x=' style=display:none'>b<p style='backface-visibility: hidden'>c": "a\n\nb\n\nc",
     "<p HIDDEN=''>no<p class=x style=display:none>no<p hidden style='display: flex'>a<p style='color:red;visibility:hidden !important'>no": "a",
     "<ol title=' start=7' start='2'><li>a</ol>": "2. a",
+    "If <math><mi>x</mi><mo>=</mo><mfrac><mn>1</mn><mn>2</mn></mfrac><mspace/><annotation>no</annotation></math> then": "If x= 1 2 then",
+    "<svg><title>no</title><desc>no<p>no</desc><defs><text>no</text></defs><defs/>no<g><text>Jan</text><text x='1'>Fe<tspan>b</tspan></text></g></svg>end": "Jan Feb end",
+    "<svg hidden><text>no</text></svg><svg><text style='display:none'>no</text><svg><text>a</text></svg><foreignObject><p>b</p></foreignObject></svg><svg/>c": "a\n\nb\n\nc",
+    "<p>a<svg><foreignObject><p>b</foreignObject><desc>no</desc>no</svg>": "a\n\nb",
+    "<svg><path d='M0'><p>after a drawing left open": "after a drawing left open",
     "": "",
 }
 
