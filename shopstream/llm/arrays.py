@@ -17,6 +17,8 @@ _PLACE = _random.integers(0, 2**63, 4096, dtype=np.uint64) * np.uint64(2) + np.u
 #: Bytes with A-Z in lower case.
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
+#: Bytes as they are.
+EXACT = np.arange(256, dtype=np.uint8)
 #: True for the bytes between words: space and the controls from tab to return.
 WHITE = np.zeros(256, dtype=bool)
 WHITE[[32, *range(9, 14)]] = True
@@ -51,8 +53,8 @@ def _places(n: int) -> np.ndarray:
     return np.concatenate([_PLACE, mix(np.arange(len(_PLACE), n, dtype=np.uint64)) | np.uint64(1)])
 
 
-def word_hashes(data: np.ndarray, bounds: np.ndarray, gap: np.ndarray = WHITE) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash of every word in lower case, and the index of each row's first word.
+def find_words(data: np.ndarray, bounds: np.ndarray, gap: np.ndarray = WHITE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which bytes lie in words, where each word begins, and the index of each row's first word.
 
     Words are the longest runs of bytes outside ``gap`` within one row.
     """
@@ -62,15 +64,20 @@ def word_hashes(data: np.ndarray, bounds: np.ndarray, gap: np.ndarray = WHITE) -
     edges = bounds[:-1][bounds[:-1] < len(data)]
     begins[edges] = inside[edges]
     starts = np.flatnonzero(begins)
-    first = np.searchsorted(starts, bounds)
+    return inside, starts, np.searchsorted(starts, bounds)
+
+
+def word_hashes(data: np.ndarray, bounds: np.ndarray, gap: np.ndarray = WHITE, letters: np.ndarray = LOWER) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every word, and the index of each row's first word; ``letters`` maps bytes that count as equal."""
+    inside, starts, first = find_words(data, bounds, gap)
     if not len(starts):
         return np.zeros(0, np.uint64), first
-    letters = LOWER[data[inside]]
+    held = letters[data[inside]]
     heads = (np.cumsum(inside, dtype=np.int64) - 1)[starts]
-    lengths = np.diff(heads, append=len(letters))
-    place = np.arange(len(letters)) - np.repeat(heads, lengths)
+    lengths = np.diff(heads, append=len(held))
+    place = np.arange(len(held)) - np.repeat(heads, lengths)
     with np.errstate(over="ignore"):
-        return mix(np.add.reduceat(_BYTE[letters] * _places(int(lengths.max()))[place], heads)), first
+        return mix(np.add.reduceat(_BYTE[held] * _places(int(lengths.max()))[place], heads)), first
 
 
 def shingle_sets(data: np.ndarray, bounds: np.ndarray, width: int) -> list[np.ndarray]:

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstream.llm import decontaminate, exact_dedup, hidden_markov, html_text, jaccard_join, language_id, packing, sharding, token_counts, warc
+from shopstream.llm import decontaminate, exact_dedup, hidden_markov, html_text, jaccard_join, language_id, packing, repeated_spans, sharding, token_alignment, token_counts, warc, whitening
 from shopstream.llm.tables import read, stored
 from shopstream.session import work_dir
 
@@ -93,3 +93,26 @@ def text_likelihoods(spark: SparkSession, root: str) -> DataFrame:
     counts = stored(hidden_markov.count_words(texts), "word-counts")
     scores = hidden_markov.score(documents, counts, hidden_markov.train(texts))
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two public tokenizers line up in each document."""
+    found = token_alignment.align_tokens(
+        read(spark, root, "documents"), default_tokenizer("byte_bpe_50k.tiktoken"), default_tokenizer("piece_bpe_32k.model"))
+    return found.select(
+        "doc_id", F.col("n_first").alias("n_a"), F.col("n_second").alias("n_b"), "n_groups", "n_links", "n_best", "count_sum",
+        F.when(F.col("n_links") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Each embedding along the 32 main directions of all, with unit spread in each."""
+    vectors = read(spark, root, "embeddings").select("vec_id", whitening.on_grid("embedding", 64, 1_000_000).alias("vector"))
+    directions = F.arrays_zip(F.transform("whitened", lambda _, k: k + 1).alias("component"), "whitened", "explained")
+    found = whitening.whiten(vectors).select("vec_id", "n", "deviation", "identity_error", F.inline(directions))
+    return found.select("vec_id", "component", "n", "deviation", "whitened", "explained", "identity_error")
+
+
+def texts_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """What stays of each document without passages of 35 words that occur twice."""
+    found = repeated_spans.remove_repeats(read(spark, root, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

@@ -9,6 +9,7 @@ stated rule, so the counts add up to the document's.
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,7 +18,9 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s++$|\s+(?!\S)|\s"""
+#: White space long enough to exhaust the backtracking of ``PATTERN``.
+LONG_GAP = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}+")
 #: Where a token that crosses a boundary counts: the section of its first byte, its last, or most bytes (the earlier if equal).
 RULES = ("first", "last", "most")
 
@@ -33,6 +36,17 @@ def load_encoding(ranks: str) -> tuple[tiktoken.Encoding, np.ndarray]:
     return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=table, special_tokens={}), sizes
 
 
+def encode_whole(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
+    """Ids of a text; strings of special tokens in it are plain text.
+
+    ``PATTERN`` parts white space before its last character if a word follows. Long white
+    space is cut there beforehand, which changes no token.
+    """
+    cuts = [0, *(gap.end() - 1 for gap in LONG_GAP.finditer(text) if gap.end() < len(text)), len(text)]
+    parts = [encoding.encode_to_numpy(text[a:b], disallowed_special=()) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+    return parts[0] if len(parts) == 1 else np.concatenate(parts)
+
+
 def attribute(ends: np.ndarray, bounds: np.ndarray, rule: str) -> np.ndarray:
     """How many tokens, given where each ends, count for each stretch between ``bounds``."""
     starts = np.concatenate([[0], ends[:-1]])
@@ -68,7 +82,7 @@ def count_tokens(documents: DataFrame, ranks: str, fields: tuple[str, ...] = ("t
                     parts = [t or "" for t in texts]
                     whole = "\n".join(parts)
                     raw = np.frombuffer(whole.encode(), np.uint8)
-                    ends = np.cumsum(sizes[encoding.encode_to_numpy(whole, disallowed_special=())])
+                    ends = np.cumsum(sizes[encode_whole(encoding, whole)])
                     chars = np.concatenate([[0], np.cumsum((raw & 0xC0) != 0x80)])
                     breaks = np.flatnonzero(raw == 10) + 1
                     edge = 0
