@@ -24,7 +24,7 @@ def open_index(spark: SparkSession, path: str, buckets: int = BUCKETS) -> str:
     name = f"digest_index_{hashlib.sha256(path.encode()).hexdigest()[:16]}"
     place = path.replace("'", "\\'")
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} (text_sha256 STRING, keep_id BIGINT, keep_row BIGINT, keep_batch STRING) USING parquet "
+        f"CREATE TABLE IF NOT EXISTS {name} (text_sha256 STRING, keep_id BIGINT, keep_batch STRING) USING parquet "
         f"CLUSTERED BY (text_sha256) SORTED BY (text_sha256) INTO {buckets} BUCKETS LOCATION '{place}'")
     return name
 
@@ -37,7 +37,8 @@ def deduplicate(documents: DataFrame, index: str, batch: str, doc_id: str = "doc
     ``batch`` brought all go, and ``keep_id`` names the document that stayed then.
     Of rows that repeat both id and text, one stays. A row without an id stays only
     if all its equals lack one too. ``group_size`` counts the equal texts of this
-    batch. Adding a batch again under its own name gives the same result.
+    batch. Adding a batch again under its own name gives the same result,
+    however its rows are divided into partitions then.
     """
     spark = documents.sparkSession
     rows = stored(documents.select(
@@ -46,8 +47,8 @@ def deduplicate(documents: DataFrame, index: str, batch: str, doc_id: str = "doc
     groups = stored(rows.groupBy("text_sha256").agg(
         F.max(F.struct("doc_id", "row")).alias("last"), F.count("*").alias("group_size")), "dedup-groups")
     fresh = groups.repartition(buckets, "text_sha256").hint("merge").join(spark.table(index), "text_sha256", "left_anti")
-    fresh.select("text_sha256", F.col("last.doc_id").alias("keep_id"), F.col("last.row").alias("keep_row"), F.lit(batch).alias("keep_batch")).write.insertInto(index)
-    settled = stored(groups.hint("merge").join(spark.table(index), "text_sha256").drop("last"), "dedup-settled")
+    fresh.select("text_sha256", F.col("last.doc_id").alias("keep_id"), F.lit(batch).alias("keep_batch")).write.insertInto(index)
+    settled = stored(groups.hint("merge").join(spark.table(index), "text_sha256"), "dedup-settled")
     return rows.join(settled, "text_sha256").select(
         "doc_id", "keep_id", "group_size",
-        ((F.col("keep_batch") == batch) & (F.col("keep_row") == F.col("row"))).alias("kept"), "text_sha256")
+        ((F.col("keep_batch") == batch) & (F.col("last.row") == F.col("row"))).alias("kept"), "text_sha256")

@@ -29,8 +29,8 @@ END_ID = 2
 #: Tokens of one range of the curve; its last sequence alone is padded.
 RANGE_TOKENS = 2_000_000
 DIMENSIONS, BITS = 3, 10
-#: Words whose ids an encoder remembers before it starts afresh.
-REMEMBERED = 800_000
+#: Words whose ids an encoder remembers before it forgets all but the most frequent third.
+REMEMBERED = 240_000
 
 
 class _Numbered(dict):
@@ -91,10 +91,16 @@ class WordEncoder:
         self.closes = np.zeros(max(self.whole.get_vocab().values()) + 1, bool)
         suffix = spec["model"]["end_of_word_suffix"]
         self.closes[[i for t, i in self.whole.get_vocab().items() if t.endswith(suffix)]] = True
-        self._forget()
+        self.words, self.parts, self.word_ids, self.part_ids = _Numbered(), _Numbered(), _Ids(), _Ids()
+        self.seen = np.zeros(0, np.int64)
 
     def _forget(self) -> None:
+        kept = np.sort(self.seen.argsort()[-REMEMBERED // 3 :])
+        words, ids = list(self.words), self.word_ids.take(kept)
         self.words, self.parts, self.word_ids, self.part_ids = _Numbered(), _Numbered(), _Ids(), _Ids()
+        self.words.update(zip(map(words.__getitem__, kept.tolist()), range(len(kept))))
+        self.word_ids.add(*ids)
+        self.seen = self.seen[kept] // 2  # so that words of former texts give way in time
 
     def _learn(self) -> None:
         new, self.words.new = self.words.new, []
@@ -105,12 +111,13 @@ class WordEncoder:
         numbers, counts = [], []
         rare = [k for k, word in enumerate(new) if self.special.search(word)] if self.special.search(" ".join(new)) else []
         for word in plain:
-            found = [self.parts[p] for p in self.split.findall(word)]
+            found = [self.parts[p] for p in ((word,) if word.isalpha() else self.split.findall(word))]
             numbers += found
             counts.append(len(found))
         parts, self.parts.new = self.parts.new, []
-        for k in range(0, len(parts), 1000):
-            flat = np.array(self.pieces.encode(" ".join(parts[k : k + 1000]), add_special_tokens=False).ids, np.int32)
+        for k in range(0, len(parts), 200):
+            (found,) = self.pieces.encode_batch_fast([" ".join(parts[k : k + 200])], add_special_tokens=False)
+            flat = np.array(found.ids, np.int32)
             ends = np.flatnonzero(self.closes[flat]) + 1
             self.part_ids.add(flat, np.diff(ends, prepend=0))
         flat, sizes = self.part_ids.take(np.array(numbers, np.int64))
@@ -125,9 +132,13 @@ class WordEncoder:
         """The ids of all texts in a row, and how many each has."""
         if len(self.words) > REMEMBERED:
             self._forget()
-        numbers = [np.fromiter(map(self.words.__getitem__, text.split(" ")), np.int64) for text in texts]
+        numbers = [np.fromiter(map(self.words.__getitem__, text.replace("\n", " ").split(" ")), np.int64) for text in texts]
         self._learn()
-        flat, sizes = self.word_ids.take(np.concatenate(numbers) if numbers else np.zeros(0, np.int64))
+        every = np.concatenate(numbers) if numbers else np.zeros(0, np.int64)
+        uses = np.bincount(every, minlength=len(self.words))
+        uses[: len(self.seen)] += self.seen
+        self.seen = uses
+        flat, sizes = self.word_ids.take(every)
         ends = np.concatenate([[0], np.cumsum(sizes)])[np.cumsum([0, *map(len, numbers)])]
         return flat, np.diff(ends)
 
