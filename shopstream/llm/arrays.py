@@ -24,7 +24,7 @@ WHITE = np.zeros(256, dtype=bool)
 WHITE[[32, *range(9, 14)]] = True
 
 
-def pieces(batch: pa.RecordBatch, column: str = "text") -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+def pieces(batch: pa.RecordBatch, column: str = "text", size: int = PIECE_BYTES) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Slices of ``batch`` with their text bytes and the bounds of each row; null is empty."""
     texts = batch.column(column).cast(pa.large_string()).fill_null("")
     if not len(texts):
@@ -34,7 +34,7 @@ def pieces(batch: pa.RecordBatch, column: str = "text") -> Iterator[tuple[pa.Rec
     data = np.frombuffer(held, dtype=np.uint8) if held is not None and held.size else np.zeros(0, np.uint8)
     row = 0
     while row < len(texts):
-        end = max(row + 1, int(np.searchsorted(bounds, bounds[row] + PIECE_BYTES, side="right")) - 1)
+        end = max(row + 1, int(np.searchsorted(bounds, bounds[row] + size, side="right")) - 1)
         own = bounds[row : end + 1]
         yield batch.slice(row, end - row), data[own[0] : own[-1]], own - own[0]
         row = end

@@ -26,8 +26,8 @@ from shopstream.llm import arrays
 from shopstream.llm.tables import stored
 from shopstream.llm.token_counts import encode_whole, load_encoding
 
-#: Tokens that are worked on at once; a longer document is a piece of its own.
-PIECE_TOKENS = 1 << 20
+#: Bytes and tokens that are worked on at once; a longer document is a piece of its own.
+PIECE_BYTES, PIECE_TOKENS = 1 << 20, 1 << 18
 #: Where a common end is sought first, counted from the middle.
 NEAR = (0, 1, -1, 2, -2, 3, -3)
 
@@ -106,13 +106,13 @@ def _binary(values: np.ndarray, counts: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))])
 
 
-def _encoded(documents: DataFrame, ranks: str, pieces: str) -> DataFrame:
+def _encoded(documents: DataFrame, ranks: str, pieces: str, kind: str) -> DataFrame:
     """The ids of both tokenizers and, for each token, whether a group ends with it."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding, sizes = load_encoding(ranks)
         model = PieceModel(pieces)
         for batch in batches:
-            for rows, data, bounds in arrays.pieces(batch):
+            for rows, data, bounds in arrays.pieces(batch, size=PIECE_BYTES):
                 texts = [t or "" for t in rows.column("text").to_pylist()]
                 own = [encode_whole(encoding, f" {t}") if t else np.zeros(0, np.uint32) for t in texts]
                 first, n_first = np.concatenate(own).astype(np.int64), np.array([len(x) for x in own], np.int64)
@@ -129,8 +129,8 @@ def _encoded(documents: DataFrame, ranks: str, pieces: str) -> DataFrame:
                 first_ends, second_ends = np.zeros(len(first), np.uint8), np.zeros(len(second), np.uint8)
                 first_ends[cuts], second_ends[np.searchsorted(other, ends[cuts])] = 1, 1
                 yield pa.RecordBatch.from_arrays([
-                    rows.column("doc_id"), _binary(first.astype("<u4"), n_first), _binary(first_ends, n_first),
-                    _binary(second.astype("<u4"), n_second), _binary(second_ends, n_second)],
+                    rows.column("doc_id"), _binary(first.astype(kind), n_first), _binary(first_ends, n_first),
+                    _binary(second.astype(kind), n_second), _binary(second_ends, n_second)],
                     names=["doc_id", "first", "first_ends", "second", "second_ends"])
 
     return documents.mapInArrow(encode, _ENCODED)
@@ -144,13 +144,13 @@ def _held(column: pa.Array, kind: str) -> tuple[np.ndarray, np.ndarray]:
     return values, np.diff(offsets).astype(np.int64) // values.itemsize
 
 
-def _tokens(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, tuple[np.ndarray, ...]]]:
+def _tokens(batch: pa.RecordBatch, kind: str) -> Iterator[tuple[pa.RecordBatch, tuple[np.ndarray, ...]]]:
     """Parts of a batch with each tokenizer's ids, the ends of groups among them and the tokens of each row."""
     sizes, row = np.cumsum(pc.binary_length(batch.column("first_ends")).to_numpy()), 0
     while row < batch.num_rows:
         end = max(row + 1, int(np.searchsorted(sizes, (sizes[row - 1] if row else 0) + PIECE_TOKENS, side="right")))
         part = batch.slice(row, end - row)
-        yield part, tuple(x for side in ("first", "second") for x in (_held(part.column(side), "<u4")[0], *_held(part.column(f"{side}_ends"), "?")))
+        yield part, tuple(x for side in ("first", "second") for x in (_held(part.column(side), kind)[0], *_held(part.column(f"{side}_ends"), "?")))
         row = end
 
 
@@ -158,12 +158,12 @@ def _links(first: np.ndarray, first_ends: np.ndarray, second: np.ndarray, second
     return first[first_ends].astype(np.int64) << 32 | second[second_ends]
 
 
-def _pair_counts(encoded: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+def _pair_counts(encoded: DataFrame, kind: str) -> tuple[np.ndarray, np.ndarray]:
     """Every linked pair of ids in order, and how often it is linked."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
         for batch in batches:
-            for _, (a, a_ends, _, b, b_ends, _) in _tokens(batch):
+            for _, (a, a_ends, _, b, b_ends, _) in _tokens(batch, kind):
                 new, n = np.unique(_links(a, a_ends, b, b_ends), return_counts=True)
                 every, place = np.unique(np.concatenate([pairs, new]), return_inverse=True)
                 counts = np.bincount(place, np.concatenate([counts, n]), len(every)).astype(np.int64)
@@ -190,12 +190,13 @@ def align_tokens(documents: DataFrame, ranks: str, pieces: str, doc_id: str = "d
     groups, each with the first tokenizer's ids before the bar. Repeated rows count each.
     """
     rows = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
-    encoded = stored(_encoded(rows, ranks, pieces), "aligned-tokens")
-    pairs, counts = _pair_counts(encoded)
+    size = max(len(load_encoding(ranks)[1]), len(PieceModel(pieces).sizes))
+    kind = "<u2" if size <= 1 << 16 else "<u4"
+    encoded = stored(_encoded(rows, ranks, pieces, kind), "aligned-tokens")
+    pairs, counts = _pair_counts(encoded, kind)
     partners = (pairs & 0xFFFFFFFF).astype(np.int64)
     best = np.zeros(int(partners.max(initial=0)) + 1, np.int64)
     np.maximum.at(best, partners, counts)
-    size = max(len(load_encoding(ranks)[1]), len(PieceModel(pieces).sizes))
     table = documents.sparkSession.sparkContext.broadcast((pairs, counts, best))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -203,7 +204,7 @@ def align_tokens(documents: DataFrame, ranks: str, pieces: str, doc_id: str = "d
         # every id with what may follow it: more ids, the other tokenizer's, the next group or nothing
         written = pa.array([f"{i}{mark}" for mark in (",", "|", ";", "") for i in range(size)])
         for batch in batches:
-            for part, (a, a_ends, n_a, b, b_ends, n_b) in _tokens(batch):
+            for part, (a, a_ends, n_a, b, b_ends, n_b) in _tokens(batch, kind):
                 links = _links(a, a_ends, b, b_ends)
                 n = counts[np.searchsorted(pairs, links)] if len(links) else links
                 groups = _sums(a_ends, n_a)
@@ -213,8 +214,8 @@ def align_tokens(documents: DataFrame, ranks: str, pieces: str, doc_id: str = "d
                 closes = b_ends.astype(np.int64) * 2
                 closes[np.cumsum(n_b)[n_b > 0] - 1] = 3
                 order = np.empty(len(a) + len(b), np.int64)
-                order[np.arange(len(a)) + before_a] = a + a_ends.astype(np.int64) * size
-                order[np.arange(len(b)) + before_b] = b + closes * size
+                order[np.arange(len(a)) + before_a] = a.astype(np.int64) + a_ends.astype(np.int64) * size
+                order[np.arange(len(b)) + before_b] = b.astype(np.int64) + closes * size
                 offsets = pa.array(np.concatenate([[0], np.cumsum(n_a + n_b)]), pa.int32())
                 text = pc.binary_join(pa.ListArray.from_arrays(offsets, written.take(pa.array(order))), "")
                 yield pa.RecordBatch.from_arrays([
