@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from shopstream.session import work_dir
+
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its (possibly distributed) filesystem."""
@@ -38,3 +40,14 @@ def last_finished(spark: SparkSession, path: str, partition: str) -> int | None:
 def overwrite_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Replace the table at ``path`` with ``df``; running it twice leaves one copy."""
     df.write.mode("overwrite").format(fmt).save(path)
+
+
+def written(df: DataFrame, step: str) -> DataFrame:
+    """``df`` written to a fresh folder under the shared checkpoint directory and read back.
+
+    For rows that several later steps read: they are computed once, and a lost executor
+    costs no more than its own tasks.
+    """
+    path = work_dir(df.sparkSession, step)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -14,13 +14,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from shopstream.functions.orders import ORDER_FIELDS
-from shopstream.operators import archive, customers, dashboard, kpi, offsets, parse, products, quality, star, trends
+from shopstream.operators import anomalies, archive, customers, dashboard, kpi, offsets, parse, products, quality, sessions, star, summaries, trends
 from shopstream.plans import archive as archive_jobs
 from shopstream.plans import kpi_batch, publish, resume, store
 from shopstream.session import work_dir
 from shopstream.sources import tables
 from shopstream.sources.topic import replay_topic_dump, topic_file_stream
-from shopstream.streaming import live_orders, revenue_trend as trend_stream, star_schema
+from shopstream.streaming import bounded_dedup, headline, live_orders, payment_alerts as alert_stream, per_customer, revenue_trend as trend_stream, star_schema
 
 
 def _messages(spark: SparkSession, root: str) -> DataFrame:
@@ -201,6 +201,25 @@ def customer_retention(spark: SparkSession, root: str) -> DataFrame:
     return customers.customer_retention(_clean(spark, root))
 
 
+def customer_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Buying sessions: orders of a customer less than 30 minutes apart."""
+    return sessions.customer_sessions(sessions.timed_orders(parse.fact_orders_deduplicated(_messages(spark, root))))
+
+
+def category_revenue_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Hours in which a category's revenue is far from that of the same hour on earlier days."""
+    return anomalies.category_revenue_anomalies(_clean(spark, root), _catalog(spark, root), _messages(spark, root))
+
+
+def city_range_summary(
+    spark: SparkSession, root: str, first_day: date = date(2026, 3, 8), last_day: date = date(2026, 3, 21),
+) -> DataFrame:
+    """Customers and order values per city for a range of days, from stored daily summaries alone."""
+    out = work_dir(spark, "city_range_summary")
+    summaries.city_days(_clean(spark, root)).write.parquet(f"{out}/city_days")
+    return summaries.city_range_summary(spark.read.parquet(f"{out}/city_days"), first_day, last_day)
+
+
 # --- dashboard over the live store ------------------------------------------------------
 
 def scan_live_projected(spark: SparkSession, root: str) -> DataFrame:
@@ -269,6 +288,11 @@ def consumer_lag(spark: SparkSession, root: str) -> DataFrame:
     return offsets.consumer_lag(tables.offset_commits(spark, root), _messages(spark, root))
 
 
+def processing_delay(spark: SparkSession, root: str) -> DataFrame:
+    """How long records waited for each consumer group, by hour of arrival."""
+    return offsets.processing_delay(_messages(spark, root), tables.offset_commits(spark, root))
+
+
 def stream_resume(spark: SparkSession, root: str) -> DataFrame:
     return resume.stream_resume(
         _messages(spark, root), tables.offset_commits(spark, root), tables.live_store(spark, root),
@@ -405,3 +429,43 @@ def stream_revenue_trend(spark: SparkSession, root: str) -> DataFrame:
     out = work_dir(spark, "stream_revenue_trend")
     trend_stream.start_revenue_trend(_topic(spark, root), f"{out}/trend", f"{out}/_checkpoint").awaitTermination()
     return trend_stream.read_trend(spark, f"{out}/trend")
+
+
+def customer_tier_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each customer's loyalty tiers with start and end, kept current by a stream."""
+    out = work_dir(spark, "customer_tier_history")
+    per_customer.start_tier_history(_topic(spark, root), f"{out}/tables", f"{out}/_checkpoint").awaitTermination()
+    return per_customer.read_tier_history(spark, f"{out}/tables")
+
+
+def orders_with_tier(spark: SparkSession, root: str) -> DataFrame:
+    """Fact rows with the loyalty tier that their customer had when they ordered."""
+    return per_customer.orders_with_tier(parse.fact_orders(_messages(spark, root)), customer_tier_history(spark, root))
+
+
+def stream_customer_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """The buying sessions as a stream keeps them."""
+    out = work_dir(spark, "stream_customer_sessions")
+    per_customer.start_customer_sessions(_topic(spark, root), f"{out}/tables", f"{out}/_checkpoint").awaitTermination()
+    return per_customer.read_customer_sessions(spark, f"{out}/tables")
+
+
+def payment_failure_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """An alert for every third failed payment of a customer within a day."""
+    out = work_dir(spark, "payment_failure_alerts")
+    alert_stream.start_payment_alerts(_topic(spark, root), f"{out}/alerts", f"{out}/_checkpoint").awaitTermination()
+    return alert_stream.read_payment_alerts(spark, f"{out}/alerts")
+
+
+def stream_dedup_bounded(spark: SparkSession, root: str) -> DataFrame:
+    """Order records after deduplication with a memory of one hour, in several micro-batches."""
+    out = work_dir(spark, "stream_dedup_bounded")
+    bounded_dedup.start_bounded_dedup(_topic_in_parts(spark, root, out), f"{out}/tables", f"{out}/_checkpoint").awaitTermination()
+    return bounded_dedup.read_kept(spark, f"{out}/tables")
+
+
+def stream_headline_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Total revenue, orders and average order value at the end of each minute."""
+    out = work_dir(spark, "stream_headline_totals")
+    headline.start_headline_totals(_topic(spark, root), f"{out}/tables", f"{out}/_checkpoint").awaitTermination()
+    return headline.read_headline_totals(spark, f"{out}/tables")

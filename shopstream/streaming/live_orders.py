@@ -157,20 +157,20 @@ def compact_live_orders(spark: SparkSession, out_root: str) -> DataFrame:
 
 # --- running KPIs -------------------------------------------------------------------
 
-def changed_orders(topic: DataFrame) -> DataFrame:
-    """Orders whose winning record came with the current micro-batch; ``known`` if they had another before.
+def changed_orders(topic: DataFrame, fields: list[str] = KPI_FIELDS) -> DataFrame:
+    """``fields`` of orders whose winning record came with the current micro-batch; ``known`` if they had another before.
 
     Within a micro-batch ``current_timestamp`` is one fixed time, also when the batch is replayed.
     """
     now = F.current_timestamp()
-    version = F.struct(*ARRIVAL_ORDER, now.alias("received"), *KPI_FIELDS)
+    version = F.struct(*ARRIVAL_ORDER, now.alias("received"), *(f for f in fields if f not in ARRIVAL_ORDER))
     records = lenient_from_classified(classify_records(topic)).select("order_id", version.alias("version"))
     orders = records.groupBy("order_id").agg(
         F.min("version").alias("first"), F.min("version.received").alias("since"), F.max("version.received").alias("until")
     )
     known = (F.col("since") != now) | (F.col("until") != now)
     return orders.filter(F.col("first.received") == now).select(
-        "order_id", *[F.col(f"first.{f}").alias(f) for f in KPI_FIELDS], known.alias("known")
+        "order_id", *[F.col(f"first.{f}").alias(f) for f in fields], known.alias("known")
     )
 
 

@@ -8,10 +8,10 @@ import duckdb
 import pytest
 
 from shopstream import queries as q
-from shopstream.operators import archive, customers, dashboard, kpi, offsets, parse, products, quality, star, trends
+from shopstream.operators import anomalies, archive, customers, dashboard, kpi, offsets, parse, products, quality, sessions, star, trends
 from shopstream.plans import archive as archive_jobs
 from shopstream.plans import resume, store
-from shopstream.streaming import live_orders
+from shopstream.streaming import headline, live_orders, per_customer
 from tests.compare import assert_same_rows, rows_of
 from tests.conftest import data_root
 
@@ -82,6 +82,13 @@ ORACLES = {
     "customer_retention": (customers.COHORT_WEEKS_SQL, ["cohort_week", "week_number"]),
     "live_store_restore": (store.RESTORED_ORDERS_SQL, None),
     "archive_range_read": (archive_jobs.ORDERS_BETWEEN_SQL, None),
+    "processing_delay": (offsets.PROCESSING_DELAY_SQL, ["group_id", "hour"]),
+    "customer_sessions": (sessions.CUSTOMER_SESSIONS_SQL, ["customer_id", "session_start"]),
+    "stream_customer_sessions": (sessions.CUSTOMER_SESSIONS_SQL, ["customer_id", "session_start"]),
+    "customer_tier_history": (per_customer.TIER_HISTORY_SQL, ["customer_id", "valid_from"]),
+    "orders_with_tier": (per_customer.ORDERS_WITH_TIER_SQL, None),
+    "category_revenue_anomalies": (anomalies.CATEGORY_ANOMALIES_SQL, ["category", "hour"]),
+    "stream_headline_totals": (headline.HEADLINE_MINUTES_SQL, ["minute"]),
     "stream_live_orders": (live_orders.LIVE_ORDERS_SQL, ["order_id"]),
 }
 
