@@ -7,6 +7,9 @@ a field holds when the JSON is dirty.
 
 from __future__ import annotations
 
+import uuid
+from itertools import groupby
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -57,43 +60,60 @@ def is_valid_utf8(value: Column) -> Column:
     return F.is_valid_utf8(value.cast("string"))
 
 
+#: Names the wrapping of :func:`json_values`. No payload can know it, so none can end the wrapping itself.
+SEAL = f"seal_{uuid.uuid4().hex}"
+
+
 def json_values(text: Column, element: T.DataType) -> Column:
-    """Parse ``text`` as the only element of an array: ``values``, and ``end`` = 1 behind it.
+    """Parse ``text`` as the first of two elements of an array, a struct with the array as ``SEAL``.
 
-    Text behind the JSON value, which Spark's reader ignores at the top level,
-    so makes the array malformed or longer than one.
+    Spark's reader ignores what follows a JSON value at the top level. Here it would make
+    the array longer or malformed, or keep it from ending with the second element, which
+    bears the seal; :func:`is_one_value` tells.
     """
-    whole = T.StructType([T.StructField("values", T.ArrayType(element)), T.StructField("end", T.IntegerType())])
-    return F.from_json(F.concat(F.lit('{"values":['), text, F.lit('],"end":1}')), whole, JSON_OPTIONS)
+    if isinstance(element, T.StructType):
+        element = T.StructType([*element.fields, T.StructField(SEAL, T.StringType())])
+    last = f'["{SEAL}"]' if isinstance(element, T.ArrayType) else f'{{"{SEAL}":"{SEAL}"}}'
+    whole = T.StructType([T.StructField(SEAL, T.ArrayType(element))])
+    return F.from_json(F.concat(F.lit(f'{{"{SEAL}":['), text, F.lit(f",{last}]}}")), whole, JSON_OPTIONS)
+
 
+def the_value(values: Column | str = SEAL) -> Column:
+    """The parsed value in the array of :func:`json_values`."""
+    return F.get(values, F.lit(0))
 
-def is_one_value() -> Column:
-    """True when the columns of :func:`json_values` hold exactly one value of the wanted kind."""
-    return F.coalesce((F.size("values") == 1) & (F.col("end") == 1) & F.get("values", F.lit(0)).isNotNull(), F.lit(False))
+
+def is_one_value(element: type[T.DataType] = T.StructType, values: Column | str = SEAL) -> Column:
+    """True when the array of :func:`json_values` holds exactly one value of the wanted kind, and then the seal."""
+    last = F.get(values, F.lit(1))
+    sealed = {
+        T.StructType: lambda: last.getField(SEAL).isNotNull(),
+        T.MapType: lambda: F.map_contains_key(last, SEAL),
+        T.ArrayType: lambda: F.get(last, F.lit(0)) == SEAL,
+    }[element]()
+    return F.coalesce((F.size(values) == 2) & sealed & the_value(values).isNotNull(), F.lit(False))
 
 
 def _exact_type(name: str) -> T.DataType:
     return T.VariantType() if name in TEXT_FIELDS else T.StringType()
 
 
-def _may_be_misfit(fields: list[str]) -> Column:
+def may_hold_misfit(text: Column, fields: list[str]) -> Column:
     """True when a typed value could come from a JSON value of another type.
 
-    Spark turns a number, boolean, object or array in a text field into its text,
-    a bare NaN there into quoted text, and the string "NaN" in an amount into NaN.
-    Numbers hold no colon and at most one inner dash, which rules out times and UUIDs.
+    Spark turns a number, boolean, object or array in a text field into its text, and the
+    string "NaN" in an amount into NaN. So the text is searched for a text field's name
+    before anything but a string or null, an amount's name before a string, and for escaped
+    letters, which a name could hold.
     """
-    cond = F.lit(False)
-    for f in fields:
-        c = F.col(f)
-        if f in TEXT_FIELDS:
-            first = F.substring(c, 1, 1)
-            number = first.isin(list("-0123456789")) & ~c.contains(":") & ~(
-                (F.substring(c, 9, 1) == "-") & (F.substring(c, 14, 1) == "-"))
-            cond = cond | F.coalesce(number | first.isin(list('{["')) | c.isin("true", "false"), F.lit(False))
-        elif f in MONEY_FIELDS:
-            cond = cond | F.coalesce(F.isnan(c) | (F.abs(c) == float("inf")), F.lit(False))
-    return cond
+    def before(names: list[str], value: str) -> list[str]:
+        # names are told apart by their first letter, which spares most comparisons
+        first = [f"{letter}(?:{'|'.join(name[1:] for name in same)})" for letter, same in groupby(sorted(names), lambda name: name[0])]
+        return [f"""(?:{'|'.join(first)})["']\\s*+:\\s*+{value}"""] if names else []
+
+    texts, amounts = ([f for f in fields if f in kind] for kind in (TEXT_FIELDS, MONEY_FIELDS))
+    misfits = "|".join(before(texts, """[^"'\\sn]""") + before(amounts, """["']"""))
+    return text.rlike(f"""["'](?:{misfits})""") | (text.contains("\\u00") & text.rlike(r"\\u00[5-7]"))
 
 
 def parse_json_fields(df: DataFrame, text_col: str, fields: list[str], keep: list[str], is_object: str | None = None) -> DataFrame:
@@ -106,30 +126,31 @@ def parse_json_fields(df: DataFrame, text_col: str, fields: list[str], keep: lis
     with nothing behind it, gives all fields null; ``is_object`` names an
     optional column that tells.
 
-    Each parse sits in a generator, so filters and repeated references read its
-    output instead of cloning the parse per use. Rows whose typed values could
-    hide a misfit, a few in a thousand, are read a second time.
+    Generators hold the parse and its fields, so filters and repeated references
+    read their output instead of cloning the parse per use. Rows whose text could hold a
+    misfit, a few in a thousand, are read a second time with their JSON types.
     """
+    text = F.col(text_col)
     typed = T.StructType([ORDER_SCHEMA[f] for f in fields])
-    read = df.select(*keep, F.col(text_col).alias("_text"), F.inline(F.array(json_values(F.col(text_col), typed))))
-    flag = [is_one_value().alias(is_object)] if is_object else []
-    fast = read.select(*keep, "_text", *flag, F.inline_outer(F.when(is_one_value(), F.col("values"))))
-    unsure = fast.withColumn("_unsure", _may_be_misfit(fields))
     kinds = T.StructType([T.StructField(f, _exact_type(f)) for f in fields if f not in INT_FIELDS])
-    again = F.when(F.col("_unsure"), json_values(F.col("_text"), kinds))
-    both = unsure.select("*", F.inline(F.array(F.struct(again.alias("_again")))))
+    again = F.when(may_hold_misfit(text, fields), json_values(text, kinds))
+    read = df.select(*keep, F.inline(F.array(F.struct(
+        json_values(text, typed).getField(SEAL).alias("_typed"), again.getField(SEAL).alias("_again")))))
 
     def exact(f: str) -> Column:
-        value = F.get("_again.values", F.lit(0)).getField(f)
+        typed_value, value = F.col(f), the_value("_again").getField(f)
         if f in INT_FIELDS:
-            return F.col(f)
+            return typed_value.alias(f)
         if f in TEXT_FIELDS:
-            fits = (F.schema_of_variant(value) == "STRING") & (value.cast("string") == F.col(f))
+            fits = (F.schema_of_variant(value) == "STRING") & (value.cast("string") == typed_value)
         else:  # a bare NaN or Infinity reads as quoted text, a string as its text
-            fits = ~(F.isnan(f) | (F.abs(F.col(f)) == float("inf"))) | ~value.rlike("^[A-Za-z+-]")
-        return F.when(~F.col("_unsure") | fits, F.col(f)).alias(f)
+            fits = ~(F.isnan(typed_value) | (F.abs(typed_value) == float("inf"))) | ~value.rlike("^[A-Za-z+-]")
+        return F.when(F.col("_again").isNull() | fits, typed_value).alias(f)
 
-    return both.select(*keep, *([is_object] if is_object else []), *[exact(f) for f in fields])
+    one = is_one_value(values="_typed")
+    flag = [one.alias(is_object)] if is_object else []
+    orders = read.select(*keep, "_again", *flag, F.inline_outer(F.when(one, F.array(the_value("_typed")))))
+    return orders.select(*keep, *([is_object] if is_object else []), *[exact(f) for f in fields])
 
 
 def parse_order_columns(df: DataFrame, text_col: str, keep: list[str], is_object: str | None = None) -> DataFrame:

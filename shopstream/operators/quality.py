@@ -17,6 +17,7 @@ from shopstream.functions.orders import (
     is_one_value,
     json_values,
     parse_json_fields,
+    the_value,
 )
 from shopstream.functions.time import event_time
 
@@ -106,7 +107,7 @@ QUALITY_CHECKS = [
 def store_checks(store: DataFrame) -> DataFrame:
     """Per document, which quality checks it fails."""
     read = store.select("doc_id", F.inline(F.array(json_values(F.col("doc"), T.MapType(T.StringType(), T.VariantType())))))
-    docs = read.select("doc_id", F.explode(F.array(F.when(is_one_value(), F.get("values", F.lit(0))))).alias("fields"))
+    docs = read.select("doc_id", F.explode(F.array(F.when(is_one_value(T.MapType), the_value()))).alias("fields"))
 
     def text(name: str) -> F.Column:
         value = F.try_element_at("fields", F.lit(name))
