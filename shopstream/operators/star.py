@@ -8,7 +8,7 @@ large as the fact.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopstream.functions import oracle
@@ -110,27 +110,29 @@ def price_orders(clean: DataFrame) -> DataFrame:
     Floors: quantity 1, unit price 5, shipping 3. Discount and tax apply once
     per order. The expected total is computed in decimal and rounded half-up
     to cents; a stored total may differ by up to half a cent per unit plus
-    one, because producers total the unrounded price.
+    one, because producers total the unrounded price. Orders with an amount that the
+    decimal can't hold are computed in doubles.
     """
     q = F.greatest(F.col("quantity"), F.lit(1))
     price = F.greatest(F.col("unit_price"), F.lit(5.0))
     shipping = F.greatest(F.col("shipping_cost"), F.lit(3.0))
-    expected = F.round(
-        price.try_cast(DECIMAL) * q.cast("decimal(10,0)")
-        - F.col("discount").try_cast(DECIMAL)
-        + F.col("tax").try_cast(DECIMAL)
-        + shipping.try_cast(DECIMAL),
-        2,
-    )
-    gap = F.col("total_amount").try_cast(DECIMAL) - expected
+    parts = [price, F.col("discount"), F.col("tax"), shipping]
+
+    def total(unit: Column, less: Column, tax: Column, ship: Column, quantity: Column) -> Column:
+        return unit * quantity - less + tax + ship
+
+    exact = F.round(total(*(p.try_cast(DECIMAL) for p in parts), q.cast("decimal(10,0)")), 2)
+    expected = F.coalesce(exact.cast("double"), F.round(total(*parts, q.cast("double")), 2))
+    exact_gap = F.col("total_amount").try_cast(DECIMAL) - exact
+    gap = F.coalesce(exact_gap.cast("double"), F.col("total_amount") - expected)
     return clean.select(
         "order_id",
         q.cast("int").alias("quantity_used"),
         price.alias("price_used"),
         shipping.alias("shipping_used"),
-        expected.cast("double").alias("expected_total"),
-        gap.cast("double").alias("total_gap"),
-        (F.abs(gap.cast("double")) <= F.lit(0.005) * (q.cast("long") + 1) + F.lit(1e-9)).alias("within_rounding"),
+        expected.alias("expected_total"),
+        gap.alias("total_gap"),
+        (F.abs(gap) <= F.lit(0.005) * (q.cast("long") + 1) + F.lit(1e-9)).alias("within_rounding"),
     )
 
 

@@ -84,7 +84,7 @@ def read_tier_history(spark: SparkSession, out_root: str) -> DataFrame:
 
 def orders_with_tier(fact: DataFrame, history: DataFrame) -> DataFrame:
     """Fact rows with the tier that their customer had when they ordered; null if the time can't be read."""
-    timed = fact.withColumn("order_time", event_time(F.col("order_timestamp")))
+    timed = written(fact.withColumn("order_time", event_time(F.col("order_timestamp"))), "timed-orders")
     return as_of_join(timed, history, "customer_id", "order_time", "valid_from", ["loyalty_tier"])
 
 

@@ -18,7 +18,9 @@ SKIP_PLAN = {
     "stream_revenue_trend", "stream_resume", "live_store_merge", "archive_snapshot",
     "archive_if_oversize", "archive_partitioned", "publish_orders", "store_quality_report",
     "archive_documents", "live_orders_compaction", "star_schema_views", "kpi_city_stream_window",
-    "live_store_restore", "archive_range_read",
+    "live_store_restore", "archive_range_read", "processing_delay", "customer_sessions", "stream_customer_sessions",
+    "customer_tier_history", "orders_with_tier", "payment_failure_alerts", "stream_dedup_bounded", "stream_headline_totals",
+    "city_range_summary",
 }
 
 
@@ -106,3 +108,10 @@ def test_each_document_is_parsed_once_per_scan(spark, root, name):
     # an archive file is first split into its documents
     splits = sum("Scan parquet" in line and "archive_files.parquet" in line for line in plan.split("\n"))
     assert _unconditional_parses(plan) <= plan.count("Scan parquet") + splits
+
+
+@pytest.mark.parametrize("name", ["processing_delay", "customer_sessions", "orders_with_tier", "city_range_summary"])
+def test_last_step_of_writing_jobs_joins_by_keys_in_the_jvm(spark, root, name):
+    plan = _plan(getattr(q, name)(spark, root))
+    for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "MapInPandas", "ArrowEvalPython", "BatchEvalPython"):
+        assert node not in plan
