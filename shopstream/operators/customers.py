@@ -23,9 +23,11 @@ def sales_cube(clean: DataFrame, catalog: DataFrame) -> DataFrame:
         "city", F.col("catalog_category").alias("category"), utc_date(event_time(F.col("order_timestamp"))).alias("date"),
         "customer_id", "total_amount",
     )
-    cube = orders.cube(*CUBE).agg(
+    # the cube repeats each row once per subtotal, so it gets one row per customer and finest group
+    per_customer = orders.groupBy(*CUBE, "customer_id").agg(F.count(F.lit(1)).alias("n"), exact_sum(F.col("total_amount")).alias("amount"))
+    cube = per_customer.cube(*CUBE).agg(
         *[(F.grouping(c) == 0).alias(f"by_{c}") for c in CUBE],
-        F.count(F.lit(1)).alias("orders"), exact_sum(F.col("total_amount")).alias("revenue"),
+        F.sum("n").alias("orders"), exact_sum(F.col("amount")).alias("revenue"),
         F.count_distinct("customer_id").alias("customers"),
     )
     return cube.select(

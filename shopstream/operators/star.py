@@ -15,6 +15,7 @@ from shopstream.functions import oracle
 from shopstream.functions.joins import broadcast_if_small
 from shopstream.functions.orders import FACT_FIELDS, ORDER_FIELDS
 from shopstream.functions.time import calendar_parts, event_time
+from shopstream.plans.io import written
 
 
 def dim_customers(clean: DataFrame) -> DataFrame:
@@ -72,24 +73,41 @@ def latest_customer_tier(clean: DataFrame) -> DataFrame:
     )
 
 
-#: Tasks over which one customer's orders are dealt in a join.
+#: Tasks over which a hot customer's orders are dealt in a join.
 SALTS = 16
+#: A customer with more than one in this many orders is hot, so there are fewer hot customers than this.
+HOT_SHARE = 1000
+
+
+def customer_tiers(orders: DataFrame, tiers: DataFrame) -> DataFrame:
+    """``orders`` with the ``loyalty_tier`` that ``tiers``, one row per customer, has for their customer.
+
+    Only hot customers are dealt over ``SALTS`` tasks, their tier row repeated once
+    per task. Their list is broadcast; it has fewer than ``HOT_SHARE`` rows whatever the data.
+    """
+    total = orders.agg(F.count(F.lit(1))).scalar()
+    counts = orders.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n"))
+    hot = written(counts.where(F.col("n") * HOT_SHARE > total).select("customer_id", F.lit(SALTS).alias("_salts")), "hot-customers")
+
+    def salts(rows: DataFrame) -> DataFrame:
+        return rows.join(F.broadcast(hot), "customer_id", "left").withColumn("_salts", F.coalesce("_salts", F.lit(1)))
+
+    dealt = salts(orders).withColumn("_salt", F.pmod(F.xxhash64("order_id"), F.col("_salts")).cast("int"))
+    repeated = salts(tiers).select("customer_id", "loyalty_tier", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)).alias("_salt"))
+    return dealt.join(repeated, ["customer_id", "_salt"], "left").select(*orders.columns, "loyalty_tier")
 
 
 def star_join(clean: DataFrame, catalog: DataFrame) -> DataFrame:
     """Fact rows widened with tier, catalog category and calendar parts.
 
     Every lookup side is unique on its key, so the fact keeps its row count.
-    The catalog is broadcast after a size check. The tier table is joined on
-    the customer and a salt, so a customer with a large share of all orders is
-    dealt over ``SALTS`` tasks; each tier row is repeated once per salt.
+    The catalog is broadcast after a size check. Orders are parsed once and written,
+    as the customers' latest tiers are read from them before the join.
     """
-    tiers = latest_customer_tier(clean).select(
-        "customer_id", "loyalty_tier", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("_salt"))
+    orders = written(clean.select(*FACT_FIELDS, "loyalty_tier"), "wide-orders")
     categories = broadcast_if_small(catalog.select("product_id", "category"))
-    fact = clean.select(*FACT_FIELDS).withColumn("_salt", F.pmod(F.xxhash64("order_id"), F.lit(SALTS)).cast("int"))
     return (
-        fact.join(tiers, ["customer_id", "_salt"], "left")
+        customer_tiers(orders.drop("loyalty_tier"), latest_customer_tier(orders))
         .join(categories, "product_id", "left")
         .withColumns(calendar_parts(F.col("order_timestamp")))
         .select(*FACT_FIELDS, "loyalty_tier", "category", "date", "hour", "minute")

@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 from shopstream.functions import oracle
 from shopstream.functions.orders import ORDER_FIELDS, null_nan_money, parse_order_columns
 from shopstream.operators.archive import MIB, dated_documents, day_tiers, table_size
-from shopstream.plans.io import path_exists
+from shopstream.plans.io import path_exists, written
 
 
 MANIFEST_SCHEMA = "archive_id string, archived_at timestamp, record_count bigint, min_ts timestamp, max_ts timestamp"
-SORTED_SCHEMA = "doc_id string, inserted_at timestamp, doc string, order_id string, event_time timestamp, day date, tier string"
+MOVED_SCHEMA = "doc_id string, order_id string, day date, archive_id string"
 #: Files into which the documents of one day are spread.
 FILES_PER_DAY = 16
 
@@ -71,25 +71,19 @@ def archive_if_oversize(
     )
 
 
-def document_tiers(dated: DataFrame, threshold_mib: float = 300.0) -> DataFrame:
-    """Documents with their day and their tier, 'hot' or 'cold'."""
-    # One row per day: adaptive execution broadcasts it once its real size is known,
-    # without a separate pass over the store to count it.
-    tiers = day_tiers(dated, threshold_mib)
-    return dated.join(tiers, "day", "left").withColumn("tier", F.coalesce("tier", F.lit("hot")))
-
-
 def archive_partitioned(
     store: DataFrame, out_root: str, threshold_mib: float = 300.0, archive_time: datetime | None = None
 ) -> DataFrame:
     """Move older days into a cold archive partitioned by day; keep the hot store under the threshold.
 
     Layout under ``out_root``:
-    ``sorted/archive_id=<id>/tier=<t>/`` the documents of this move by tier,
     ``cold/archive_id=<id>/day=<d>/`` JSON lines (one document each),
-    ``manifests/<id>/`` the manifest row, ``hot/archive_id=<id>/`` the new hot version.
+    ``moved/archive_id=<id>/`` which documents these are,
+    ``manifests/<id>/`` the manifest row.
 
-    The manifest commits a move. Documents of earlier committed moves are left out
+    The manifest commits a move: from then on the moved documents are no part of the
+    hot store (:func:`hot_documents`), never before. Only they are written, and the rest of
+    the store stays where it is. Documents of earlier committed moves are left out
     of later ones, so the job can run again at any time, also after a stop between
     two steps and on a store that still holds what was moved. Returns the tier of
     every document, those moved earlier included.
@@ -98,30 +92,30 @@ def archive_partitioned(
     root = out_root.rstrip("/")
     archive_id = f"{archive_name(archive_time)[len('archive_'):]}-{uuid.uuid4().hex[:8]}"
     earlier = moved_documents(spark, root)
-    # 1. sort the remaining documents into tiers; later steps read these files
-    sorted_path = f"{root}/sorted/archive_id={archive_id}"
-    document_tiers(_not_moved(dated_documents(store), earlier), threshold_mib).write.mode("errorifexists").partitionBy("tier").parquet(sorted_path)
-    assigned = spark.read.schema(SORTED_SCHEMA).parquet(sorted_path)
+    left = _not_moved(dated_documents(store), earlier)
+    # 1. one narrow row per document, and a tier for each day, which all later steps go by
+    listed = written(left.select("doc_id", "order_id", "event_time", "day", F.octet_length("doc").alias("bytes")), "archive-documents")
+    tiers = written(day_tiers(listed, threshold_mib).withColumnRenamed("day", "_day"), "archive-days")
+    same_day = F.col("day").eqNullSafe(F.col("_day"))
+    assigned = listed.join(tiers, same_day)
     cold = assigned.filter(F.col("tier") == "cold")
     found = cold.agg(F.count("*").alias("n"), F.min("event_time").alias("min_ts"), F.max("event_time").alias("max_ts")).first()
 
     # 2. write the cold documents, one per line, and verify their count
     if found["n"]:
         cold_path = f"{root}/cold/archive_id={archive_id}"
-        lines = cold.select(F.translate("doc", "\r\n", "  ").alias("doc"), "day")
+        lines = left.join(tiers.filter("tier = 'cold'"), same_day, "left_semi").select(F.translate("doc", "\r\n", "  ").alias("doc"), "day")
         # a day's documents come from a few tasks, however large the day is
         dealt = lines.repartition("day", F.pmod(F.xxhash64("doc"), F.lit(FILES_PER_DAY)))
         dealt.write.mode("errorifexists").partitionBy("day").text(cold_path)
         read_back = spark.read.text(cold_path).count()
         if read_back != found["n"]:
-            raise RuntimeError(f"archive {archive_id}: wrote {found['n']} documents, read back {read_back}")
+            raise RuntimeError(f"archive {archive_id}: {found['n']} documents to move, read back {read_back}")
+        cold.select("doc_id", "order_id", "day").write.mode("errorifexists").parquet(f"{root}/moved/archive_id={archive_id}")
     # 3. manifest, only after the verified write
     _commit(spark, root, (archive_id, datetime.now(timezone.utc), found["n"], found["min_ts"], found["max_ts"]))
-    # 4. the new hot version without the moved documents
-    hot = assigned.filter(F.col("tier") == "hot").select("doc_id", "inserted_at", "doc")
-    hot.write.mode("errorifexists").parquet(f"{root}/hot/archive_id={archive_id}")
     result = assigned.select("doc_id", "order_id", "day", "tier")
-    return result if earlier is None else result.unionByName(earlier.select("doc_id", "order_id", "day", "tier"))
+    return result if earlier is None else result.unionByName(earlier.select("doc_id", "order_id", "day", F.lit("cold").alias("tier")))
 
 
 def _commit(spark: SparkSession, root: str, manifest: tuple) -> None:
@@ -143,8 +137,7 @@ def moved_documents(spark: SparkSession, out_root: str) -> DataFrame | None:
     committed = manifests(spark, out_root)
     if committed is None:
         return None
-    everything = spark.read.schema(f"{SORTED_SCHEMA}, archive_id string").parquet(f"{out_root.rstrip('/')}/sorted")
-    return everything.filter(F.col("tier") == "cold").join(committed, "archive_id", "left_semi")
+    return spark.read.schema(MOVED_SCHEMA).parquet(f"{out_root.rstrip('/')}/moved").join(committed, "archive_id", "left_semi")
 
 
 def _not_moved(dated: DataFrame, moved: DataFrame | None) -> DataFrame:
@@ -155,6 +148,11 @@ def _not_moved(dated: DataFrame, moved: DataFrame | None) -> DataFrame:
     return dated.join(taken, F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("day").eqNullSafe(F.col("_day")), "left_anti")
 
 
+def hot_documents(store: DataFrame, out_root: str) -> DataFrame:
+    """The hot store: documents of ``store`` that no committed move took, with their day and order."""
+    return _not_moved(dated_documents(store), moved_documents(store.sparkSession, out_root))
+
+
 def hot_and_cold(store: DataFrame, out_root: str) -> DataFrame:
     """Every document once: those of the store that no committed move took, and the cold archives.
 
@@ -163,7 +161,7 @@ def hot_and_cold(store: DataFrame, out_root: str) -> DataFrame:
     """
     spark = store.sparkSession
     committed = manifests(spark, out_root)
-    hot = _not_moved(dated_documents(store), moved_documents(spark, out_root)).select("doc", F.lit("hot").alias("tier"), "day")
+    hot = hot_documents(store, out_root).select("doc", F.lit("hot").alias("tier"), "day")
     if committed is None:
         return hot
     cold = spark.read.text(f"{out_root.rstrip('/')}/cold").join(committed, "archive_id", "left_semi")

@@ -62,7 +62,7 @@ def replay_topic_dump(messages: DataFrame, folder: str, chunks: int) -> list[str
     Each chunk holds a broker-time slice of every partition, written to
     ``<folder>/chunk-NNNNN/`` after the previous one, so a file stream over
     ``<folder>/*`` with ``maxFilesPerTrigger=1`` replays the topic in order,
-    one chunk per micro-batch.
+    one chunk per micro-batch. Records without a time are in the first chunk.
     """
     bounds = messages.agg(
         F.min(F.unix_micros("broker_ts")).alias("lo"), F.max(F.unix_micros("broker_ts")).alias("hi")
@@ -71,7 +71,7 @@ def replay_topic_dump(messages: DataFrame, folder: str, chunks: int) -> list[str
     span = max(1, (hi - lo + 1)) if lo is not None else 1
     paths = []
     chunk = F.floor((F.unix_micros("broker_ts") - F.lit(lo or 0)) * F.lit(chunks) / F.lit(span))
-    tagged = messages.withColumn("_chunk", chunk)
+    tagged = messages.withColumn("_chunk", F.coalesce(chunk, F.lit(0)))
     for i in range(chunks):
         path = f"{folder.rstrip('/')}/chunk-{i:05d}"
         tagged.filter(F.col("_chunk") == i).drop("_chunk").coalesce(1).write.mode("errorifexists").parquet(path)

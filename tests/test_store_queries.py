@@ -334,8 +334,11 @@ def test_archive_jobs(spark, store, scratch):
                  "tier": "hot" if _day(d) in hot_days else "cold"} for d in s.docs]
     assert_same_rows(tiers, expected, ["doc_id"])
     cold = spark.read.text(scratch + "/move/cold").count()
-    hot = spark.read.parquet(next(p for p in [scratch + "/move/hot/" + x for x in os.listdir(scratch + "/move/hot")]))
+    hot = archive_jobs.hot_documents(store_df, scratch + "/move")
+    assert sorted(r["doc_id"] for r in hot.collect()) == sorted(r["doc_id"] for r in expected if r["tier"] == "hot")
     assert cold + hot.count() == len(s.docs)
+    moved = {f for folder, _, files in os.walk(scratch + "/move") for f in [folder[len(scratch) + 6 :].split("/")[0]] if files}
+    assert moved <= {"cold", "moved", "manifests"}  # what stays hot isn't written again
     assert cold == sum(r["tier"] == "cold" for r in expected)
     manifest = spark.read.json(scratch + "/move/manifests/*").first()
     assert manifest["record_count"] == cold
@@ -368,7 +371,7 @@ def test_archive_move_survives_stops_and_reruns(spark, store, scratch, monkeypat
         m.setattr(archive_jobs, "_commit", lambda *a: (commit(*a), stop()))
         with pytest.raises(InterruptedError):
             archive_jobs.archive_partitioned(store_df, scratch, size_mib / 2)
-    check(True)  # committed, though the new hot version is missing
+    check(True)  # committed, though the job did not end
     for share in (2, 2, 4):
         tiers = archive_jobs.archive_partitioned(store_df, scratch, size_mib / share)
         assert tiers.count() == len(docs)
