@@ -122,6 +122,17 @@ def encode_orders(clean: DataFrame) -> DataFrame:
 DECIMAL = "decimal(30,10)"
 
 
+def _total_exactly(price: Column, discount: Column, tax: Column, shipping: Column, quantity: Column) -> Column:
+    price, discount, tax, shipping = (part.try_cast(DECIMAL) for part in (price, discount, tax, shipping))
+    return F.round(price * quantity.cast("decimal(10,0)") - discount + tax + shipping, 2)
+
+
+def order_total(price: Column, discount: Column, tax: Column, shipping: Column, quantity: Column) -> Column:
+    """An order's total from its parts, exact and rounded half-up to cents; in doubles where the decimal can't hold a part."""
+    exact = _total_exactly(price, discount, tax, shipping, quantity)
+    return F.coalesce(exact.cast("double"), F.round(price * quantity.cast("double") - discount + tax + shipping, 2))
+
+
 def price_orders(clean: DataFrame) -> DataFrame:
     """Re-price orders from their parts and measure each stored total's gap.
 
@@ -134,13 +145,8 @@ def price_orders(clean: DataFrame) -> DataFrame:
     q = F.greatest(F.col("quantity"), F.lit(1))
     price = F.greatest(F.col("unit_price"), F.lit(5.0))
     shipping = F.greatest(F.col("shipping_cost"), F.lit(3.0))
-    parts = [price, F.col("discount"), F.col("tax"), shipping]
-
-    def total(unit: Column, less: Column, tax: Column, ship: Column, quantity: Column) -> Column:
-        return unit * quantity - less + tax + ship
-
-    exact = F.round(total(*(p.try_cast(DECIMAL) for p in parts), q.cast("decimal(10,0)")), 2)
-    expected = F.coalesce(exact.cast("double"), F.round(total(*parts, q.cast("double")), 2))
+    parts = [price, F.col("discount"), F.col("tax"), shipping, q]
+    exact, expected = _total_exactly(*parts), order_total(*parts)
     exact_gap = F.col("total_amount").try_cast(DECIMAL) - exact
     gap = F.coalesce(exact_gap.cast("double"), F.col("total_amount") - expected)
     return clean.select(

@@ -14,9 +14,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from shopstream.functions.orders import ORDER_FIELDS
-from shopstream.operators import anomalies, archive, customers, dashboard, kpi, offsets, parse, products, quality, sessions, star, summaries, trends
+from shopstream.operators import affinity, anomalies, archive, customers, dashboard, forecast, kpi, offsets, parse, products, quality, repair, sessions, star, summaries, trends
 from shopstream.plans import archive as archive_jobs
-from shopstream.plans import kpi_batch, publish, resume, store
+from shopstream.plans import consolidation, kpi_batch, publish, resume, store
 from shopstream.session import work_dir
 from shopstream.sources import tables
 from shopstream.sources.topic import replay_topic_dump, topic_file_stream
@@ -211,6 +211,22 @@ def category_revenue_anomalies(spark: SparkSession, root: str) -> DataFrame:
     return anomalies.category_revenue_anomalies(_clean(spark, root), _catalog(spark, root), _messages(spark, root))
 
 
+def product_affinity(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of products that the same customers buy."""
+    return affinity.product_affinity(_clean(spark, root))
+
+
+def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Daily units per category for the coming week, and how the past one was forecast."""
+    messages = _messages(spark, root)
+    return forecast.demand_forecast(parse.clean_orders_with_records(messages), _catalog(spark, root), messages)
+
+
+def order_repair(spark: SparkSession, root: str) -> DataFrame:
+    """Deduplicated orders with their gaps filled from catalog, city and customer history."""
+    return repair.repair_orders(parse.dedup_orders(_messages(spark, root)), _clean(spark, root), _catalog(spark, root))
+
+
 def city_range_summary(
     spark: SparkSession, root: str, first_day: date = date(2026, 3, 8), last_day: date = date(2026, 3, 21),
 ) -> DataFrame:
@@ -354,6 +370,11 @@ def live_store_restore(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def archive_consolidation(spark: SparkSession, root: str) -> DataFrame:
+    """The overlapping archive snapshots merged into one archive by order date; returns its manifest."""
+    return consolidation.consolidate_archives(tables.archive_files(spark, root), work_dir(spark, "archive_consolidation"))
+
+
 def archive_range_read(
     spark: SparkSession, root: str, first_day: date = date(2026, 3, 1), last_day: date = date(2026, 3, 7), threshold_mib: float = 0,
 ) -> DataFrame:

@@ -8,9 +8,9 @@ import duckdb
 import pytest
 
 from shopstream import queries as q
-from shopstream.operators import anomalies, archive, customers, dashboard, kpi, offsets, parse, products, quality, sessions, star, trends
+from shopstream.operators import affinity, anomalies, archive, customers, dashboard, kpi, offsets, parse, products, quality, repair, sessions, star, trends
 from shopstream.plans import archive as archive_jobs
-from shopstream.plans import resume, store
+from shopstream.plans import consolidation, resume, store
 from shopstream.streaming import headline, live_orders, per_customer
 from tests.compare import assert_same_rows, rows_of
 from tests.conftest import data_root
@@ -88,6 +88,9 @@ ORACLES = {
     "customer_tier_history": (per_customer.TIER_HISTORY_SQL, ["customer_id", "valid_from"]),
     "orders_with_tier": (per_customer.ORDERS_WITH_TIER_SQL, None),
     "category_revenue_anomalies": (anomalies.CATEGORY_ANOMALIES_SQL, ["category", "hour"]),
+    "order_repair": (repair.REPAIRED_ORDERS_SQL, ["order_id"]),
+    "product_affinity": (affinity.PRODUCT_PAIRS_SQL, ["product_a", "product_b"]),
+    "archive_consolidation": (consolidation.CONSOLIDATED_DAYS_SQL, ["day"]),
     "stream_headline_totals": (headline.HEADLINE_MINUTES_SQL, ["minute"]),
     "stream_live_orders": (live_orders.LIVE_ORDERS_SQL, ["order_id"]),
 }

@@ -20,7 +20,7 @@ SKIP_PLAN = {
     "archive_documents", "live_orders_compaction", "star_schema_views", "kpi_city_stream_window",
     "live_store_restore", "archive_range_read", "processing_delay", "customer_sessions", "stream_customer_sessions",
     "customer_tier_history", "orders_with_tier", "payment_failure_alerts", "stream_dedup_bounded", "stream_headline_totals",
-    "city_range_summary",
+    "city_range_summary", "archive_consolidation",
 }
 
 
