@@ -12,6 +12,7 @@ from __future__ import annotations
 import html
 import re
 import unicodedata
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -47,8 +48,9 @@ CLOSES = {
 }
 IN_HEAD = {"head", "title", "meta", "link", "base", "script", "style", "noscript", "template"}
 
-_MARKUP = re.compile(
-    r"""<!--(?:>|->|.*?(?:--!?>|\Z))|<(/?)([a-zA-Z][^\s/>]*)((?>(?:[^'">]|"[^"]*"|'[^']*')*)|[^>]*)>|<[!?/][^>]*>""", re.DOTALL)
+_MARKUP = re.compile(r"<!--|<(/?)([a-zA-Z][^\s/>]*)|<[!?/]")
+_COMMENT_END = re.compile(r"--!?>")
+_QUOTE_OR_END = re.compile(r"""[>'"]""")
 _ATTRIBUTE = re.compile(r"""([^\s/>][^\s/>=]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""", re.ASCII)
 _MAY_HIDE = re.compile("hidden|style", re.IGNORECASE)
 _NUMBER = re.compile(r"\s*([-+]?\d{1,9})", re.ASCII)
@@ -73,6 +75,48 @@ def _hides(tag: str) -> bool:
     return (style.get("display") or ("none" if "hidden" in found else "")) == "none" or style.get("visibility") == "hidden"
 
 
+class _Markup:
+    """The tags of a page in order; comments and declarations come as tags without a name.
+
+    A tag ends at the first ``>`` outside of quotes, or at the first one at all if its quotes
+    run to the end of the page. What follows a quote is looked up only once, so a page
+    full of stray quotes is read in a time that grows with its length.
+    """
+
+    def __init__(self, page: str) -> None:
+        self.page, self.last, self.ends = page, page.rfind(">"), {}
+
+    def _end(self, at: int) -> int:
+        first, passed, end = at, [], -1
+        while found := _QUOTE_OR_END.search(self.page, at):
+            k = found.start()
+            if found[0] == ">" or k in self.ends:
+                end = self.ends.get(k, k)
+                break
+            passed.append(k)
+            at = self.page.find(found[0], k + 1) + 1
+            if not at:
+                break
+        self.ends.update(dict.fromkeys(passed, end))
+        return end if end >= 0 else self.page.find(">", first)
+
+    def after(self, at: int) -> tuple[int, int, bool, str, str] | None:
+        """Start and end of the next tag, whether it is an end tag, its name and its attributes."""
+        found = _MARKUP.search(self.page, at) if at <= self.last else None
+        if not found or found.end() > self.last:
+            start = self.page.find("<!--", at)  # a comment left open hides the rest
+            return (start, len(self.page), False, "", "") if start >= 0 else None
+        start, behind = found.span()
+        if found[0] == "<!--":
+            short = next((mark for mark in (">", "->") if self.page.startswith(mark, behind)), None)
+            closed = None if short else _COMMENT_END.search(self.page, behind)
+            return start, behind + len(short) if short else closed.end() if closed else len(self.page), False, "", ""
+        if not found[2]:
+            return start, self.page.find(">", behind) + 1, False, "", ""
+        end = self._end(behind)
+        return start, end + 1, bool(found[1]), found[2].lower(), self.page[behind:end]
+
+
 class _Flow:
     """Text that grows by runs, lines and paragraphs."""
 
@@ -136,12 +180,14 @@ def render(page: str | None) -> str:
     tables: list[list[list[str]]] = []
     # Open elements, by how much they hide what they hold (-1 shows text in a drawing), and the kind of drawing that this is.
     stack: list[tuple[str, int, str]] = []
+    places: defaultdict[str, list[int]] = defaultdict(list)  # where in the stack the elements of a name are
     lists: list[int | None] = []  # the next number of each open list; None for bullets
     unseen = pre = at = 0
 
     def close() -> None:
         nonlocal unseen, pre
         name, hides, _ = stack.pop()
+        places[name].pop()
         if not unseen and (hides < 0 or name in APART):
             flows[-1].space = True
         unseen -= hides
@@ -166,29 +212,29 @@ def render(page: str | None) -> str:
             flow.marker = "" if name == "li" else flow.marker
             flow.line(2 if name in SPACED else 1)
 
+    def innermost(names: set[str]) -> int:
+        return max((places[n][-1] for n in names if places.get(n)), default=-1)
+
     def close_open(names: set[str], barrier: set[str]) -> None:
-        for k in range(len(stack) - 1, -1, -1):
-            if stack[k][0] in names:
-                while len(stack) > k:
-                    close()
-                return
-            if stack[k][0] in barrier:
-                return
+        last = innermost(names)
+        if last >= 0 and last >= innermost(barrier):
+            while len(stack) > last:
+                close()
 
     def show(text: str) -> None:
         if text and not unseen:
             text = html.unescape(text)
             flows[-1].exact(text) if pre else flows[-1].run(text)
 
-    while found := _MARKUP.search(page, at):
-        show(page[at : found.start()])
-        at = found.end()
-        if not found[2]:
+    markup = _Markup(page)
+    while found := markup.after(at):
+        start, end, ends, name, rest = found
+        show(page[at:start])
+        at = end
+        if not name:
             continue
-        name, rest = found[2].lower(), found[3]
-        if found[1]:
-            if any(entry[0] == name for entry in stack):
-                close_open({name}, {"table"} if name not in ("table", "body", "html") else set())
+        if ends:
+            close_open({name}, {"table"} if name not in ("table", "body", "html") else set())
             continue
         if name in CLOSES:
             close_open(CLOSES[name][0], CLOSES[name][1] | HTML_AGAIN)
@@ -225,6 +271,7 @@ def render(page: str | None) -> str:
             hides -= 1
         apart = name in APART or (drawn == "svg" and name in ("text", "foreignobject")) or (drawn == "math" and stack[-1][0] == "mfrac")
         inside = "" if drawn and name in HTML_AGAIN else name if name in ("svg", "math") or (drawn == "svg" and name == "text") else drawn
+        places[name].append(len(stack))
         stack.append((name, hides, inside))
         unseen += hides
         if unseen:
@@ -240,6 +287,7 @@ def render(page: str | None) -> str:
                 flows.append(_Flow())
             else:
                 stack[-1] = ("span", 0, inside)  # a cell outside of a table is plain text
+                places["span"].append(places[name].pop())
         elif name in ("ul", "ol", "menu"):
             flow.line(1 if lists else 2)
             start = _NUMBER.match(_attributes(rest).get("start", ""))

@@ -4,6 +4,7 @@ import itertools
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -173,3 +174,13 @@ def test_model_beats_word_frequency_on_unseen_texts(spark, monkeypatch):
         assert np.isclose(r.base_score, sum(np.log10((n.get(w, 0) + 1) / (total + len(seen) + 2)) for w in own) + np.log10(201 / (total + len(seen) + 2)))
     assert [(r.n_tokens, r.n_known) for r in got if r.doc_id == 500] == [(1, 1), (1, 1)]
     assert [(r.n_tokens, r.n_known) for r in got if r.doc_id == 501] == [(3, 1)]
+
+
+def test_odd_pages_take_time_in_proportion_to_their_length():
+    # made up: unmatched tags, stray quotes and tags without an end
+    begun = time.process_time()
+    assert html_text.render("<i>" * 20_000 + "</b>" * 20_000 + "end") == "end"
+    assert html_text.render("<p><button>" + "<i>" * 20_000 + "<div></div>" * 20_000 + "end").strip() == "end"
+    assert html_text.render("<a \"'>x" * 10_001) == "x" * 10_001
+    assert html_text.render("a" + "<!x" * 50_000).startswith("a<!x")
+    assert time.process_time() - begun < 10
