@@ -60,21 +60,24 @@ def jaccard_groups(documents: DataFrame, doc_id: str = "doc_id", text: str = "te
     """
     if not 75 <= percent <= 100:
         raise ValueError("percent must be from 75 to 100")
-    rows = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
-    members = stored(rows.mapInArrow(_sketches, "doc_id long, n_shingles long, set_id string, sketch array<long>"), "jaccard-sets")
+    rows = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text")).withColumn("print", F.xxhash64("text"))
+    members = stored(rows.mapInArrow(_sketches, "doc_id long, print long, n_shingles long, set_id string, sketch array<long>"), "jaccard-sets")
+    # each text goes by a number of its own, as rows may lack an id or share one; a sample row leads back to its words
     texts = stored(
         members.where("n_shingles > 0").groupBy("set_id").agg(
-            F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("sketch").alias("sketch")
-        ).where("doc_id is not null"), "jaccard-texts")
+            F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "print")).alias("sample"), F.count("*").alias("copies"), F.first("sketch").alias("sketch")
+        ).withColumn("text_id", F.xxhash64("set_id")), "jaccard-texts")
     parts = stored(_parts(texts, percent), "jaccard-parts")
     links = stored(_links(rows, texts, parts, percent), "jaccard-links")
-    roots = components(links.where("linked is not null").select(F.col("doc_id").alias("a"), F.col("linked").alias("b")))
-    found = stored(
-        texts.select("set_id", "doc_id", "copies")
-        .join(links.groupBy("doc_id").agg(F.sum("n_links").alias("n_links")), "doc_id", "left")
-        .join(roots, "doc_id", "left")
-        .select("set_id", F.coalesce("root", "doc_id").alias("component_id"),
-                (F.col("copies") - 1 + F.coalesce("n_links", F.lit(0))).alias("n_links")), "jaccard-found")
+    roots = components(links.where("linked is not null").select(F.col("text_id").alias("a"), F.col("linked").alias("b")))
+    grouped = stored(
+        texts.select("set_id", "text_id", "copies", "sample.doc_id")
+        .join(links.groupBy("text_id").agg(F.sum("n_links").alias("linked")), "text_id", "left")
+        .join(roots.withColumnRenamed("doc_id", "text_id"), "text_id", "left")
+        .select("set_id", "doc_id", "copies", F.coalesce("linked", F.lit(0)).alias("linked"), F.coalesce("root", "text_id").alias("root")), "jaccard-grouped")
+    names = grouped.where("linked > 0").groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    found = grouped.join(names, "root", "left").select(
+        "set_id", F.coalesce("component_id", "doc_id").alias("component_id"), (F.col("copies") - 1 + F.col("linked")).alias("n_links"))
     return members.select("doc_id", "n_shingles", "set_id").join(found, "set_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
         F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"))
@@ -89,46 +92,46 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, bounds in arrays.pieces(batch):
             sets = arrays.shingle_sets(data, bounds, SHINGLE_WORDS)
             yield pa.RecordBatch.from_arrays([
-                rows.column("doc_id"),
+                rows.column("doc_id"), rows.column("print"),
                 pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([_digest(s) for s in sets], pa.string()),
                 pa.array([s[:SKETCH].view(np.int64) for s in sets], pa.list_(pa.int64())),
-            ], names=["doc_id", "n_shingles", "set_id", "sketch"])
+            ], names=["doc_id", "print", "n_shingles", "set_id", "sketch"])
 
 
 def _parts(texts: DataFrame, percent: int) -> DataFrame:
-    """``(part, doc_id)``: small groups of texts such that each linked pair shares one."""
-    keys = texts.select("doc_id", F.size("sketch").alias("n_keys"), F.explode("sketch").alias("key"))
-    shared = stored(keys.groupBy("key").agg(F.count("*").alias("n"), F.min("doc_id").alias("pivot")).where("n > 1"), "jaccard-pivots")
+    """``(part, text_id)``: small groups of texts such that each linked pair shares one."""
+    keys = texts.select("text_id", F.size("sketch").alias("n_keys"), F.explode("sketch").alias("key"))
+    shared = stored(keys.groupBy("key").agg(F.count("*").alias("n"), F.min("text_id").alias("pivot")).where("n > 1"), "jaccard-pivots")
     common = F.col("n") > COMMON
-    # a text made up mostly of common passages also meets others through these
-    regions = keys.join(shared, "key").groupBy("doc_id").agg(
-        (F.sum(common.cast("int")) * 2 >= F.first("n_keys")).alias("all"),
+    # a text of which a quarter or more is common passages also meets others through these
+    regions = keys.join(shared, "key").groupBy("text_id").agg(
+        (F.sum(common.cast("int")) * 4 >= F.first("n_keys")).alias("all"),
         F.collect_set(F.when(~common, F.col("pivot"))).alias("rare"), F.collect_set("pivot").alias("any"),
-    ).select("doc_id", F.explode(F.when(F.col("all"), F.col("any")).otherwise(F.col("rare"))).alias("pivot"))
+    ).select("text_id", F.explode(F.when(F.col("all"), F.col("any")).otherwise(F.col("rare"))).alias("pivot"))
     regions = stored(regions, "jaccard-regions")
     sizes = stored(regions.groupBy("pivot").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"), F.count("*").alias("n")).where("n > 1"), "jaccard-sizes")
-    own, other = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"), F.col("other")
+    own, other = F.pmod(F.xxhash64("text_id"), F.col("blocks")).cast("int"), F.col("other")
     dealt = (
-        regions.join(sizes, "pivot").join(texts.select("doc_id", "sketch"), "doc_id")
+        regions.join(sizes, "pivot").join(texts.select("text_id", "sketch"), "text_id")
         .withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select(F.xxhash64("pivot", F.least("own", other), F.greatest("own", other)).alias("region"), "doc_id", "sketch")
+        .select(F.xxhash64("pivot", F.least("own", other), F.greatest("own", other)).alias("region"), "text_id", "sketch")
     )
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: tuple[list, list] = ([], [])
         for table in arrays.groups(batches, "region"):
-            ids = table["doc_id"].to_numpy()
+            ids = table["text_id"].to_numpy()
             for group in _plausible(_lists(table["sketch"])) if len(ids) > 1 else ():
                 own = np.sort(ids[group])
                 found[0].extend([int.from_bytes(hashlib.blake2b(own.tobytes(), digest_size=8).digest(), "little", signed=True)] * len(own))
                 found[1].extend(own.tolist())
             if len(found[0]) > 20_000:
-                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in found], names=["part", "doc_id"])
+                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in found], names=["part", "text_id"])
                 found = ([], [])
-        yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in found], names=["part", "doc_id"])
+        yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in found], names=["part", "text_id"])
 
-    return dealt.repartition("region").sortWithinPartitions("region").mapInArrow(split, "part long, doc_id long").distinct()
+    return dealt.repartition("region").sortWithinPartitions("region").mapInArrow(split, "part long, text_id long").distinct()
 
 
 def _lists(column: pa.ChunkedArray) -> list[np.ndarray]:
@@ -214,9 +217,9 @@ def _distances(sets: list[np.ndarray], rows: np.ndarray, pivot: int) -> np.ndarr
 
 
 def _links(rows: DataFrame, texts: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
-    """``(doc_id, linked, n_links)``: forests of links, and link counts that add up over parts."""
-    homes = parts.groupBy("doc_id").agg(F.sort_array(F.collect_set("part")).alias("parts"))
-    wanted = homes.join(texts.select("doc_id", "set_id", "copies"), "doc_id")
+    """``(text_id, linked, n_links)``: forests of links, and link counts that add up over parts."""
+    homes = parts.groupBy("text_id").agg(F.sort_array(F.collect_set("part")).alias("parts"))
+    wanted = homes.join(texts, "text_id").select("text_id", "set_id", "copies", "parts", F.col("sample.doc_id").alias("_id"), F.col("sample.print").alias("_print"))
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -224,15 +227,15 @@ def _links(rows: DataFrame, texts: DataFrame, parts: DataFrame, percent: int) ->
                 sets = arrays.shingle_sets(data, bounds, SHINGLE_WORDS)
                 right = pa.array([_digest(s) == k for s, k in zip(sets, own.column("set_id").to_pylist(), strict=True)], pa.bool_())
                 yield pa.RecordBatch.from_arrays(
-                    [own.column("doc_id"), own.column("copies"), own.column("parts"), pa.array([s.tobytes() for s in sets], pa.binary())],
-                    names=["doc_id", "copies", "parts", "shingles"]).filter(right)
+                    [own.column("text_id"), own.column("copies"), own.column("parts"), pa.array([s.tobytes() for s in sets], pa.binary())],
+                    names=["text_id", "copies", "parts", "shingles"]).filter(right)
 
-    sets = rows.join(wanted, "doc_id").select("doc_id", "copies", "parts", "set_id", "text").mapInArrow(
-        full_sets, "doc_id long, copies long, parts array<long>, shingles binary")
+    sets = rows.join(wanted, (F.col("print") == F.col("_print")) & F.col("doc_id").eqNullSafe(F.col("_id"))).select("text_id", "copies", "parts", "set_id", "text").mapInArrow(
+        full_sets, "text_id long, copies long, parts array<long>, shingles binary")
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in arrays.groups(batches, "part"):
-            part, ids = table["part"][0].as_py(), table["doc_id"].to_numpy()
+            part, ids = table["part"][0].as_py(), table["text_id"].to_numpy()
             order = np.argsort(ids, kind="stable")
             order = order[np.append(True, np.diff(ids[order]) > 0)]  # a repeated row counts as a copy already
             ids, copies = ids[order], table["copies"].to_numpy()[order]
@@ -248,11 +251,11 @@ def _links(rows: DataFrame, texts: DataFrame, parts: DataFrame, percent: int) ->
             yield pa.RecordBatch.from_arrays([
                 pa.array(ids, pa.int64()), pa.array(ids[label], pa.int64(), mask=label == np.arange(len(ids))),
                 pa.array(counted @ copies, pa.int64()),
-            ], names=["doc_id", "linked", "n_links"])
+            ], names=["text_id", "linked", "n_links"])
 
     return (
         sets.withColumn("part", F.explode("parts")).repartition("part").sortWithinPartitions("part")
-        .select("part", "doc_id", "copies", "parts", "shingles").mapInArrow(join, "doc_id long, linked long, n_links long")
+        .select("part", "text_id", "copies", "parts", "shingles").mapInArrow(join, "text_id long, linked long, n_links long")
     )
 
 
