@@ -237,7 +237,7 @@ def _links(rows: DataFrame, texts: DataFrame, parts: DataFrame, percent: int) ->
         for table in arrays.groups(batches, "part"):
             part, ids = table["part"][0].as_py(), table["text_id"].to_numpy()
             order = np.argsort(ids, kind="stable")
-            order = order[np.append(True, np.diff(ids[order]) > 0)]  # a repeated row counts as a copy already
+            order = order[np.append(True, ids[order[1:]] != ids[order[:-1]])]  # a repeated row counts as a copy already
             ids, copies = ids[order], table["copies"].to_numpy()[order]
             held, homes = table["shingles"], table["parts"].to_pylist()
             near = linked_pairs([np.frombuffer(held[int(i)].as_buffer(), np.uint64) for i in order], percent)
