@@ -387,7 +387,8 @@ def archive_range_read(
 # --- streaming ------------------------------------------------------------------------------------
 
 def _topic(spark: SparkSession, root: str) -> DataFrame:
-    return topic_file_stream(spark, root, file_glob="order_messages.parquet")
+    """The topic table as a stream; the braces make its path a pattern, which may name one file or a folder of files."""
+    return topic_file_stream(spark, f"{root.rstrip('/')}/order_messages.{{parquet}}", file_glob="*")
 
 
 def stream_star_schema(spark: SparkSession, root: str) -> DataFrame:

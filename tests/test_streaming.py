@@ -258,3 +258,26 @@ def test_streams_resume_where_they_stopped(spark, topic_root, scratch):
     assert len(resumed) == len({r["window_start"] for r in resumed})
     assert once == {r["window_start"] for r in resumed}
     _assert_within_lateness_bounds(spark, messages, {r["window_start"]: r for r in resumed})
+
+
+@pytest.fixture(scope="module")
+def topic_in_files(spark, tmp_path_factory):
+    """Eight made-up orders, an hour and a customer apart, as a topic table of four files."""
+    root = str(tmp_path_factory.mktemp("files"))
+    order = {"product_id": "p", "category": "k", "quantity": 1, "unit_price": 5.0, "discount": 0.0, "tax": 0.0, "shipping_cost": 3.0, "total_amount": 8.0,
+             "payment_type": "cod", "payment_status": "success", "city": "Town", "country": "Land", "loyalty_tier": "gold", "order_status": "delivered"}
+    rows = [("t", 0, hour, datetime(2026, 3, 1, hour, tzinfo=timezone.utc),
+             json.dumps(order | {"order_id": f"o{hour}", "customer_id": f"c{hour}", "order_timestamp": f"2026-03-01T0{hour}:00:00"}).encode()) for hour in range(8)]
+    spark.createDataFrame(rows, tables.ORDER_MESSAGES).repartition(4).write.parquet(f"{root}/order_messages.parquet")
+    return root
+
+
+@pytest.mark.parametrize(("job", "rows"), [
+    ("stream_live_orders", 8),
+    ("stream_running_kpis", 1),
+    ("customer_tier_history", 8),
+])
+def test_streams_read_a_topic_table_of_several_files(spark, topic_in_files, job, rows):
+    from shopstream import queries as q
+
+    assert getattr(q, job)(spark, topic_in_files).count() == rows
