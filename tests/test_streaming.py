@@ -280,6 +280,7 @@ def topic_in_files(spark, tmp_path_factory):
     ("kpi_city_stream_window", 6),  # the last two hours aren't final
     ("orders_with_tier", 8),
     ("stream_customer_sessions", 8),
+    ("stream_headline_totals", 8),
 ])
 def test_streams_read_a_topic_table_of_several_files(spark, topic_in_files, job, rows):
     from shopstream import queries as q
