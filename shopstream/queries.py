@@ -9,9 +9,11 @@ read back.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from shopstream.functions.orders import ORDER_FIELDS
 from shopstream.operators import affinity, anomalies, archive, customers, dashboard, forecast, kpi, offsets, parse, products, quality, repair, sessions, star, summaries, trends
@@ -19,7 +21,7 @@ from shopstream.plans import archive as archive_jobs
 from shopstream.plans import consolidation, kpi_batch, publish, resume, store
 from shopstream.session import work_dir
 from shopstream.sources import tables
-from shopstream.sources.topic import replay_topic_dump, topic_file_stream
+from shopstream.sources.topic import topic_file_stream, topic_parts
 from shopstream.streaming import bounded_dedup, headline, live_orders, payment_alerts as alert_stream, per_customer, revenue_trend as trend_stream, star_schema
 
 
@@ -409,16 +411,16 @@ def kpi_city_batch(spark: SparkSession, root: str) -> DataFrame:
     return kpi_batch.kpi_city_batch(spark, f"{out}/star", f"{out}/serving")
 
 
-def _topic_in_parts(spark: SparkSession, root: str, out: str, parts: int = 4) -> DataFrame:
-    """The topic as a stream that takes ``parts`` micro-batches."""
-    replay_topic_dump(_messages(spark, root), f"{out}/topic", parts)
-    return topic_file_stream(spark, f"{out}/topic/*", max_files_per_trigger=1)
+def _stream_in_parts(spark: SparkSession, root: str, out: str, start: Callable[[DataFrame, str, str], StreamingQuery], parts: int = 4) -> None:
+    """Run a stream into ``<out>/tables`` that takes the topic in ``parts`` micro-batches, each from the last one's checkpoint."""
+    for _ in topic_parts(_messages(spark, root), f"{out}/topic", parts):
+        start(topic_file_stream(spark, f"{out}/topic/*"), f"{out}/tables", f"{out}/_checkpoint").awaitTermination()
 
 
 def star_schema_views(spark: SparkSession, root: str) -> DataFrame:
     """Members of the five dimensions after streaming the topic in several micro-batches."""
     out = work_dir(spark, "star_schema_views")
-    star_schema.start_star_schema(_topic_in_parts(spark, root, out), f"{out}/tables", f"{out}/_checkpoint").awaitTermination()
+    _stream_in_parts(spark, root, out, star_schema.start_star_schema)
     return star_schema.star_members(star_schema.create_star_views(spark, f"{out}/tables"))
 
 
@@ -431,7 +433,7 @@ def stream_live_orders(spark: SparkSession, root: str) -> DataFrame:
 def live_orders_compaction(spark: SparkSession, root: str) -> DataFrame:
     """The live orders, streamed in several micro-batches and compacted by order date."""
     out = work_dir(spark, "live_orders_compaction")
-    live_orders.start_live_orders(_topic_in_parts(spark, root, out), f"{out}/tables", f"{out}/_checkpoint").awaitTermination()
+    _stream_in_parts(spark, root, out, live_orders.start_live_orders)
     return live_orders.compact_live_orders(spark, f"{out}/tables")
 
 
@@ -482,7 +484,7 @@ def payment_failure_alerts(spark: SparkSession, root: str) -> DataFrame:
 def stream_dedup_bounded(spark: SparkSession, root: str) -> DataFrame:
     """Order records after deduplication with a memory of one hour, in several micro-batches."""
     out = work_dir(spark, "stream_dedup_bounded")
-    bounded_dedup.start_bounded_dedup(_topic_in_parts(spark, root, out), f"{out}/tables", f"{out}/_checkpoint").awaitTermination()
+    _stream_in_parts(spark, root, out, bounded_dedup.start_bounded_dedup)
     return bounded_dedup.read_kept(spark, f"{out}/tables")
 
 

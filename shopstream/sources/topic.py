@@ -8,6 +8,8 @@ topic_offset, broker_ts and value.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,24 +58,31 @@ def kafka_topic_stream(
     )
 
 
-def replay_topic_dump(messages: DataFrame, folder: str, chunks: int) -> list[str]:
-    """Write a topic dump as ``chunks`` files in arrival order, one write per chunk.
+def topic_parts(messages: DataFrame, folder: str, parts: int) -> Iterator[str]:
+    """Write a topic dump in ``parts`` parts in arrival order, each when it is asked for.
 
-    Each chunk holds a broker-time slice of every partition, written to
-    ``<folder>/chunk-NNNNN/`` after the previous one, so a file stream over
-    ``<folder>/*`` with ``maxFilesPerTrigger=1`` replays the topic in order,
-    one chunk per micro-batch. Records without a time are in the first chunk.
+    A part holds a broker-time slice of every partition, written by all tasks that read
+    it to ``<folder>/chunk-NNNNN/``. A stream over ``<folder>/*`` that runs after each part
+    takes the topic in order, one part per micro-batch. Records without a time are in the
+    first part.
     """
     bounds = messages.agg(
         F.min(F.unix_micros("broker_ts")).alias("lo"), F.max(F.unix_micros("broker_ts")).alias("hi")
     ).first()
     lo, hi = bounds["lo"], bounds["hi"]
     span = max(1, (hi - lo + 1)) if lo is not None else 1
-    paths = []
-    chunk = F.floor((F.unix_micros("broker_ts") - F.lit(lo or 0)) * F.lit(chunks) / F.lit(span))
-    tagged = messages.withColumn("_chunk", F.coalesce(chunk, F.lit(0)))
-    for i in range(chunks):
+    part = F.floor((F.unix_micros("broker_ts") - F.lit(lo or 0)) * F.lit(parts) / F.lit(span))
+    tagged = messages.withColumn("_part", F.coalesce(part, F.lit(0)))
+    for i in range(parts):
         path = f"{folder.rstrip('/')}/chunk-{i:05d}"
-        tagged.filter(F.col("_chunk") == i).drop("_chunk").coalesce(1).write.mode("errorifexists").parquet(path)
-        paths.append(path)
-    return paths
+        tagged.filter(F.col("_part") == i).drop("_part").write.mode("errorifexists").parquet(path)
+        yield path
+
+
+def replay_topic_dump(messages: DataFrame, folder: str, chunks: int) -> list[str]:
+    """Write all parts of :func:`topic_parts`; returns their folders.
+
+    Where one task reads the dump, each part is one file, and a file stream with
+    ``maxFilesPerTrigger=1`` replays them one per micro-batch.
+    """
+    return list(topic_parts(messages, folder, chunks))

@@ -289,3 +289,27 @@ def test_streams_read_a_topic_table_of_several_files(spark, topic_in_files, job,
     from shopstream import queries as q
 
     assert getattr(q, job)(spark, topic_in_files).count() == rows
+
+
+def test_each_part_of_a_replayed_topic_is_written_by_all_tasks_and_read_at_once(spark, topic_in_files, scratch):
+    from shopstream import queries as q
+
+    held = []
+
+    def start(topic, out, checkpoint):
+        def write(batch, batch_id):
+            rows = batch.select("topic_offset", F.input_file_name()).collect()
+            held.append((batch_id, sorted(r[0] for r in rows), len({r[1] for r in rows})))
+
+        return topic.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+
+    files = spark.read.parquet(f"{topic_in_files}/order_messages.parquet")
+    more = files.unionByName(files.withColumn("topic_offset", F.col("topic_offset") + 8)).repartition(4)
+    more.write.parquet(f"{scratch}/order_messages.parquet")
+    spark.conf.set("spark.sql.files.openCostInBytes", "134217728")  # a task for every file
+    try:
+        q._stream_in_parts(spark, scratch, scratch, start, 2)
+    finally:
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    assert [h[:2] for h in held] == [(0, [0, 1, 2, 3, 8, 9, 10, 11]), (1, [4, 5, 6, 7, 12, 13, 14, 15])]
+    assert min(h[2] for h in held) > 1
