@@ -49,6 +49,8 @@ SNAPSHOT = (
     "city string, exact decimal(38,10), plain double, beyond bigint, amounts bigint, "
     "failed_payments bigint, cancelled_orders bigint, orders bigint"
 )
+#: Records of a micro-batch for which a date gets one more task that writes it.
+SHARE = 250_000
 COMPACTIONS = "version string, last_batch bigint"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -75,10 +77,11 @@ def live_batch_writer(out_root: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         classified = classify_records(batch).persist()
         try:
-            classified.count()
+            shares = classified.count() // SHARE + 1
+            firsts = _dated(first_per_order(lenient_from_classified(classified), LOG_COLUMNS))
             outputs = {
-                # few files per date, although every task holds orders of most dates
-                "live": _dated(first_per_order(lenient_from_classified(classified), LOG_COLUMNS)).hint("rebalance", "order_date"),
+                # few files per date, although every task holds orders of most dates; a large micro-batch parts its dates
+                "live": firsts.repartition("order_date", F.pmod(F.xxhash64("order_id"), F.lit(shares))),
                 "rejects": rejects_from_classified(classified),
             }
             write_concurrently(outputs, lambda rows, table: write_table(rows, table, batch_id))

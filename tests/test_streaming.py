@@ -313,3 +313,15 @@ def test_each_part_of_a_replayed_topic_is_written_by_all_tasks_and_read_at_once(
         spark.conf.unset("spark.sql.files.openCostInBytes")
     assert [h[:2] for h in held] == [(0, [0, 1, 2, 3, 8, 9, 10, 11]), (1, [4, 5, 6, 7, 12, 13, 14, 15])]
     assert min(h[2] for h in held) > 1
+
+
+def test_a_large_micro_batch_parts_its_dates(spark, scratch, monkeypatch):
+    monkeypatch.setattr(live_orders, "SHARE", 10, raising=False)
+    rows = _records(*((k % 60, f"o{k}", "Rome", 1.0) for k in range(0, 180, 3)))  # all of one date
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        live_orders.live_batch_writer(scratch)(spark.createDataFrame(rows, tables.ORDER_MESSAGES), 0)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert live_orders.read_live(spark, scratch).count() == 60
+    assert spark.read.parquet(f"{scratch}/live").select(F.input_file_name()).distinct().count() > 1
