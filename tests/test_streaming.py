@@ -284,6 +284,7 @@ def topic_in_files(spark, tmp_path_factory):
     ("stream_kpi_log", 1),
     ("stream_revenue_trend", 6),
     ("stream_star_schema", 8),
+    ("stream_dedup_bounded", 8),
 ])
 def test_streams_read_a_topic_table_of_several_files(spark, topic_in_files, job, rows):
     from shopstream import queries as q
