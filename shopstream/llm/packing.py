@@ -69,6 +69,18 @@ class _Ids:
         return self.flat[np.repeat(self.starts[numbers] - (ends - sizes), sizes) + np.arange(ends[-1] if len(ends) else 0)], sizes
 
 
+def _byte_letters() -> np.ndarray:
+    """The UTF-16 letter that stands for each byte in a byte-level vocabulary; a space stays, as it parts words."""
+    letters = np.arange(256, dtype="<u2")
+    hidden = [b for b in range(256) if not (33 <= b < 127 or 161 <= b < 173 or 174 <= b)]
+    letters[hidden] = 256 + np.arange(len(hidden))
+    letters[32] = 32
+    return letters
+
+
+_BYTE_LETTERS = _byte_letters()
+
+
 class WordEncoder:
     """The ids that a tokenizer file gives whole texts, with each distinct word encoded once.
 
@@ -83,21 +95,26 @@ class WordEncoder:
         split = spec["pre_tokenizer"]["pretokenizers"][0]
         if steps != ["NFC", "Replace", "Lowercase"] or split["type"] != "Split" or not spec["model"]["end_of_word_suffix"]:
             raise ValueError(f"{path} isn't a lower-case BPE with word ends")
-        self.split = regex.compile(split["pattern"]["Regex"])
+        self.split = regex.compile(split["pattern"]["Regex"] + "| ")
         self.special = regex.compile("|".join(regex.escape(t["content"]) for t in spec["added_tokens"]) or "(?!)")
         self.whole = Tokenizer.from_file(path)
         self.pieces = Tokenizer(self.whole.model)
-        self.pieces.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        self.pieces.pre_tokenizer = pre_tokenizers.CharDelimiterSplit(" ")
         self.closes = np.zeros(max(self.whole.get_vocab().values()) + 1, bool)
         suffix = spec["model"]["end_of_word_suffix"]
         self.closes[[i for t, i in self.whole.get_vocab().items() if t.endswith(suffix)]] = True
-        self.words, self.parts, self.word_ids, self.part_ids = _Numbered(), _Numbered(), _Ids(), _Ids()
+        self._clear()
         self.seen = np.zeros(0, np.int64)
 
+    def _clear(self) -> None:
+        self.words, self.parts, self.word_ids, self.part_ids = _Numbered(), _Numbered(), _Ids(), _Ids()
+        self.parts[" "] = 0  # the gap between words, which has no ids
+        self.part_ids.add(np.zeros(0, np.int32), np.zeros(1, np.int32))
+
     def _forget(self) -> None:
         kept = np.sort(self.seen.argsort()[-REMEMBERED // 3 :])
         words, ids = list(self.words), self.word_ids.take(kept)
-        self.words, self.parts, self.word_ids, self.part_ids = _Numbered(), _Numbered(), _Ids(), _Ids()
+        self._clear()
         self.words.update(zip(map(words.__getitem__, kept.tolist()), range(len(kept))))
         self.word_ids.add(*ids)
         self.seen = self.seen[kept] // 2  # so that words of former texts give way in time
@@ -107,21 +124,18 @@ class WordEncoder:
         if not new:
             return
         # a capital sigma is lowered without regard to its place in the word
-        plain = unicodedata.normalize("NFC", " ".join(new)).replace("Σ", "σ").lower().split(" ")
-        numbers, counts = [], []
+        plain = unicodedata.normalize("NFC", " ".join(new)).replace("Σ", "σ").lower()
         rare = [k for k, word in enumerate(new) if self.special.search(word)] if self.special.search(" ".join(new)) else []
-        for word in plain:
-            found = [self.parts[p] for p in ((word,) if word.isalpha() else self.split.findall(word))]
-            numbers += found
-            counts.append(len(found))
+        numbers = np.fromiter(map(self.parts.__getitem__, self.split.findall(plain)), np.int64)
         parts, self.parts.new = self.parts.new, []
         for k in range(0, len(parts), 200):
-            (found,) = self.pieces.encode_batch_fast([" ".join(parts[k : k + 200])], add_special_tokens=False)
+            letters = _BYTE_LETTERS[np.frombuffer(" ".join(parts[k : k + 200]).encode(), np.uint8)].tobytes().decode("utf-16-le")
+            (found,) = self.pieces.encode_batch_fast([letters], add_special_tokens=False)
             flat = np.array(found.ids, np.int32)
             ends = np.flatnonzero(self.closes[flat]) + 1
             self.part_ids.add(flat, np.diff(ends, prepend=0))
-        flat, sizes = self.part_ids.take(np.array(numbers, np.int64))
-        bounds = np.concatenate([[0], np.cumsum(sizes)])[np.concatenate([[0], np.cumsum(counts)])]
+        flat, sizes = self.part_ids.take(numbers)
+        bounds = np.concatenate([[0], np.cumsum(sizes)[numbers == 0], [len(flat)]])
         for k in rare:  # words that hold the text of a special token
             own = self.whole.encode(new[k], add_special_tokens=False).ids
             flat = np.concatenate([flat[: bounds[k]], np.array(own, np.int32), flat[bounds[k + 1] :]])

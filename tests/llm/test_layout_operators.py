@@ -66,6 +66,17 @@ def test_pieces_put_together_are_the_tokenizer_s_ids(spark, vocabulary):
     assert packing.pack_documents(df.limit(0), vocabulary).count() == 0
 
 
+def test_forgotten_words_get_the_same_ids_again(vocabulary, monkeypatch):
+    monkeypatch.setattr(packing, "REMEMBERED", 30)
+    encoder, whole = packing.WordEncoder(vocabulary), Tokenizer.from_file(vocabulary)
+    letters = [" ".join(f"{chr(c)}{chr(c + 1)},x" for c in range(k, k + 40)) for k in range(33, 1200, 40)]
+    for _ in range(2):
+        for texts in ([*ODD, ""], *([text, "the end."] for text in letters)):
+            ids, sizes = encoder.encode(texts)
+            found = [whole.encode(t, add_special_tokens=False).ids for t in texts]
+            assert ids.tolist() == [i for own in found for i in own] and sizes.tolist() == list(map(len, found))
+
+
 @pytest.mark.parametrize(("axes", "bits"), [(2, 4), (3, 3)])
 def test_neighbours_on_the_curve_are_neighbours_in_space(axes, bits):
     cells = np.array(list(itertools.product(range(2**bits), repeat=axes)))
