@@ -48,6 +48,8 @@ COMMON = 64
 BLOCK = 256
 #: Texts of a crowd from which its centre is taken.
 CENTRE_TEXTS = 64
+#: Shingles of a crowd that are searched together for those that several texts have.
+SHARE = 1 << 16
 #: Kinds of texts of a crowd that one task compares with as many others.
 KINDS = 1024
 TEXT = {"text_id": "long", "copies": "long", "crowd": "long"}
@@ -294,6 +296,48 @@ def _links(rows: DataFrame, texts: DataFrame, crowds: DataFrame, parts: DataFram
     )
 
 
+def _shares(weighed: DataFrame) -> DataFrame:
+    """``(region, text_id, shingles)``: what each text has in ``differs``, dealt by shingle into shares of its crowd.
+
+    A row holds all that a text has in a share, so there are never more rows than
+    shingles, and far fewer unless a crowd has very many texts.
+    """
+    shares = weighed.groupBy("crowd").agg(F.ceil(F.sum(F.size("differs")) / SHARE).alias("shares"))
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            held = batch.column("differs")
+            row, shingle = np.repeat(np.arange(len(held)), held.value_lengths()), held.flatten().to_numpy()
+            share = shingle % batch.column("shares").to_numpy()[row]
+            order = np.lexsort((share, row))
+            row, share = row[order], share[order]
+            starts = np.flatnonzero(np.append(True, (row[1:] != row[:-1]) | (share[1:] != share[:-1]))[: len(row)])
+            yield pa.RecordBatch.from_arrays([
+                batch.column("crowd").take(pa.array(row[starts])), pa.array(share[starts]), batch.column("text_id").take(pa.array(row[starts])),
+                pa.ListArray.from_arrays(pa.array(np.append(starts, len(row)), pa.int32()), pa.array(shingle[order])),
+            ], names=["crowd", "share", "text_id", "shingles"])
+
+    return weighed.join(shares, "crowd").where(F.size("differs") > 0).select("crowd", "shares", "text_id", "differs").mapInArrow(
+        deal, "crowd long, share long, text_id long, shingles array<long>").select(F.xxhash64("crowd", "share").alias("region"), "text_id", "shingles")
+
+
+def _common(weighed: DataFrame) -> DataFrame:
+    """``(text_id, common)``: the shingles in ``differs`` that other texts of the crowd have there too, if any."""
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in arrays.groups(batches, "region"):
+            held = table["shingles"].combine_chunks()
+            shingle = held.flatten().to_numpy()
+            _, place, times = np.unique(shingle, return_inverse=True, return_counts=True)
+            met = times[place] > 1
+            ends = np.append(0, np.cumsum(met))[np.append(0, np.cumsum(held.value_lengths()))]
+            yield pa.RecordBatch.from_arrays([
+                table["text_id"].combine_chunks(), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(shingle[met])),
+            ], names=["text_id", "shingles"]).filter(pa.array(np.diff(ends) > 0))
+
+    return _shares(weighed).repartition("region").sortWithinPartitions("region").mapInArrow(meet, "text_id long, shingles array<long>").groupBy("text_id").agg(
+        F.sort_array(F.flatten(F.collect_list("shingles"))).alias("common"))
+
+
 def _crowd_links(rows: DataFrame, texts: DataFrame, crowds: DataFrame, percent: int) -> DataFrame:
     """``(text_id, linked, n_links)`` for the pairs of texts in the same crowd, exact.
 
@@ -308,7 +352,8 @@ def _crowd_links(rows: DataFrame, texts: DataFrame, crowds: DataFrame, percent:
     * the rest is compared by kind: texts of one weight that differ from the centre
       in the same shingles, but for those that no other text lacks or adds.
     """
-    sets = stored(_full_sets(rows, texts.join(crowds, "text_id"), TEXT | {"n": "long"}, "array<long>"), "jaccard-crowd-sets")
+    # a repeated row counts as a copy already
+    sets = stored(_full_sets(rows, texts.join(crowds, "text_id"), TEXT | {"n": "long"}, "array<long>").dropDuplicates(["text_id"]), "jaccard-crowd-sets")
     sample = sets.where(F.pmod(F.xxhash64("text_id"), F.col("n")) < CENTRE_TEXTS)
     centres = stored(
         sample.select("crowd", F.explode("shingles").alias("shingle")).groupBy("crowd", "shingle").agg(F.count("*").alias("n"))
@@ -319,12 +364,9 @@ def _crowd_links(rows: DataFrame, texts: DataFrame, crowds: DataFrame, percent:
         sets.join(centres, "crowd", "left").withColumn("centre", F.coalesce("centre", F.array().cast("array<long>")))
         .select("crowd", "text_id", "copies", (F.size("centre") * (100 - percent)).cast("long").alias("free"),
                 (F.size(lacks) * 100 + F.size(adds) * percent).cast("long").alias("weight"), F.concat(lacks, adds).alias("differs")), "jaccard-weights")
-    each = weighed.select("crowd", "text_id", F.explode("differs").alias("shingle"))
-    met = each.groupBy("crowd", "shingle").agg(F.count("*").alias("n")).where("n > 1").select("crowd", "shingle")
-    common = each.join(met, ["crowd", "shingle"]).groupBy("text_id").agg(F.sort_array(F.collect_list("shingle")).alias("common"))
     lightest = weighed.groupBy("crowd").agg(F.min(F.struct("weight", "text_id")).alias("lightest"))
     members = stored(
-        weighed.drop("differs").join(common, "text_id", "left").join(lightest, "crowd")
+        weighed.drop("differs").join(_common(weighed), "text_id", "left").join(lightest, "crowd")
         .withColumn("common", F.coalesce("common", F.array().cast("array<long>"))).withColumn("kind", F.xxhash64("crowd", "weight", "common")), "jaccard-members")
 
     # how many copies are light enough for each weight, by a running sum over the weights of a crowd
