@@ -20,7 +20,7 @@ def stored(df: DataFrame, step: str) -> DataFrame:
     own tasks, and adaptive execution sees plain scans whose skewed join
     partitions it can split.
     """
-    spark = df.sparkSession
+    spark = ensure_session(df.sparkSession)
     path = work_dir(spark, step)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)

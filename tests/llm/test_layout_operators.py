@@ -7,11 +7,12 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from shopstream.llm import packing, sharding, warc
+from shopstream.llm import packing, sharding, tables, warc
 
 
 @pytest.fixture(scope="module")
@@ -104,6 +105,16 @@ def test_archives_give_back_every_page(spark, scratch):
     assert warc.read_records(warc.write_archives(df.limit(0), f"{scratch}/none"), f"{scratch}/none").count() == 0
 
 
+def test_texts_reach_python_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows])], names=["n"])
+
+    texts = tables.stored(spark.range(0, 3000, 1, 1).selectExpr("repeat('word ', 2000) as text"), "texts")
+    found = [r.n for r in texts.mapInArrow(sizes, "n long").collect()]
+    assert sum(found) == 3000 and max(found) * 10_000 < 5_000_000
+
+
 def test_pipeline_keeps_clean_documents(spark, scratch):
     rng = random.Random(8)
     clean = [" ".join(f"{'kato'[rng.randrange(3):]}{rng.choice('abcdefgh')}{rng.choice('mnopq')}" for _ in range(80)) for _ in range(12)]
